@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from keyedflow.plans import feed, readings, text
+from keyedflow.plans import feed, readings, streams, text
 
 BATCH_JOBS = {
     "project_id_temperature": readings.project_id_temperature,
@@ -44,4 +44,29 @@ BATCH_JOBS = {
     "parse_readings": feed.parse_readings,
     "parse_readings_strict": feed.parse_readings_strict,
     "quarantine_bad_lines": feed.quarantine_bad_lines,
+    "collection_print_job": readings.collection_print_job,
+}
+
+STREAM_JOBS = {
+    "stream_rolling_max_by": streams.stream_rolling_max_by,
+    "stream_rolling_reduce": streams.stream_rolling_reduce,
+    "stream_latest_upsert": streams.stream_latest_upsert,
+    "stream_count_window_avg": streams.stream_count_window_avg,
+    "stream_route_union": streams.stream_route_union,
+    "stream_fan_out_routes": streams.stream_fan_out_routes,
+    "stream_tumbling_count_2s": streams.stream_tumbling_count_2s,
+    "stream_tumbling_count_10s": streams.stream_tumbling_count_10s,
+    "stream_sliding_count": streams.stream_sliding_count,
+    "stream_session_count": streams.stream_session_count,
+    "stream_late_drop_windows": streams.stream_late_drop_windows,
+    "stream_wall_clock_windows": streams.stream_wall_clock_windows,
+    "stream_word_totals": streams.stream_word_totals,
+    "stream_word_count_job": streams.stream_word_count_job,
+    "hottest_reading_job": streams.hottest_reading_job,
+    "running_max_reduce_job": streams.running_max_reduce_job,
+    "split_merge_job": streams.split_merge_job,
+    "count_window_avg_job": streams.count_window_avg_job,
+    "event_time_window_count_job": streams.event_time_window_count_job,
+    "window_count_job": streams.window_count_job,
+    "ingest_feed_job": streams.ingest_feed_job,
 }

@@ -355,3 +355,30 @@ def readings_text_roundtrip(
     back = read_indexed_lines(spark, out, "seq")
     parsed = back.select("seq", parse_reading(F.col("line")).alias("r"))
     return parsed.where(F.col("r.reason").isNull()).select("seq", "r.id", "r.timestamp", "r.temperature")
+
+
+def collection_print_job(
+    spark: SparkSession, tables_dir: str, rows_per_block: int | None = DEFAULT_ROWS_PER_BLOCK
+) -> DataFrame:
+    """Print two in-memory sources with labels: readings as ``data``, line numbers as ``int``.
+
+    The printed lines are written as text files, one folder per label; the
+    returned rows are the printed lines with their label and list position.
+    """
+    from keyedflow.plans.text import element_source
+
+    data = collection_source(spark, tables_dir, rows_per_block).select(
+        F.lit("data").alias("label"),
+        F.col("seq").cast("int").alias("seq"),
+        labelled("data", reading_text(F.col("id"), F.col("timestamp"), F.col("temperature"))).alias("line"),
+    )
+    ints = element_source(spark, tables_dir, rows_per_block).select(
+        F.lit("int").alias("label"),
+        F.col("seq").cast("int").alias("seq"),
+        labelled("int", F.col("value").cast("string")).alias("line"),
+    )
+    out = work_dir(spark, "collection_print_job")
+    data.unionByName(ints).write.mode("overwrite").partitionBy("label").parquet(out)
+    printed = spark.read.parquet(out)
+    printed.select("label", "line").write.mode("overwrite").partitionBy("label").text(f"{out}-text")
+    return printed.select("label", "seq", "line")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -20,9 +21,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     and a restarted driver can see them.  The folder must be set on the
     session; nothing falls back to a machine-local folder.
     """
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not root and sc.master.startswith("local"):
+        # One machine runs every task, so a fresh local folder is shared by all.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="keyedflow-"))
+        root = sc.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a folder shared by the cluster"

@@ -1,0 +1,85 @@
+"""Exact transport of doubles through pandas and keyed state.
+
+pandas cannot tell a null double from NaN, and Arrow turns NaN into null on
+the way back.  Inputs therefore carry a null flag per double column (set on
+the JVM side), and outputs a NaN flag that the JVM side turns back into NaN.
+Inside a task, doubles are handled as IEEE-754 bit patterns; ``sortable``
+maps them to longs ordered null < -Inf < ... < -0.0 < 0.0 < ... < +Inf < NaN.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+NULL_RANK = np.iinfo(np.int64).min
+_LOW63 = np.int64(0x7FFFFFFFFFFFFFFF)
+CANONICAL_NAN_BITS = np.int64(0x7FF8000000000000)
+
+
+def flag_nulls(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    for c in columns:
+        df = df.withColumn(f"_kf_null_{c}", F.col(c).isNull())
+    return df
+
+
+def doubles_to_bits(values: np.ndarray, nulls: np.ndarray) -> np.ndarray:
+    v = np.where(nulls, 0.0, np.asarray(values, dtype=np.float64))
+    bits = v.view(np.int64).copy()
+    bits[np.isnan(v)] = CANONICAL_NAN_BITS
+    return bits
+
+
+def bits_to_doubles(bits: np.ndarray) -> np.ndarray:
+    return np.ascontiguousarray(bits, dtype=np.int64).view(np.float64)
+
+
+def sortable(bits: np.ndarray) -> np.ndarray:
+    """Order-preserving, self-inverse map from double bit patterns to longs."""
+    bits = np.asarray(bits, dtype=np.int64)
+    return bits ^ ((bits >> 63) & _LOW63)
+
+
+def ranks(values: np.ndarray, nulls: np.ndarray) -> np.ndarray:
+    r = sortable(doubles_to_bits(values, nulls))
+    r[nulls] = NULL_RANK
+    return r
+
+
+def longs(values: pd.Series, nulls: np.ndarray) -> list:
+    raw = values.to_numpy()
+    return [None if z else int(v) for v, z in zip(raw, nulls)]
+
+
+def double_columns(name: str, values: np.ndarray, nulls: np.ndarray) -> dict:
+    """Output columns for a double: the value (None for null) and its NaN flag."""
+    nan = ~nulls & np.isnan(values)
+    out = pd.Series(np.where(nulls | nan, np.nan, values), dtype="float64")
+    out[nulls] = None
+    return {name: out, f"_kf_nan_{name}": nan}
+
+
+def wire_fields(schema: T.StructType) -> T.StructType:
+    fields = []
+    for f in schema.fields:
+        fields.append(f)
+        if isinstance(f.dataType, T.DoubleType):
+            fields.append(T.StructField(f"_kf_nan_{f.name}", T.BooleanType()))
+    return T.StructType(fields)
+
+
+def unwire(df: DataFrame, schema: T.StructType) -> DataFrame:
+    cols = []
+    for f in schema.fields:
+        if isinstance(f.dataType, T.DoubleType):
+            cols.append(
+                F.when(F.col(f"_kf_nan_{f.name}"), F.lit(float("nan"))).otherwise(F.col(f.name)).alias(f.name)
+            )
+        else:
+            cols.append(F.col(f.name))
+    return df.select(*cols)

@@ -1,0 +1,183 @@
+"""Keyed state functions for ``applyInPandasWithState``.
+
+Each function receives one key's rows of a micro-batch, sorts them by the
+order column, folds them onto the state left by earlier batches with numpy,
+and emits one row per input row (or per firing).  Because the fold continues
+from the stored state, the result does not depend on where batches are cut,
+and it survives a restart from the checkpoint.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+
+from keyedflow.streaming.codec import (
+    NULL_RANK,
+    bits_to_doubles,
+    double_columns,
+    doubles_to_bits,
+    ranks,
+    sortable,
+)
+
+
+def _batch(pdfs, order_cols) -> pd.DataFrame:
+    frames = [p for p in pdfs if len(p)]
+    if not frames:
+        return pd.DataFrame()
+    pdf = pd.concat(frames, ignore_index=True)
+    return pdf.sort_values(list(order_cols), kind="stable").reset_index(drop=True)
+
+
+def max_by_fold(order: str, key: str, ts: str, value: str):
+    """Best record so far per key: highest value, earliest record on ties.
+
+    State: (rank, ts, ts_null, bits, value_null) of the current winner.
+    """
+
+    def fold(key_tuple, pdfs, state) -> Iterator[pd.DataFrame]:
+        pdf = _batch(pdfs, [order])
+        if pdf.empty:
+            return
+        vnull = pdf[f"_kf_null_{value}"].to_numpy(bool)
+        tnull = pdf[f"_kf_null_{ts}"].to_numpy(bool)
+        rank = ranks(pdf[value].to_numpy(np.float64), vnull)
+        bits = doubles_to_bits(pdf[value].to_numpy(np.float64), vnull)
+        tsv = np.where(tnull, 0, pdf[ts].fillna(0).to_numpy()).astype(np.int64)
+        offset = 0
+        if state.exists:
+            r0, t0, tn0, b0, vn0 = state.get
+            rank = np.concatenate([[r0], rank])
+            bits = np.concatenate([[b0], bits])
+            tsv = np.concatenate([[t0], tsv])
+            tnull = np.concatenate([[tn0], tnull])
+            vnull = np.concatenate([[vn0], vnull])
+            offset = 1
+        running = np.maximum.accumulate(rank)
+        new = np.ones(len(rank), dtype=bool)
+        new[1:] = rank[1:] > running[:-1]
+        winner = np.maximum.accumulate(np.where(new, np.arange(len(rank)), 0))
+        w = winner[offset:]
+        last = winner[-1]
+        state.update((int(rank[last]), int(tsv[last]), bool(tnull[last]), int(bits[last]), bool(vnull[last])))
+        out = {
+            order: pdf[order].to_numpy(np.int64),
+            key: pdf[key].to_numpy(object),
+            ts: pd.array([None if tnull[i] else int(tsv[i]) for i in w], dtype="Int64"),
+        }
+        out.update(double_columns(value, bits_to_doubles(bits[w]), vnull[w]))
+        yield pd.DataFrame(out)
+
+    return fold
+
+
+def reduce_fold(order: str, key: str, ts: str, value: str):
+    """Own timestamp with the key's maximum non-null value so far.
+
+    State: (max_rank,), the sortable key of the maximum, NULL_RANK if none.
+    """
+
+    def fold(key_tuple, pdfs, state) -> Iterator[pd.DataFrame]:
+        pdf = _batch(pdfs, [order])
+        if pdf.empty:
+            return
+        vnull = pdf[f"_kf_null_{value}"].to_numpy(bool)
+        tnull = pdf[f"_kf_null_{ts}"].to_numpy(bool)
+        rank = ranks(pdf[value].to_numpy(np.float64), vnull)
+        start = state.get[0] if state.exists else NULL_RANK
+        running = np.maximum.accumulate(np.concatenate([[start], rank]))[1:]
+        state.update((int(running[-1]),))
+        none = running == NULL_RANK
+        values = bits_to_doubles(sortable(np.where(none, 0, running)))
+        out = {
+            order: pdf[order].to_numpy(np.int64),
+            key: pdf[key].to_numpy(object),
+            ts: pd.array([None if z else int(v) for v, z in zip(pdf[ts].fillna(0).to_numpy(), tnull)], dtype="Int64"),
+        }
+        out.update(double_columns(value, values, none))
+        yield pd.DataFrame(out)
+
+    return fold
+
+
+def latest_reduce_fold(order: str, key: str, ts: str, value: str, last_order: str):
+    """Like ``reduce_fold`` but emits only each key's last row of the batch (an upsert)."""
+    inner = reduce_fold(order, key, ts, value)
+
+    def fold(key_tuple, pdfs, state) -> Iterator[pd.DataFrame]:
+        for out in inner(key_tuple, pdfs, state):
+            last = out.iloc[[-1]].rename(columns={order: last_order})
+            yield last.reset_index(drop=True)
+
+    return fold
+
+
+def count_window_fold(order: str, key: str, value: str, size: int, slide: int, n_name: str, out_name: str):
+    """Count windows: at every ``slide``-th record, the mean of the last ``size`` values.
+
+    Nulls are skipped (null mean when all are null); NaN propagates.  State:
+    (count so far, bit patterns and null flags of the last ``size - 1`` values).
+    """
+
+    def fold(key_tuple, pdfs, state) -> Iterator[pd.DataFrame]:
+        pdf = _batch(pdfs, [order])
+        if pdf.empty:
+            return
+        vnull = pdf[f"_kf_null_{value}"].to_numpy(bool)
+        bits = doubles_to_bits(pdf[value].to_numpy(np.float64), vnull)
+        if state.exists:
+            n0, tail_bits, tail_null = state.get
+            tb = np.frombuffer(tail_bits, dtype=np.int64)
+            tn = np.frombuffer(tail_null, dtype=np.bool_)
+        else:
+            n0, tb, tn = 0, np.zeros(0, np.int64), np.zeros(0, np.bool_)
+        all_bits = np.concatenate([tb, bits])
+        all_null = np.concatenate([tn, vnull])
+        vals = bits_to_doubles(all_bits)
+        m = len(pdf)
+        nums = n0 + np.arange(1, m + 1)
+        fire = np.nonzero(nums % slide == 0)[0]
+        keep = min(size - 1, len(all_bits))
+        state.update((int(n0 + m), all_bits[len(all_bits) - keep:].tobytes(), all_null[len(all_null) - keep:].tobytes()))
+        if len(fire) == 0:
+            return
+        ends = len(tb) + fire
+        lengths = np.minimum(nums[fire], size)
+        back = np.arange(size)
+        idx = ends[:, None] - back[None, :]
+        inside = back[None, :] < lengths[:, None]
+        idx = np.where(inside, idx, 0)
+        use = inside & ~all_null[idx]
+        total = np.where(use, vals[idx], 0.0)[:, ::-1].sum(axis=1)
+        count = use.sum(axis=1)
+        with np.errstate(invalid="ignore", divide="ignore"):
+            mean = np.where(count > 0, total / np.maximum(count, 1), 0.0)
+        out = {
+            key: pdf[key].to_numpy(object)[fire],
+            n_name: nums[fire].astype(np.int64),
+            order: pdf[order].to_numpy(np.int64)[fire],
+        }
+        out.update(double_columns(out_name, mean, count == 0))
+        yield pd.DataFrame(out)
+
+    return fold
+
+
+def running_count_fold(order: tuple[str, str], key: str, out_name: str = "count"):
+    """Occurrences of the key so far, one row per input row.  State: (count,)."""
+
+    def fold(key_tuple, pdfs, state) -> Iterator[pd.DataFrame]:
+        pdf = _batch(pdfs, list(order))
+        if pdf.empty:
+            return
+        start = state.get[0] if state.exists else 0
+        counts = start + np.arange(1, len(pdf) + 1, dtype=np.int64)
+        state.update((int(counts[-1]),))
+        out = pdf[[*order, key]].copy()
+        out[out_name] = counts
+        yield out
+
+    return fold
