@@ -327,7 +327,7 @@ def window_count_job(
     if not marks:
         return emitted
     watermark = max(marks)
-    bounded = good_readings(tables.feed(spark, tables_dir), keep=("line_id", "arrived_at"))
+    bounded = good_readings(tables.read_table_files(spark, tables_dir, "sensor_feed"), keep=("line_id", "arrived_at"))
     start_us = F.unix_micros("arrived_at") - F.pmod(F.unix_micros("arrived_at"), F.lit(size_us))
     tail = (
         bounded.withColumn("_kf_end_ms", ((start_us + size_us) / 1000).cast("long"))

@@ -81,3 +81,12 @@ def read_table_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(base_dir)
+
+
+def read_table_files(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """Read every ``name*.parquet`` file of a stream folder as one batch table."""
+    return (
+        spark.read.schema(SCHEMAS[name])
+        .option("pathGlobFilter", f"{name}*.parquet")
+        .parquet(base_dir)
+    )
