@@ -19,8 +19,9 @@ from __future__ import annotations
 import unicodedata
 from functools import lru_cache
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Reasons a line is rejected, in the order the rules are checked.
 TOO_FEW_FIELDS = "too_few_fields"
@@ -94,3 +95,49 @@ def parse_reading(line: Column) -> Column:
         F.when(good, ts_value).alias("timestamp"),
         F.when(good, temp_value).alias("temperature"),
     )
+
+
+def parse_lines(df: DataFrame, line: str = "line") -> DataFrame:
+    """Add ``_kf_reason``, ``_kf_id``, ``_kf_ts`` and ``_kf_temp`` parsed from ``line``.
+
+    The same rules as ``parse_reading``, staged over several projections so
+    each split, translation and regular expression runs once per line
+    (expressions inside ``CASE WHEN`` branches are not shared otherwise).
+    """
+    src, dst = unicode_digit_map()
+    d = df.withColumn("_kf_fields", _fields(F.col(line)))
+    d = (
+        d.withColumn("_kf_n", F.size("_kf_fields"))
+        .withColumn("_kf_id", F.get("_kf_fields", 0))
+        .withColumn("_kf_ts_text", F.translate(F.get("_kf_fields", 1), src, dst))
+        .withColumn(
+            "_kf_temp_text", F.regexp_replace(F.get("_kf_fields", 2), r"^[\x00-\x20]+|[\x00-\x20]+\z", "")
+        )
+    )
+    d = d.withColumn(
+        "_kf_ts", F.when(F.col("_kf_ts_text").rlike(LONG_PATTERN), F.col("_kf_ts_text").try_cast("long"))
+    ).withColumn(
+        "_kf_temp",
+        F.when(F.col("_kf_temp_text").rlike(JAVA_DOUBLE_PATTERN), F.col("_kf_temp_text").try_cast("double")),
+    )
+    d = d.withColumn(
+        "_kf_reason",
+        F.when(F.col("_kf_n") < 3, F.lit(TOO_FEW_FIELDS))
+        .when(F.col("_kf_ts").isNull(), F.lit(BAD_TIMESTAMP))
+        .when(F.col("_kf_temp").isNull(), F.lit(BAD_TEMPERATURE)),
+    )
+    return d.drop("_kf_fields", "_kf_n", "_kf_ts_text", "_kf_temp_text")
+
+
+def rows_where(df: DataFrame, condition: Column, columns: list[Column], otherwise: Column | None = None) -> DataFrame:
+    """Keep ``columns`` of the rows where ``condition`` holds, as a generator.
+
+    A filter over computed columns is pushed below the projection that
+    computes them and evaluates them a second time; a generator emitting zero
+    or one row per input row reads the computed columns once.  ``otherwise``
+    (for example ``raise_error``) is evaluated for rows that fail.
+    """
+    packed = F.struct(*columns)
+    empty_type = T.ArrayType(df.select(packed.alias("s")).schema["s"].dataType)
+    fallback = otherwise if otherwise is not None else F.array().cast(empty_type)
+    return df.select(F.inline(F.when(condition, F.array(packed)).otherwise(fallback)))

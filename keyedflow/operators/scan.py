@@ -40,15 +40,16 @@ _IS_ROW = "_kf_is_row"
 
 def order_blocks(
     df: DataFrame, order_col: str, rows_per_block: int | None = DEFAULT_ROWS_PER_BLOCK
-) -> Column:
+) -> Column | None:
     """A block number per row: equal-width ranges of the integral ``order_col``.
 
     The width comes from one small aggregate (min, max, count) over the
-    column, aiming at about ``rows_per_block`` rows per block.  Returns a
-    constant when one block suffices or when ``rows_per_block`` is None.
+    column, aiming at about ``rows_per_block`` rows per block.  Returns None
+    when one block suffices (or ``rows_per_block`` is None): the scan is then
+    a plain window, since no task can receive more than one block's rows.
     """
     if rows_per_block is None or df.isStreaming:
-        return F.lit(0).cast("long")
+        return None
     stats = df.agg(
         F.min(order_col).alias("lo"),
         F.max(order_col).alias("hi"),
@@ -56,10 +57,10 @@ def order_blocks(
     ).first()
     lo, hi, n = stats["lo"], stats["hi"], stats["n"]
     if not n or lo is None:
-        return F.lit(0).cast("long")
+        return None
     blocks = max(1, min(MAX_BLOCKS, -(-n // max(1, rows_per_block))))
     if blocks == 1 or hi == lo:
-        return F.lit(0).cast("long")
+        return None
     width = (hi - lo) // blocks + 1
     return F.expr(f"(`{order_col}` - ({int(lo)}L)) div {int(width)}L")
 

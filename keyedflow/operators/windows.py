@@ -99,7 +99,7 @@ def sessions(
     t = "_kf_t"
     timed = df.select(F.col(key), time.alias(t)).where(F.col(t).isNotNull())
     blk = order_blocks(timed, t, rows_per_block)
-    timed = timed.withColumn("_kf_b", blk)
+    timed = timed.withColumn("_kf_b", blk if blk is not None else F.lit(0).cast("long"))
 
     w_in = Window.partitionBy(key, "_kf_b").orderBy(t)
     prev = F.lag(t).over(w_in)

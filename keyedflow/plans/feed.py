@@ -5,44 +5,49 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyedflow.functions.parsing import parse_reading
+from keyedflow.functions.parsing import parse_lines, rows_where
 from keyedflow.session import prepare
 from keyedflow.sources import tables
 
 
-def parsed_feed(df: DataFrame) -> DataFrame:
-    """Attach the parse result ``r`` (reason, id, timestamp, temperature) to every line."""
-    return df.withColumn("r", parse_reading(F.col("line")))
-
-
 def good_readings(df: DataFrame, keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
     """Parsed readings of the good lines; bad lines give no row."""
-    p = parsed_feed(df)
-    return p.where(F.col("r.reason").isNull()).select(*keep, "r.id", "r.timestamp", "r.temperature")
+    p = parse_lines(df)
+    return rows_where(
+        p,
+        F.col("_kf_reason").isNull(),
+        [*[F.col(c) for c in keep], F.col("_kf_id").alias("id"), F.col("_kf_ts").alias("timestamp"),
+         F.col("_kf_temp").alias("temperature")],
+    )
 
 
 def bad_lines(df: DataFrame) -> DataFrame:
     """The lines that fail parsing, unchanged, with the first rule each breaks."""
-    p = parsed_feed(df)
-    return p.where(F.col("r.reason").isNotNull()).select(
-        "line_id", "arrived_at", "source", "line", F.col("r.reason").alias("reason")
+    p = parse_lines(df)
+    return rows_where(
+        p,
+        F.col("_kf_reason").isNotNull(),
+        [F.col("line_id"), F.col("arrived_at"), F.col("source"), F.col("line"), F.col("_kf_reason").alias("reason")],
     )
 
 
 def strict_readings(df: DataFrame) -> DataFrame:
     """Parsed readings; any bad line fails the whole job.
 
-    The check is a filter that raises on a bad line, so it runs for every
+    The check sits in the generator that emits each row, so it runs for every
     line even when later steps read only some columns.
     """
-    p = parsed_feed(df)
-    checked = p.where(
-        F.when(
-            F.col("r.reason").isNotNull(),
-            F.raise_error(F.concat(F.lit("bad sensor line "), F.col("line_id").cast("string"), F.lit(": "), F.col("r.reason"))),
-        ).otherwise(F.lit(True))
+    p = parse_lines(df)
+    failure = F.raise_error(
+        F.concat(F.lit("bad sensor line "), F.col("line_id").cast("string"), F.lit(": "), F.col("_kf_reason"))
+    )
+    return rows_where(
+        p,
+        F.col("_kf_reason").isNull(),
+        [F.col("line_id"), F.col("_kf_id").alias("id"), F.col("_kf_ts").alias("timestamp"),
+         F.col("_kf_temp").alias("temperature")],
+        otherwise=failure,
     )
-    return checked.select("line_id", "r.id", "r.timestamp", "r.temperature")
 
 
 def parse_readings(spark: SparkSession, tables_dir: str) -> DataFrame:

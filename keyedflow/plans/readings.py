@@ -16,7 +16,7 @@ from keyedflow.session import prepare, work_dir
 from keyedflow.sources import tables
 from keyedflow.sources.collections import with_position
 from keyedflow.sources.text import read_indexed_lines, write_indexed_lines
-from keyedflow.functions.parsing import parse_reading
+from keyedflow.plans.feed import good_readings
 
 READING_COLS = ["seq", "id", "timestamp", "temperature"]
 
@@ -349,12 +349,13 @@ def readings_text_roundtrip(
     df = _readings(spark, tables_dir).select(*READING_COLS)
     out = work_dir(spark, "readings_text_roundtrip")
     block = order_blocks(df, "seq", rows_per_block)
+    if block is None:
+        block = F.lit(0).cast("long")
     write_indexed_lines(
         df, out, "seq", block, reading_csv_line(F.col("id"), F.col("timestamp"), F.col("temperature"))
     )
     back = read_indexed_lines(spark, out, "seq")
-    parsed = back.select("seq", parse_reading(F.col("line")).alias("r"))
-    return parsed.where(F.col("r.reason").isNull()).select("seq", "r.id", "r.timestamp", "r.temperature")
+    return good_readings(back.withColumnRenamed("seq", "line_id")).withColumnRenamed("line_id", "seq")
 
 
 def collection_print_job(
