@@ -298,7 +298,10 @@ def apply_time_window(
     """Call ``fn(key, start, end, records)`` once per key and non-empty window.
 
     ``records`` lists all the window's records as dicts of ``inputs``; ``fn``
-    returns any number of tuples matching ``out_schema``.
+    returns any number of tuples matching ``out_schema``.  Rows are
+    partitioned by (key, window) and sorted, and each task walks its windows
+    in order, so a window's records are gathered across Arrow batches and the
+    function is called without a per-group round trip.
     """
     cols = list(dict.fromkeys([key, *inputs]))
     timed = df.withColumn("_kf_t", time).where(F.col("_kf_t").isNotNull())
@@ -306,15 +309,26 @@ def apply_time_window(
     kinds = {**_kinds(df.schema), "_kf_start": "int"}
     all_cols = [*cols, "_kf_start"]
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        records = list(_records(pdf, all_cols, kinds))
-        k = records[0][key]
-        start = records[0]["_kf_start"]
-        rows = list(fn(k, start, start + size, [{c: r[c] for c in inputs} for r in records]))
-        return _to_wire(rows, out_schema)
+    def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current = None
+        records: list[dict] = []
+        for pdf in batches:
+            rows = []
+            for r in _records(pdf, all_cols, kinds):
+                group = (r[key], r["_kf_start"])
+                if group != current:
+                    if current is not None:
+                        rows.extend(fn(current[0], current[1], current[1] + size, records))
+                    current, records = group, []
+                records.append({c: r[c] for c in inputs})
+            if rows:
+                yield _to_wire(rows, out_schema)
+        if current is not None:
+            yield _to_wire(list(fn(current[0], current[1], current[1] + size, records)), out_schema)
 
     staged = _flags(timed, all_cols)
-    return _from_wire(staged.groupBy(key, "_kf_start").applyInPandas(run, _wire_schema(out_schema)), out_schema)
+    ordered = staged.repartition(key, "_kf_start").sortWithinPartitions(key, "_kf_start")
+    return _from_wire(ordered.mapInPandas(run, _wire_schema(out_schema)), out_schema)
 
 
 def select_by(

@@ -99,7 +99,9 @@ def sessions(
     t = "_kf_t"
     timed = df.select(F.col(key), time.alias(t)).where(F.col(t).isNotNull())
     blk = order_blocks(timed, t, rows_per_block)
-    timed = timed.withColumn("_kf_b", blk if blk is not None else F.lit(0).cast("long"))
+    if blk is None:
+        return _sessions_in_one_block(timed, key, t, gap)
+    timed = timed.withColumn("_kf_b", blk)
 
     w_in = Window.partitionBy(key, "_kf_b").orderBy(t)
     prev = F.lag(t).over(w_in)
@@ -141,6 +143,17 @@ def sessions(
     )
 
 
+def _sessions_in_one_block(timed: DataFrame, key: str, t: str, gap: int) -> DataFrame:
+    """Sessions when each key's rows fit one task: a break flag and a running count."""
+    w = Window.partitionBy(key).orderBy(t)
+    prev = F.lag(t).over(w)
+    flagged = timed.withColumn("_kf_brk", F.when(prev.isNull() | (F.col(t) - prev > gap), 1).otherwise(0))
+    numbered = flagged.withColumn("_kf_sid", F.sum("_kf_brk").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy(key, "_kf_sid").agg(
+        F.min(t).alias("session_start"), (F.max(t) + gap).alias("session_end"), F.count(F.lit(1)).alias("count")
+    ).drop("_kf_sid")
+
+
 def count_window(
     df: DataFrame,
     keys: Sequence[str],
