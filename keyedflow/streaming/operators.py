@@ -9,6 +9,7 @@ append mode, so every input record yields its output row exactly once.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
@@ -81,8 +82,15 @@ def count_window_avg(
     )
 
 
-def running_word_count(tokens: DataFrame, order: tuple[str, str] = ("line_id", "pos"), word: str = "word") -> DataFrame:
-    """Per token: the word's occurrences so far."""
+def running_word_count(
+    tokens: DataFrame, order: tuple[str, str] = ("line_id", "pos"), word: str = "word", buckets: int = 256
+) -> DataFrame:
+    """Per token: the word's occurrences so far.
+
+    State is kept per hash bucket of words (``buckets`` fixed for the life of
+    a checkpoint), so a micro-batch costs one Python call per bucket rather
+    than one per distinct word.
+    """
     out = T.StructType(
         [
             T.StructField(order[0], T.LongType()),
@@ -91,7 +99,7 @@ def running_word_count(tokens: DataFrame, order: tuple[str, str] = ("line_id", "
             T.StructField("count", T.LongType()),
         ]
     )
-    staged = tokens.select(*order, word)
-    return staged.groupBy(word).applyInPandasWithState(
-        folds.running_count_fold(order, word), out, "count long", "append", GroupStateTimeout.NoTimeout
+    staged = tokens.select(*order, word, F.pmod(F.xxhash64(word), F.lit(buckets)).alias("_kf_bucket"))
+    return staged.groupBy("_kf_bucket").applyInPandasWithState(
+        folds.bucketed_running_count_fold(order, word), out, "totals binary", "append", GroupStateTimeout.NoTimeout
     )

@@ -166,18 +166,26 @@ def count_window_fold(order: str, key: str, value: str, size: int, slide: int, n
     return fold
 
 
-def running_count_fold(order: tuple[str, str], key: str, out_name: str = "count"):
-    """Occurrences of the key so far, one row per input row.  State: (count,)."""
+def bucketed_running_count_fold(order: tuple[str, str], word: str, out_name: str = "count"):
+    """Occurrences so far of each word, for a hash bucket of words.
+
+    State: the bucket's word counts, pickled.  One call per bucket and
+    micro-batch serves all its words, instead of one call per word.
+    """
+    import pickle
 
     def fold(key_tuple, pdfs, state) -> Iterator[pd.DataFrame]:
         pdf = _batch(pdfs, list(order))
         if pdf.empty:
             return
-        start = state.get[0] if state.exists else 0
-        counts = start + np.arange(1, len(pdf) + 1, dtype=np.int64)
-        state.update((int(counts[-1]),))
-        out = pdf[[*order, key]].copy()
-        out[out_name] = counts
+        totals: dict = pickle.loads(state.get[0]) if state.exists else {}
+        prior = pdf[word].map(totals).fillna(0).astype(np.int64)
+        counts = prior + pdf.groupby(word, sort=False).cumcount().astype(np.int64) + 1
+        last = pd.DataFrame({word: pdf[word], "c": counts}).groupby(word, sort=False)["c"].max()
+        totals.update({w: int(c) for w, c in last.items()})
+        state.update((pickle.dumps(totals, protocol=pickle.HIGHEST_PROTOCOL),))
+        out = pdf[[*order, word]].copy()
+        out[out_name] = counts.to_numpy()
         yield out
 
     return fold
