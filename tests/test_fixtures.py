@@ -1,4 +1,4 @@
-"""The reference's own sample inputs and the tokenizer, parser and window edge cases."""
+"""Small sample inputs (word-count lines, sensor readings) and tokenizer, parser and window edge cases."""
 
 import math
 
@@ -11,7 +11,8 @@ from keyedflow.operators import rolling, routing, windows, wordcount
 from keyedflow.operators.scan import row_numbers
 from keyedflow.sources.collections import from_collection, from_elements
 
-HELLO = ["hello world", "hello flink", "hello spark", "hello scala", "what are you doing ?", "ads", "dwd", "ads"]
+# Eight short lines with 16 tokens: "hello" four times, "ads" twice, ten other words once.
+HELLO = ["hello world", "hello stream", "hello spark", "hello scala", "what are you doing ?", "ads", "dwd", "ads"]
 
 SENSOR = [
     (1, "sensor_1", 1547718199, 35.8),
