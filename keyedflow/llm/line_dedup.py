@@ -97,17 +97,12 @@ def repeated_line_bitmaps(docs: DataFrame, min_chars: int = 20, min_docs: int =
     Repeated rows count as one document and give one row; rows whose
     ``doc_id`` is null keep all lines and give no row.
     """
-    key = lambda line: F.translate(F.btrim(line, F.lit(SPACE)), UPPER, LOWER)
-    lines = F.split(F.coalesce("text", F.lit("")), "\n", -1)
-    hashed = F.transform(
-        F.transform(lines, key),
-        lambda line, i: F.when(
-            F.char_length(line) >= min_chars, F.struct(F.xxhash64(line).alias("h1"), F.hash(line).alias("h2"), i.alias("position"))
-        ),
-    )
-    hashed = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), hashed.alias("lines"))
-    hashed = stored(hashed.select("doc_id", F.size("lines").alias("n_lines"), F.array_compact("lines").alias("lines")), "lines")
-    rows = hashed.select("doc_id", F.inline("lines")).select("h1", "h2", "doc_id", "position")
+    text, doc_id = F.coalesce("text", F.lit("")), F.col("doc_id").cast("long").alias("doc_id")
+    docs = docs.where("doc_id is not null")
+    key = F.translate(F.btrim(F.col("line"), F.lit(SPACE)), UPPER, LOWER)
+    lines = docs.select(doc_id, F.posexplode(F.split(text, "\n", -1)).alias("position", "line"))
+    lines = lines.select("doc_id", "position", key.alias("key")).where(F.char_length("key") >= min_chars)
+    rows = stored(lines.select(F.xxhash64("key").alias("h1"), F.hash("key").alias("h2"), "doc_id", "position"), "lines")
     order = ["h1", "h2", F.desc("doc_id")]
     streamed = rows.repartitionByRange(*order).sortWithinPartitions(*order, "position").mapInArrow(_streamed(min_docs), _STREAMED)
     streamed = stored(streamed, "line_runs")
@@ -119,7 +114,8 @@ def repeated_line_bitmaps(docs: DataFrame, min_chars: int = 20, min_docs: int =
     late = edges.join(common, ["h1", "h2"]).where("doc_id < keeper").select("doc_id", "position")
     dropped = streamed.where("n_docs = 0").select("doc_id", "position").union(late)
     dropped = dropped.groupBy("doc_id").agg(F.collect_set("position").alias("dropped"))
-    sizes = hashed.groupBy("doc_id").agg(F.max("n_lines").alias("n_lines"))
+    n_lines = F.char_length(text) - F.char_length(F.replace(text, F.lit("\n"), F.lit(""))) + 1
+    sizes = docs.select(doc_id, n_lines.alias("n_lines")).groupBy("doc_id").agg(F.max("n_lines").alias("n_lines"))
     return (
         sizes.join(dropped, "doc_id", "left")
         .select("doc_id", "n_lines", F.coalesce(F.size("dropped"), F.lit(0)).alias("n_dropped"), "dropped")
