@@ -79,19 +79,20 @@ class TextClassifier:
         return np.concatenate(out) if out else np.zeros(0)
 
 
-def train(examples: DataFrame, max_rows: int = 3000, dims: int = 8, epochs: int = 5, rate: float = 0.3) -> TextClassifier:
-    """Fit on ``examples(doc_id, text, label)``, labels 0 and 1.
-
-    The model is fitted on the driver, on at most ``max_rows`` rows, drawn by a
-    hash of ``doc_id``; their texts are used whole.  Rows without a label or
-    ``doc_id`` are left out.  Without any rows, every score is one half.
+def train(
+    docs: DataFrame, labels: DataFrame, max_rows: int = 3000, dims: int = 8, epochs: int = 5, rate: float = 0.3
+) -> TextClassifier:
+    """Fit on the texts of ``docs(doc_id, text)`` that have a ``labels(doc_id, label)``, 0 or 1.
+
+    The model is fitted on the driver, on at most ``max_rows`` labels, drawn by
+    a hash of ``doc_id``; their texts are used whole.  Rows without a label or
+    ``doc_id`` are left out.  Without any rows, scores stay near one half.
     """
-    ids = examples.where("label is not null and doc_id is not null").select("doc_id", "label")
-    drawn = ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+    labels = labels.where("label is not null and doc_id is not null").select("doc_id", F.col("label").cast("int").alias("label"))
+    drawn = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
     rows = (
-        examples.select("doc_id", "text")
+        docs.select("doc_id", "text")
         .join(F.broadcast(drawn), "doc_id")
-        .select("text", F.col("label").cast("int").alias("label"), "doc_id")
         .repartition(16, "doc_id")
         .mapInArrow(_counted, "label int, features binary, counts binary")
         .toArrow()

@@ -89,8 +89,9 @@ def held_out(doc_id: str = "doc_id"):
 
 
 def quality_model(spark: SparkSession, tables_dir: str) -> classifier.TextClassifier:
+    """Learned from the labelled documents that aren't held out."""
     labels = read_corpus(spark, tables_dir, "labels").where(~held_out()).select("doc_id", F.col("quality").alias("label"))
-    return classifier.train(read_corpus(spark, tables_dir, "documents").select("doc_id", "text").join(F.broadcast(labels), "doc_id"))
+    return classifier.train(read_corpus(spark, tables_dir, "documents"), labels)
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
