@@ -35,24 +35,24 @@ NOTICES = {
 }
 # Digests of the canonical form of whole licence texts, with and without a title line.
 TEXT_DIGESTS = (
-    ("Apache-2.0", "ec5154d27113d4d0e37da43657743e43"),
-    ("Artistic-1.0-Perl", "78d7bbcb3e7ae8a44cbf92cebb4a5da9"),
-    ("BSD-3-Clause", "c28a76825b9ff3e59611baa3c48590ba"),
-    ("CC0-1.0", "3cca443ff1909101f62bd004da511605"),
-    ("GFDL-1.2", "683f0266a0f5eec8ea931cedd97f8134"),
-    ("GFDL-1.3", "091a1851e2fff63cf3c5e5ee7ec6b115"),
-    ("GPL-1.0", "42d9783859a7f505f9c35112a24fa13c"),
-    ("GPL-2.0", "1cbab4f314c2e1601237cb86ddd2271a"),
-    ("GPL-3.0", "378d2e2d9974f73fa815340b2dc9a09b"),
-    ("ISC", "3e84beae5df2de38df7416c97a22d4aa"),
-    ("ISC", "50fca74980d89f478e5d905a73df0735"),
-    ("LGPL-2.0", "6f53a58492b8ecaae0b09680b3bd6fc3"),
-    ("LGPL-2.1", "188d41d0e2acb1c48b48fc019e319fb8"),
-    ("LGPL-3.0", "cde125a49f73c58f67ccf048cf9739d4"),
-    ("MIT", "49b688868728b3071f88663fe17ea104"),
-    ("MIT", "eb1c5980760fba00d07014bbe3ef85a5"),
-    ("MPL-1.1", "16baad23cd9f3ec255fa7690d7fad689"),
-    ("MPL-2.0", "d5799a14129d4abb43ffbede05a3c708"),
+    ("Apache-2.0", "a4f874aaeee4dfe824fb3cc3dcca2009"),
+    ("Artistic-1.0-Perl", "2fe792d1191a708e71b9beca097682bd"),
+    ("BSD-3-Clause", "ddcd765ed0a3236bf96e15f76c36983a"),
+    ("CC0-1.0", "93a180096f6cfcf2c0dd24f75c2eec48"),
+    ("GFDL-1.2", "46854b8246da92c7dbbd4e61312d796c"),
+    ("GFDL-1.3", "0910c7ce68a828123e8374e5df51820c"),
+    ("GPL-1.0", "b37a688f44419d3168b23775b65749eb"),
+    ("GPL-2.0", "422f821c6c0b1812cbde7c1c3be04922"),
+    ("GPL-3.0", "6c7bdf1b2028403454e44e3c32401ce2"),
+    ("ISC", "63179b48dd80764d198b18b1a4a65df0"),
+    ("ISC", "b6ab23f33a368e7f225abed7065c8009"),
+    ("LGPL-2.0", "ebf358251bfe9161668a8c8251261977"),
+    ("LGPL-2.1", "1ff066c677365f47fea81c911a7c822e"),
+    ("LGPL-3.0", "b31b7335bc37919e8cdd79154e04d88d"),
+    ("MIT", "1007f03e84fc7d0f0796a165b418bae5"),
+    ("MIT", "841232e9b654b7e13634cfad0fc2cacb"),
+    ("MPL-1.1", "4ed6600fcf5321eb9dcd2181cde18632"),
+    ("MPL-2.0", "b5b7a0cf4994910cd0204fba4637d6ec"),
 )
 
 
@@ -62,7 +62,7 @@ def canonical_lines(text: Column) -> Column:
     text = F.regexp_replace(text, COPYRIGHT_LINE, "")
     for old, new in EQUIVALENTS:
         text = F.replace(text, F.lit(old), F.lit(new))
-    return F.transform(F.split(F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " "), "\n"), F.btrim)
+    return F.transform(F.split(F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " "), "\n"), lambda line: F.btrim(line))
 
 
 def text_digest(lines: Column) -> Column:

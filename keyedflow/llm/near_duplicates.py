@@ -62,7 +62,7 @@ def bucket_keys(signatures: np.ndarray) -> np.ndarray:
     factors = np.random.default_rng(13).integers(1, 1 << 63, (CHUNKS, CHUNK), np.uint64) * np.uint64(2) + np.uint64(1)
     terms = signatures.reshape(-1, CHUNKS, CHUNK) * factors
     rest = terms.sum(axis=2, keepdims=True, dtype=np.uint64) - terms
-    return mix(rest ^ factors[::-1, ::-1]).reshape(len(signatures), -1)
+    return mix(rest ^ factors[::-1, ::-1]).reshape(-1, CHUNKS * CHUNK)
 
 
 def _described(words: int):
