@@ -62,45 +62,11 @@ def _fields(line: Column) -> Column:
     return F.split(no_trailing_empty, ",", -1)
 
 
-def parse_reading(line: Column) -> Column:
-    """Parse one raw line into ``struct<reason, id, timestamp, temperature>``.
-
-    ``reason`` is null for a good line, else the first rule the line breaks;
-    the other fields are null for a bad line.
-    """
-    fields = _fields(line)
-    n = F.size(fields)
-    f_id = F.get(fields, 0)
-    f_ts = F.get(fields, 1)
-    f_temp = F.get(fields, 2)
-
-    src, dst = unicode_digit_map()
-    ts_ascii = F.translate(f_ts, src, dst)
-    ts_ok_text = ts_ascii.rlike(LONG_PATTERN)
-    ts_value = F.when(ts_ok_text, ts_ascii.try_cast("long"))
-
-    temp_trimmed = F.regexp_replace(f_temp, r"^[\x00-\x20]+|[\x00-\x20]+\z", "")
-    temp_ok = temp_trimmed.rlike(JAVA_DOUBLE_PATTERN)
-    temp_value = F.when(temp_ok, temp_trimmed.try_cast("double"))
-
-    reason = (
-        F.when(n < 3, F.lit(TOO_FEW_FIELDS))
-        .when(ts_value.isNull(), F.lit(BAD_TIMESTAMP))
-        .when(temp_value.isNull(), F.lit(BAD_TEMPERATURE))
-    )
-    good = reason.isNull()
-    return F.struct(
-        reason.alias("reason"),
-        F.when(good, f_id).alias("id"),
-        F.when(good, ts_value).alias("timestamp"),
-        F.when(good, temp_value).alias("temperature"),
-    )
-
-
 def parse_lines(df: DataFrame, line: str = "line") -> DataFrame:
     """Add ``_kf_reason``, ``_kf_id``, ``_kf_ts`` and ``_kf_temp`` parsed from ``line``.
 
-    The same rules as ``parse_reading``, staged over several projections so
+    ``_kf_reason`` is null for a good line, else the first rule the line
+    breaks.  The rules are staged over several projections so
     each split, translation and regular expression runs once per line
     (expressions inside ``CASE WHEN`` branches are not shared otherwise).
     """

@@ -18,6 +18,7 @@ orders the work; the callables run inside tasks over Arrow batches.
 
 from __future__ import annotations
 
+import math
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -32,9 +33,15 @@ from keyedflow.operators.scan import DEFAULT_ROWS_PER_BLOCK
 
 
 def _flags(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add a null flag per input column: pandas cannot tell a null double from NaN."""
+    """Add a null flag per input column: pandas cannot tell a null double from NaN.
+
+    Null whole numbers become 0, as pandas would turn the column into doubles,
+    which lose digits above 2**53.
+    """
     for c in columns:
         df = df.withColumn(f"_kf_null_{c}", F.col(c).isNull())
+        if isinstance(df.schema[c].dataType, T.IntegralType):
+            df = df.withColumn(c, F.coalesce(c, F.lit(0)))
     return df
 
 
@@ -89,7 +96,7 @@ def _to_wire(rows: list[tuple], schema: T.StructType) -> pd.DataFrame:
             else:
                 item.append(v)
         out.append(tuple(item))
-    frame = pd.DataFrame(out, columns=[f.name for f in wire.fields])
+    frame = pd.DataFrame(out, columns=[f.name for f in wire.fields], dtype=object)
     for i, f in enumerate(schema.fields):
         if isinstance(f.dataType, (T.LongType, T.IntegerType)):
             frame[f.name] = frame[f.name].astype("Int64" if isinstance(f.dataType, T.LongType) else "Int32")
@@ -233,11 +240,11 @@ def aggregate_count_window(
     Rows must be numbered 1, 2, ... per key in ``n_col``.  Each key is split
     into blocks of record numbers; a block also receives the ``size - 1``
     records before it.  Inside a task, records are added to one accumulator
-    per pane (``slide`` records), and each firing merges the panes of its
-    window, so ``merge`` combines partial accumulators as a distributed
+    per pane (the greatest common divisor of ``size`` and ``slide``), and each
+    firing merges the panes of its window, so ``merge`` combines partial accumulators as a distributed
     aggregate would.
     """
-    keep = list(keep)
+    keep, pane = list(keep), math.gcd(size, slide)
     width = max(rows_per_block - rows_per_block % slide, size, slide)
     n = F.col(n_col)
     nb = F.floor((n - 1) / width)
@@ -267,11 +274,11 @@ def aggregate_count_window(
                 if group != current:
                     current, panes = group, deque()
                 num = r[n_col]
-                pane_id = (num - 1) // slide
+                pane_id = (num - 1) // pane
                 if not panes or panes[-1][0] != pane_id:
                     panes.append([pane_id, acc.create()])
                 panes[-1][1] = acc.add(panes[-1][1], r[value])
-                first_pane = (max(1, num - size + 1) - 1) // slide
+                first_pane = (max(1, num - size + 1) - 1) // pane
                 while panes and panes[0][0] < first_pane:
                     panes.popleft()
                 if num % slide == 0 and not r["_kf_carry"]:

@@ -30,37 +30,22 @@ from pyspark.sql import functions as F
 # Rows per block for the default split; at this size one block's window fits
 # comfortably in a task's memory and a hot key spreads over many tasks.
 DEFAULT_ROWS_PER_BLOCK = 2_000_000
-# Upper bound on the number of blocks, so the prefix table stays small.
-MAX_BLOCKS = 1 << 20
-
 _AGG = {"sum": F.sum, "max": F.max, "min": F.min}
 _BLOCK = "_kf_block"
 _IS_ROW = "_kf_is_row"
 
 
-def order_blocks(
-    df: DataFrame, order_col: str, rows_per_block: int | None = DEFAULT_ROWS_PER_BLOCK
-) -> Column | None:
+def order_blocks(df: DataFrame, order_col: str, rows_per_block: int | None = DEFAULT_ROWS_PER_BLOCK) -> Column:
     """A block number per row: equal-width ranges of the integral ``order_col``.
 
     The width comes from one small aggregate (min, max, count) over the
-    column, aiming at about ``rows_per_block`` rows per block.  Returns None
-    when one block suffices (or ``rows_per_block`` is None): the scan is then
-    a plain window, since no task can receive more than one block's rows.
+    column, aiming at about ``rows_per_block`` rows per block, however many
+    blocks that takes.  None stands for the default.
     """
-    if rows_per_block is None or df.isStreaming:
-        return None
-    stats = df.agg(
-        F.min(order_col).alias("lo"),
-        F.max(order_col).alias("hi"),
-        F.count(order_col).alias("n"),
-    ).first()
-    lo, hi, n = stats["lo"], stats["hi"], stats["n"]
-    if not n or lo is None:
-        return None
-    blocks = max(1, min(MAX_BLOCKS, -(-n // max(1, rows_per_block))))
-    if blocks == 1 or hi == lo:
-        return None
+    lo, hi, n = df.agg(F.min(order_col), F.max(order_col), F.count(order_col)).first()
+    if not n:
+        return F.lit(0).cast("long")
+    blocks = -(-n // (rows_per_block or DEFAULT_ROWS_PER_BLOCK))
     width = (hi - lo) // blocks + 1
     return F.expr(f"(`{order_col}` - ({int(lo)}L)) div {int(width)}L")
 
@@ -77,7 +62,7 @@ def running_aggregates(
     ``aggs`` lists ``(output name, value expression, kind)`` with kind
     ``sum``, ``max`` or ``min``; nulls are skipped as in SQL.  ``block`` is a
     non-decreasing function of the order (see ``order_blocks``); without it
-    the scan is a plain window per key.  Rows with equal order values get
+    each key is one block.  Rows with equal order values get
     consecutive positions in an arbitrary order, which is exact when such rows
     are identical copies.
     """
@@ -88,16 +73,7 @@ def running_aggregates(
     for _, vcol, expr, _ in value_cols:
         d = d.withColumn(vcol, expr)
 
-    if block is None:
-        w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(
-            Window.unboundedPreceding, Window.currentRow
-        )
-        out = d
-        for name, vcol, _, kind in value_cols:
-            out = out.withColumn(name, _AGG[kind](vcol).over(w))
-        return out.drop(*[v for _, v, _, _ in value_cols])
-
-    d = d.withColumn(_BLOCK, block)
+    d = d.withColumn(_BLOCK, F.lit(0) if block is None else block)
     partial = d.groupBy(*keys, _BLOCK).agg(
         *[_AGG[kind](vcol).alias(vcol) for _, vcol, _, kind in value_cols]
     )

@@ -24,7 +24,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyedflow.operators.scan import DEFAULT_ROWS_PER_BLOCK, order_blocks
+from keyedflow.operators.scan import DEFAULT_ROWS_PER_BLOCK
+
+# Width of a block of session times, in the unit of the time column.
+SESSION_BLOCK = 600
 
 
 def epoch_micros(ts: Column) -> Column:
@@ -83,7 +86,7 @@ def sessions(
     key: str,
     time: Column,
     gap: int,
-    rows_per_block: int | None = DEFAULT_ROWS_PER_BLOCK,
+    block_width: int = SESSION_BLOCK,
 ) -> DataFrame:
     """Gap sessions per key: ``key, session_start, session_end, count``.
 
@@ -91,17 +94,15 @@ def sessions(
     the previous one by more than ``gap``; a session spans
     ``[first, last + gap)``.  Null times are left out.
 
-    Each key's times are split into blocks (ranges of time).  Sessions are
+    Each key's times are split into blocks of ``block_width``, which odd
+    times far from the others leave as they are.  Sessions are
     found inside each block; only a block's first session can continue one
     from an earlier block, and its start is then the latest session start
     before the block, an exclusive running maximum over the per-block summary.
     """
     t = "_kf_t"
     timed = df.select(F.col(key), time.alias(t)).where(F.col(t).isNotNull())
-    blk = order_blocks(timed, t, rows_per_block)
-    if blk is None:
-        return _sessions_in_one_block(timed, key, t, gap)
-    timed = timed.withColumn("_kf_b", blk)
+    timed = timed.withColumn("_kf_b", F.floor(F.col(t) / block_width))
 
     w_in = Window.partitionBy(key, "_kf_b").orderBy(t)
     prev = F.lag(t).over(w_in)
@@ -143,17 +144,6 @@ def sessions(
     )
 
 
-def _sessions_in_one_block(timed: DataFrame, key: str, t: str, gap: int) -> DataFrame:
-    """Sessions when each key's rows fit one task: a break flag and a running count."""
-    w = Window.partitionBy(key).orderBy(t)
-    prev = F.lag(t).over(w)
-    flagged = timed.withColumn("_kf_brk", F.when(prev.isNull() | (F.col(t) - prev > gap), 1).otherwise(0))
-    numbered = flagged.withColumn("_kf_sid", F.sum("_kf_brk").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return numbered.groupBy(key, "_kf_sid").agg(
-        F.min(t).alias("session_start"), (F.max(t) + gap).alias("session_end"), F.count(F.lit(1)).alias("count")
-    ).drop("_kf_sid")
-
-
 def count_window(
     df: DataFrame,
     keys: Sequence[str],

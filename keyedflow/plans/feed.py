@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyedflow.functions.parsing import parse_lines, rows_where
-from keyedflow.session import prepare
+from keyedflow.session import prepare, work_dir
 from keyedflow.sources import tables
 
 
@@ -62,7 +62,9 @@ def parse_readings_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
     return strict_readings(tables.feed(spark, tables_dir))
 
 
-def quarantine_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every raw line that fails parsing, with its reason."""
+def quarantine_bad_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every raw line that fails parsing, with its reason, to a quarantine table, and return that."""
     prepare(spark)
-    return bad_lines(tables.feed(spark, tables_dir))
+    path = out_dir or work_dir(spark, "quarantine")
+    bad_lines(tables.feed(spark, tables_dir)).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

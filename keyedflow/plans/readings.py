@@ -233,13 +233,9 @@ def sliding_count_15s_5s(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counted.select("id", "window_start", (F.col("window_start") + 15).alias("window_end"), "count")
 
 
-def session_count_10s(
-    spark: SparkSession, tables_dir: str, rows_per_block: int | None = DEFAULT_ROWS_PER_BLOCK
-) -> DataFrame:
+def session_count_10s(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings per sensor and event-time session with a 10-second gap."""
-    return windows.sessions(
-        _readings(spark, tables_dir), "id", F.col("timestamp"), 10, rows_per_block=rows_per_block
-    )
+    return windows.sessions(_readings(spark, tables_dir), "id", F.col("timestamp"), 10)
 
 
 def tumbling_avg_10s(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -345,12 +341,15 @@ def collection_source(
 def readings_text_roundtrip(
     spark: SparkSession, tables_dir: str, rows_per_block: int | None = DEFAULT_ROWS_PER_BLOCK
 ) -> DataFrame:
-    """Write readings as ``id,timestamp,temperature`` text, read it back and parse it."""
+    """Write readings as ``id,timestamp,temperature`` text, read it back and parse it.
+
+    An id with a comma can't be told from the fields behind it, so such
+    readings give no row.
+    """
     df = _readings(spark, tables_dir).select(*READING_COLS)
+    df = df.where(~F.coalesce(F.contains("id", F.lit(",")), F.lit(False)))
     out = work_dir(spark, "readings_text_roundtrip")
     block = order_blocks(df, "seq", rows_per_block)
-    if block is None:
-        block = F.lit(0).cast("long")
     write_indexed_lines(
         df, out, "seq", block, reading_csv_line(F.col("id"), F.col("timestamp"), F.col("temperature"))
     )

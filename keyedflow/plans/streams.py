@@ -306,37 +306,23 @@ def window_count_job(
 ) -> DataFrame:
     """Parse the feed as a stream and count readings per sensor and 10-second processing-time window.
 
-    Processing time is the line's arrival time.  A window is emitted once,
-    when the watermark on arrival time passes its end.  When the bounded
-    input is exhausted, the windows still open are emitted from the input
-    past the final watermark, so every window appears exactly once.
+    Processing time is the line's arrival time.  Counts are kept in a table
+    with one row per sensor and window, read when the input is used up; a
+    window that was open then goes on counting when the job is run again.
+    Lines may come up to an hour behind the latest one; state older than that
+    is dropped.
     """
     base = _base(spark, "window_count_job", out_dir)
-    size_us = 10_000_000
     parsed = good_readings(_feed_stream(spark, tables_dir, max_files_per_trigger), keep=("line_id", "arrived_at"))
     counts = (
-        parsed.withWatermark("arrived_at", "0 seconds")
+        parsed.withWatermark("arrived_at", "1 hour")
         .groupBy("id", F.window("arrived_at", "10 seconds").alias("w"))
         .agg(F.count(F.lit(1)).alias("count"))
-        .select("id", (F.unix_micros("w.end") / 1000).cast("long").alias("window_end"), "count")
+        .select("id", F.unix_millis("w.end").alias("window_end"), "count")
     )
-    query = run_to_files(counts, f"{base}/out", f"{base}/checkpoint")
-    marks = [p.get("eventTime", {}).get("watermark") for p in query.recentProgress]
-    marks = [m for m in marks if m]
-    emitted = spark.read.parquet(f"{base}/out").select("id", "window_end", "count")
-    if not marks:
-        return emitted
-    watermark = max(marks)
-    bounded = good_readings(tables.read_table_files(spark, tables_dir, "sensor_feed"), keep=("line_id", "arrived_at"))
-    start_us = F.unix_micros("arrived_at") - F.pmod(F.unix_micros("arrived_at"), F.lit(size_us))
-    tail = (
-        bounded.withColumn("_kf_end_ms", ((start_us + size_us) / 1000).cast("long"))
-        .where(F.col("_kf_end_ms") > F.unix_millis(F.to_timestamp(F.lit(watermark))))
-        .groupBy("id", F.col("_kf_end_ms").alias("window_end"))
-        .agg(F.count(F.lit(1)).alias("count"))
-    )
-    tail.write.mode("append").parquet(f"{base}/flushed")
-    return emitted.unionByName(spark.read.parquet(f"{base}/flushed"))
+    table = ChangelogTable(f"{base}/table", ["id", "window_end"])
+    table.run(counts, f"{base}/checkpoint")
+    return table.latest(spark).select("id", "window_end", "count")
 
 
 def ingest_feed_job(

@@ -47,9 +47,7 @@ def with_position(
     order.  The order column is split into blocks; each block counts its rows,
     a prefix over the block counts gives each block's first position.
     """
-    block = order_blocks(df, order_col, rows_per_block if rows_per_block else DEFAULT_ROWS_PER_BLOCK)
-    if block is None:
-        block = F.lit(0).cast("long")
+    block = order_blocks(df, order_col, rows_per_block)
     numbered = running_aggregates(
         df, [], [order_col], [("_kf_pos", F.lit(1).cast("long"), "sum")], block=block
     )

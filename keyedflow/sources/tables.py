@@ -69,24 +69,12 @@ def text_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 def read_table_stream(
     spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Read a table folder as a stream of Parquet files with the declared schema.
+    """Read a table as a stream of Parquet files with the declared schema.
 
-    The folder may hold the table as one file (``name.parquet``) or as many
-    files named ``name*.parquet`` that arrive over time.
+    The table may be one file (``name.parquet``), a folder of that name with
+    many files, or files named ``name*.parquet`` that arrive over time.
     """
-    reader = (
-        spark.readStream.schema(SCHEMAS[name])
-        .option("pathGlobFilter", f"{name}*.parquet")
-    )
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(base_dir)
-
-
-def read_table_files(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read every ``name*.parquet`` file of a stream folder as one batch table."""
-    return (
-        spark.read.schema(SCHEMAS[name])
-        .option("pathGlobFilter", f"{name}*.parquet")
-        .parquet(base_dir)
-    )
+    return reader.parquet(f"{base_dir.rstrip('/')}/{name}*.parquet")

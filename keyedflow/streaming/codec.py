@@ -23,8 +23,11 @@ CANONICAL_NAN_BITS = np.int64(0x7FF8000000000000)
 
 
 def flag_nulls(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add a null flag per column; null whole numbers become 0, or pandas would turn them into doubles."""
     for c in columns:
         df = df.withColumn(f"_kf_null_{c}", F.col(c).isNull())
+        if isinstance(df.schema[c].dataType, T.IntegralType):
+            df = df.withColumn(c, F.coalesce(c, F.lit(0)))
     return df
 
 
@@ -51,11 +54,6 @@ def ranks(values: np.ndarray, nulls: np.ndarray) -> np.ndarray:
     return r
 
 
-def longs(values: pd.Series, nulls: np.ndarray) -> list:
-    raw = values.to_numpy()
-    return [None if z else int(v) for v, z in zip(raw, nulls)]
-
-
 def double_columns(name: str, values: np.ndarray, nulls: np.ndarray) -> dict:
     """Output columns for a double: the value (None for null) and its NaN flag."""
     nan = ~nulls & np.isnan(values)

@@ -24,9 +24,15 @@ def available_now(writer, checkpoint: str) -> StreamingQuery:
     return query
 
 
+def create_table(df: DataFrame, path: str) -> None:
+    """Write an empty table with the columns of ``df``, unless something is there."""
+    df.sparkSession.createDataFrame([], df.schema).write.mode("ignore").parquet(path)
+
+
 def run_to_files(
     df: DataFrame, path: str, checkpoint: str, partition_by: Sequence[str] = (), mode: str = "append"
 ) -> StreamingQuery:
+    create_table(df, path)
     writer = df.writeStream.format("parquet").outputMode(mode).option("path", path)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -44,6 +50,7 @@ class ChangelogTable:
         batch.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
 
     def run(self, df: DataFrame, checkpoint: str, mode: str = "update") -> StreamingQuery:
+        create_table(df, f"{self.path}/batch=-1")
         return available_now(df.writeStream.outputMode(mode).foreachBatch(self.write_batch), checkpoint)
 
     def latest(self, spark: SparkSession) -> DataFrame:
@@ -64,9 +71,10 @@ class SnapshotTable:
         batch.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
 
     def run(self, df: DataFrame, checkpoint: str) -> StreamingQuery:
+        create_table(df, f"{self.path}/batch=-1")
         return available_now(df.writeStream.outputMode("complete").foreachBatch(self.write_batch), checkpoint)
 
     def latest(self, spark: SparkSession) -> DataFrame:
         log = spark.read.parquet(self.path)
         newest = log.agg(F.max("batch")).first()[0]
-        return log.where(F.col("batch") == newest).drop("batch")
+        return log.where(F.col("batch").eqNullSafe(F.lit(newest))).drop("batch")

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keyedflow.functions.tokenize import tokens
-from keyedflow.operators import rolling, routing, windows, wordcount
+from keyedflow.operators import custom, rolling, routing, windows, wordcount
 from keyedflow.operators.scan import row_numbers
 from keyedflow.sources.collections import from_collection, from_elements
 
-# Eight short lines with 16 tokens: "hello" four times, "ads" twice, ten other words once.
-HELLO = ["hello world", "hello stream", "hello spark", "hello scala", "what are you doing ?", "ads", "dwd", "ads"]
+# Made-up lines for this test: "kettle" three times, "tea" twice, five other words once.
+LINES = ["kettle on the stove", "tea ! kettle", "", "tea", "kettle cold"]
 
+# Readings of four sensors; the first one has four.
 SENSOR = [
     (1, "sensor_1", 1547718199, 35.8),
     (2, "sensor_6", 1547718201, 15.4),
@@ -31,13 +32,13 @@ def _rows(df, *cols):
 
 
 def test_word_count_sample(spark):
-    lines = spark.createDataFrame([(i, t) for i, t in enumerate(HELLO)], "line_id long, line string")
+    lines = spark.createDataFrame([(i, t) for i, t in enumerate(LINES)], "line_id long, line string")
     toks = wordcount.tokenize(lines)
-    assert toks.count() == 16
+    assert toks.count() == 11
     counts = dict(_rows(wordcount.word_count(toks), "word", "count"))
-    assert counts["hello"] == 4 and counts["ads"] == 2 and counts["?"] == 1 and len(counts) == 12
+    assert counts == {"kettle": 3, "tea": 2, "": 1, "on": 1, "the": 1, "stove": 1, "!": 1, "cold": 1}
     running = wordcount.running_word_count(toks, rows_per_block=None)
-    assert [c for _, c in _rows(running.where("word = 'hello'"), "line_id", "count")] == [1, 2, 3, 4]
+    assert [c for _, c in _rows(running.where("word = 'kettle'"), "line_id", "count")] == [1, 2, 3]
 
 
 @pytest.mark.parametrize(
@@ -102,14 +103,14 @@ def test_time_windows_on_sample(spark):
     sliding = windows.sliding_counts(df, "id", F.col("timestamp"), 15, 5)
     s1 = sorted((s - 1547718000, c) for i, s, c in _rows(sliding, "id", "window_start", "count") if i == "sensor_1")
     assert s1 == [(185, 1), (190, 1), (195, 2), (200, 2), (205, 3), (210, 2), (215, 1)]
-    sessions = windows.sessions(df, "id", F.col("timestamp"), 10, rows_per_block=2)
+    sessions = windows.sessions(df, "id", F.col("timestamp"), 10, block_width=7)
     s1 = _windows_of([r for r in _rows(sessions, "id", "session_start", "session_end", "count") if r[0] == "sensor_1"])
     assert s1 == [(199, 229, 4)]
 
 
 def test_session_gap_edges(spark):
     df = spark.createDataFrame([(1, "k", 100, 1.0), (2, "k", 110, 1.0), (3, "k", 121, 1.0)], SENSOR_SCHEMA)
-    got = _rows(windows.sessions(df, "id", F.col("timestamp"), 10, rows_per_block=1), "session_start", "session_end", "count")
+    got = _rows(windows.sessions(df, "id", F.col("timestamp"), 10, block_width=3), "session_start", "session_end", "count")
     assert got == [(100, 120, 2), (121, 131, 1)]
 
 
@@ -137,3 +138,25 @@ def test_empty_input_keeps_schema(spark):
     empty = spark.createDataFrame([], SENSOR_SCHEMA)
     out = rolling.rolling_max_by(empty, "id", "seq", "temperature", ["id", "timestamp", "temperature"])
     assert out.count() == 0 and out.columns == ["seq", "id", "timestamp", "temperature"]
+
+
+def test_sessions_of_a_hot_key_spread_over_blocks_despite_a_reset_clock(spark):
+    times = [5, *range(1_709_500_000, 1_709_520_000, 4)]
+    df = spark.createDataFrame([("hot", t) for t in times], "id string, timestamp long")
+    got = _rows(windows.sessions(df, "id", F.col("timestamp"), 10), "session_start", "session_end", "count")
+    assert got == [(5, 15, 1), (1_709_500_000, 1_709_520_006, 5000)]
+    assert len({t // windows.SESSION_BLOCK for t in times}) > 30
+
+
+def test_python_operators_keep_large_numbers_and_odd_slides(spark):
+    large = 2**53 + 1
+    rows = [(k, "a", large + k if k % 3 else None, float(k)) for k in range(1, 25)]
+    df = spark.createDataFrame(rows, SENSOR_SCHEMA)
+    latest = custom.reduce_records(df, "id", "seq", lambda old, new: new, ["timestamp"])
+    assert _rows(latest.where("timestamp is not null"), "seq", "timestamp") == [(k, t) for k, _, t, _ in rows if t]
+    numbered = row_numbers(df, ["id"], "seq")
+    mean = custom.Accumulator(lambda: (0.0, 0), lambda a, v: (a[0] + v, a[1] + 1), lambda a, b: (a[0] + b[0], a[1] + b[1]), lambda a: a[0] / a[1])
+    own = custom.aggregate_count_window(numbered, "id", "n", "temperature", 10, 3, mean, "avg", T.DoubleType(), ["timestamp"])
+    builtin = windows.count_window(numbered, ["id"], "n", 10, 3, [("avg", F.avg("temperature"))], keep=["timestamp"])
+    key = lambda r: r[0]
+    assert sorted(map(tuple, own.select("n", "avg", "timestamp").collect()), key=key) == sorted(map(tuple, builtin.select("n", "avg", "timestamp").collect()), key=key)

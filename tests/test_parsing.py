@@ -6,7 +6,6 @@ import unicodedata
 import pytest
 from pyspark.sql import functions as F
 
-from keyedflow.functions.parsing import parse_reading
 from keyedflow.functions.render import reading_text
 from keyedflow.plans import feed
 
@@ -55,9 +54,27 @@ EDGE_LINES = [
 ]
 
 
+def parsed(df):
+    """What the two jobs make of each line: (reason, id, timestamp, temperature)."""
+    df = df.select("line_id", "line", *(c if c in df.columns else F.lit(None).alias(c) for c in ("arrived_at", "source")))
+    good = {r["line_id"]: (None, r["id"], r["timestamp"], r["temperature"]) for r in feed.good_readings(df).collect()}
+    bad = {r["line_id"]: (r["reason"], None, None, None) for r in feed.bad_lines(df).collect()}
+    assert not good.keys() & bad.keys()
+    return good | bad
+
+
+def test_quarantine_table_holds_the_bad_lines(spark, odd_dir, tmp_path):
+    path = f"{tmp_path}/quarantine"
+    returned = feed.quarantine_bad_lines(spark, odd_dir, path).collect()
+    lines = {r["line_id"]: r for r in spark.read.parquet(f"{odd_dir}/sensor_feed.parquet").collect()}
+    wanted = {i: python_parse(r["line"])[0] for i, r in lines.items() if python_parse(r["line"])[0]}
+    assert {r["line_id"]: r["reason"] for r in spark.read.parquet(path).collect()} == wanted
+    assert all((r["line"], r["source"], r["arrived_at"]) == tuple(lines[r["line_id"]][c] for c in ("line", "source", "arrived_at")) for r in returned)
+
+
 def test_parser_matches_plain_python_on_edges(spark):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(EDGE_LINES)], "line_id long, line string")
-    got = {r["line_id"]: tuple(r["p"]) for r in df.select("line_id", parse_reading(F.col("line")).alias("p")).collect()}
+    got = parsed(df)
     for i, line in enumerate(EDGE_LINES):
         want = python_parse(line)
         g = got[i]
@@ -75,10 +92,10 @@ def test_parser_matches_plain_python_on_feed(spark, folder):
     if not os.path.isdir(path):
         pytest.skip("table folder missing")
     raw = spark.read.parquet(f"{path}/sensor_feed.parquet")
-    rows = raw.select("line_id", "line", parse_reading(F.col("line")).alias("p")).collect()
-    for r in rows:
+    got = parsed(raw)
+    for r in raw.collect():
         want = python_parse(r["line"])
-        g = tuple(r["p"])
+        g = got[r["line_id"]]
         assert g[0] == want[0], (r["line"], g, want)
         if want[0] is None:
             assert g[1:3] == want[1:3] and ((g[3] != g[3] and want[3] != want[3]) or g[3] == want[3]), (r["line"], g, want)

@@ -138,6 +138,27 @@ def test_window_count_job_emits_every_window_once(spark, odd_dir, feed_parts):
     assert_same_rows(spark_rows(got), spark_rows(want), "window_count_job")
 
 
+def test_window_count_job_goes_on_after_a_restart(spark, odd_dir, tmp_path):
+    parts = split_table(odd_dir, "sensor_feed", "line_id", 2, str(tmp_path))
+    first, out = tmp_path / "landing", f"{tmp_path}/out"
+    first.mkdir()
+    whole = spark_rows(streams.window_count_job(spark, str(tmp_path)))
+    for path in parts:
+        shutil.copy(path, first)
+        got = spark_rows(streams.window_count_job(spark, str(first), out_dir=out))
+    assert_same_rows(got, whole, "window_count_job after a restart")
+    assert_same_rows(spark_rows(streams.window_count_job(spark, str(first), out_dir=out)), whole, "window_count_job without new lines")
+
+
+def test_streams_read_tables_stored_as_folders(spark, odd_dir, tmp_path):
+    table = spark.read.parquet(f"{odd_dir}/sensor_readings.parquet")
+    table.repartition(3).write.parquet(f"{tmp_path}/full/sensor_readings.parquet")
+    table.limit(0).write.parquet(f"{tmp_path}/empty/sensor_readings.parquet")
+    for job in (streams.stream_route_union, streams.stream_latest_upsert, streams.stream_session_count):
+        assert_same_rows(spark_rows(job(spark, f"{tmp_path}/full")), spark_rows(job(spark, odd_dir)), job.__name__)
+        assert job(spark, f"{tmp_path}/empty").count() == 0
+
+
 def test_ingest_feed_job_lands_every_line_once(spark, odd_dir, feed_parts):
     out_dir = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "ingest")
     got = streams.ingest_feed_job(spark, feed_parts, out_dir=out_dir, max_files_per_trigger=1)
