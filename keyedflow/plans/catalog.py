@@ -5,6 +5,11 @@ from __future__ import annotations
 from keyedflow.plans import feed, readings, streams, text
 
 BATCH_JOBS = {
+    "gateway_quality_job": feed.gateway_quality_job,
+    "rolling_max_by_per_source": feed.rolling_max_by_per_source,
+    "lateness_bounds_job": readings.lateness_bounds_job,
+    "file_keywords_job": text.file_keywords_job,
+    "exactly_once_readings_job": streams.exactly_once_readings_job,
     "project_id_temperature": readings.project_id_temperature,
     "custom_map": readings.custom_map,
     "split_tags": readings.split_tags,

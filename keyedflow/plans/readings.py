@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from keyedflow.functions.render import labelled, reading_csv_line, reading_text
 from keyedflow.operators import custom, rolling, routing, windows
-from keyedflow.operators.scan import DEFAULT_ROWS_PER_BLOCK, order_blocks, row_numbers
+from keyedflow.operators.scan import DEFAULT_ROWS_PER_BLOCK, order_blocks, row_numbers, running_aggregates
 from keyedflow.session import prepare, work_dir
 from keyedflow.sources import tables
 from keyedflow.sources.collections import with_position
@@ -382,3 +382,18 @@ def collection_print_job(
     printed = spark.read.parquet(out)
     printed.select("label", "line").write.mode("overwrite").partitionBy("label").text(f"{out}-text")
     return printed.select("label", "seq", "line")
+
+
+def lateness_bounds_job(spark: SparkSession, tables_dir: str, rows_per_block: int | None = 200_000) -> DataFrame:
+    """Per sensor, how many readings come later than 10 s, 1 min, 10 min and 1 h behind the latest timestamp.
+
+    Helps to choose how long event-time windows should wait.  A reading that
+    was landed twice counts once.
+    """
+    df = _readings(spark, tables_dir).where("timestamp is not null").dropDuplicates(["seq"]).select("seq", "id", "timestamp")
+    latest = [("latest", F.col("timestamp"), "max")]
+    lagged = running_aggregates(df, [], ["seq"], latest, block=order_blocks(df, "seq", rows_per_block))
+    lag = F.col("latest") - F.col("timestamp")
+    bounds = {"late_10s": 10, "late_1m": 60, "late_10m": 600, "late_1h": 3600}
+    late = [F.count_if(lag > seconds).alias(name) for name, seconds in bounds.items()]
+    return lagged.groupBy("id").agg(F.count("seq").alias("readings"), *late, F.max(lag).alias("max_lag"))

@@ -231,6 +231,19 @@ def stream_word_count_job(
     return spark.read.parquet(f"{base}/out").select("line_id", "pos", "word", "count")
 
 
+def exactly_once_readings_job(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Each landed reading once, however often and in whichever batch its row is delivered.
+
+    Keeps every ``seq`` as state, so that copies are known however late they come.
+    """
+    base = _base(spark, "exactly_once_readings_job", out_dir)
+    once = _readings_stream(spark, tables_dir, max_files_per_trigger).dropDuplicates(["seq"])
+    run_to_files(once, f"{base}/out", f"{base}/checkpoint")
+    return spark.read.parquet(f"{base}/out").select(*READING_COLS, "arrived_at")
+
+
 # ------------------------------------------------------------ raw feed jobs
 
 def _feed_stream(spark: SparkSession, tables_dir: str, max_files: int | None) -> DataFrame:

@@ -17,8 +17,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
-def available_now(writer, checkpoint: str) -> StreamingQuery:
-    """Start a query that processes all available input, then stops; wait for it."""
+def available_now(writer, checkpoint: str, every: str | None = None) -> StreamingQuery:
+    """Start a query that processes all available input, then stops; wait for it.
+
+    With ``every``, an interval such as ``"10 seconds"``, the query looks for
+    new input that often and keeps running; it is returned at once.
+    """
+    if every:
+        return writer.option("checkpointLocation", checkpoint).trigger(processingTime=every).start()
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     return query
@@ -30,13 +36,18 @@ def create_table(df: DataFrame, path: str) -> None:
 
 
 def run_to_files(
-    df: DataFrame, path: str, checkpoint: str, partition_by: Sequence[str] = (), mode: str = "append"
+    df: DataFrame,
+    path: str,
+    checkpoint: str,
+    partition_by: Sequence[str] = (),
+    mode: str = "append",
+    every: str | None = None,
 ) -> StreamingQuery:
     create_table(df, path)
     writer = df.writeStream.format("parquet").outputMode(mode).option("path", path)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    return available_now(writer, checkpoint)
+    return available_now(writer, checkpoint, every)
 
 
 class ChangelogTable:

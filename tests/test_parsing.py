@@ -2,12 +2,15 @@
 
 import re
 import unicodedata
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from keyedflow.functions.render import reading_text
 from keyedflow.plans import feed
+from keyedflow.sources.text import read_text_folder
+from keyedflow.streaming.sinks import run_to_files
 
 DOUBLE = re.compile(
     r"[+-]?(NaN|Infinity|(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[fFdD]?)"
@@ -142,3 +145,46 @@ def test_render_matches_java_number_text(spark):
     got = dict(df.select("seq", reading_text(F.col("id"), F.col("ts"), F.col("t")).alias("x")).collect())
     for i, v in enumerate(vals):
         assert got[i] == f"SensorReading{{id='s', timestamp=1, temperature={java_double_text(v)}}}"
+
+
+def test_gateway_quality_and_per_gateway_maximum(spark, odd_dir):
+    lines = spark.read.parquet(f"{odd_dir}/sensor_feed.parquet").orderBy("line_id").collect()
+    seen, want = set(), {}
+    for r in lines:
+        reason = python_parse(r["line"])[0] or "good"
+        row = want.setdefault((r["source"], r["arrived_at"].replace(minute=0, second=0, microsecond=0)), Counter())
+        row.update(["lines", reason] + ["resent"] * ((r["source"], r["line"]) in seen))
+        seen.add((r["source"], r["line"]))
+    got = feed.gateway_quality_job(spark, odd_dir).collect()
+    assert len(got) == len(want)
+    for r in got:
+        assert all(r[c] == want[r["source"], r["hour"]][c] for c in r.asDict() if c not in ("source", "hour"))
+    best, rows = {}, {r["line_id"]: r for r in feed.rolling_max_by_per_source(spark, odd_dir, 500).collect()}
+    rank = lambda v: (v != v, 0 if v != v else v, not str(v).startswith("-"))
+    for r in lines:
+        reason, name, timestamp, value = python_parse(r["line"])
+        if reason:
+            assert r["line_id"] not in rows
+            continue
+        key = r["source"], name
+        if key not in best or rank(value) > rank(best[key][1]):
+            best[key] = timestamp, value
+        g = rows[r["line_id"]]
+        assert (g["source"], g["id"], g["timestamp"], str(g["temperature"])) == (*key, best[key][0], str(best[key][1]))
+
+
+def test_text_folder_in_batch_and_as_a_stream(spark, tmp_path):
+    # Made-up sensor lines with both kinds of line ending.
+    (tmp_path / "in/sub").mkdir(parents=True)
+    (tmp_path / "in/a.txt").write_bytes(b"s1,1,2.5\r\n\r\n s2,2,3\rx\ns1,3,4.5")
+    (tmp_path / "in/sub/b.txt").write_bytes("s\u2028,4,5\n".encode())
+    want = ["", " s2,2,3\rx", "s1,1,2.5", "s1,3,4.5", "s\u2028,4,5"]
+    assert sorted(r["line"] for r in read_text_folder(spark, f"{tmp_path}/in").collect()) == want
+    stream = read_text_folder(spark, f"{tmp_path}/in", stream=True)
+    query = run_to_files(stream, f"{tmp_path}/out", f"{tmp_path}/checkpoint", every="1 second")
+    try:
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    assert sorted(r["line"] for r in spark.read.parquet(f"{tmp_path}/out").collect()) == want
