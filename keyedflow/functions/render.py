@@ -9,9 +9,18 @@ from pyspark.sql import functions as F
 def java_number_text(col: Column) -> Column:
     """A number as Java prints it: ``null``, ``NaN``, ``Infinity``, ``30.0``, ``1.0E7``.
 
-    Spark's cast to string formats doubles and longs the way the JVM does.
+    Doubles have the fewest digits that read back to the same value.  Some
+    JVMs print very large and small ones with more, so fewer are tried there.
     """
-    return F.coalesce(col.cast("string"), F.lit("null"))
+    text, number = col.cast("string"), col.cast("double")
+    shortest = text
+    for digits in (15, 14):  # behind the point; the last that reads back wins
+        rounded = F.format_string(f"%.{digits}e", number)
+        mantissa = F.regexp_replace(F.substring_index(rounded, "e", 1), r"(\.[0-9]+?)0+$", "$1")
+        short = F.concat(mantissa, F.lit("E"), F.substring_index(rounded, "e", -1).cast("int").cast("string"))
+        shortest = F.when(rounded.cast("double") == number, short).otherwise(shortest)
+    long_ = F.contains(text, F.lit("E")) & (F.length(text) >= 18)
+    return F.coalesce(F.when(long_, shortest).otherwise(text), F.lit("null"))
 
 
 def reading_text(id_col: Column, ts_col: Column, temp_col: Column) -> Column:

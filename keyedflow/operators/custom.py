@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keyedflow.operators.scan import DEFAULT_ROWS_PER_BLOCK
+from keyedflow.operators.windows import with_carried_rows
 
 
 def _flags(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -246,17 +247,9 @@ def aggregate_count_window(
     """
     keep, pane = list(keep), math.gcd(size, slide)
     width = max(rows_per_block - rows_per_block % slide, size, slide)
-    n = F.col(n_col)
-    nb = F.floor((n - 1) / width)
-    own = df.withColumn("_kf_nb", nb).withColumn("_kf_carry", F.lit(False))
-    carried = (
-        df.where(F.pmod(n - 1, F.lit(width)) >= width - (size - 1))
-        .withColumn("_kf_nb", nb + 1)
-        .withColumn("_kf_carry", F.lit(True))
-    )
     data_cols = list(dict.fromkeys([key, n_col, value, *keep]))
     cols = [*data_cols, "_kf_nb", "_kf_carry"]
-    both = own.select(*cols).unionByName(carried.select(*cols))
+    both = with_carried_rows(df, F.col(n_col), width, size - 1).select(*cols)
     schema = T.StructType(
         [df.schema[key], df.schema[n_col]]
         + [df.schema[c] for c in keep]

@@ -3,11 +3,10 @@
 * ``rolling_max_by``: the whole record with the key's highest value so far;
   ties keep the earliest record, so an unchanged winner repeats.
 * ``rolling_reduce``: the row's own fields with the key's highest value so far.
-* ``rolling_sum`` / ``rolling_count``: the key's total so far.
 * ``latest_per_key``: the final max-by record of each key, one row per key.
 
 Batch forms are Spark windows split into blocks (see ``scan``); streaming
-forms live in ``keyedflow.streaming.rolling``.
+forms live in ``keyedflow.streaming.operators``.
 """
 
 from __future__ import annotations
@@ -101,21 +100,6 @@ def rolling_reduce(
     return scanned.select(*out_cols, F.col("_max.v").alias(value))
 
 
-def rolling_sum(
-    df: DataFrame,
-    key: str | Sequence[str],
-    order: Sequence[str],
-    value: Column,
-    name: str,
-    block_on: str | None = None,
-    rows_per_block: int | None = DEFAULT_ROWS_PER_BLOCK,
-) -> DataFrame:
-    """After each row, the key's sum of ``value`` so far, in ``order``."""
-    keys = [key] if isinstance(key, str) else list(key)
-    block = order_blocks(df, block_on or order[0], rows_per_block)
-    return running_aggregates(df, keys, order, [(name, value, "sum")], block=block)
-
-
 def latest_per_key(
     df: DataFrame, key: str, order_by: str, value: str, payload: Sequence[str], best_order_name: str
 ) -> DataFrame:

@@ -144,6 +144,19 @@ def sessions(
     )
 
 
+def with_carried_rows(df: DataFrame, n: Column, width: int, carried: int) -> DataFrame:
+    """Put rows numbered ``n`` into blocks of ``width`` (``_kf_nb``), each with the last rows of the one before.
+
+    The ``carried`` last rows of a block appear a second time, in the next
+    block and marked by ``_kf_carry``.
+    """
+    block = F.floor((n - 1) / width)
+    place = lambda number, carry: F.struct(number.alias("_kf_nb"), F.lit(carry).alias("_kf_carry"))
+    last = F.pmod(n - 1, F.lit(width)) >= width - carried
+    places = F.when(last, F.array(place(block, False), place(block + 1, True))).otherwise(F.array(place(block, False)))
+    return df.select("*", F.inline(places))
+
+
 def count_window(
     df: DataFrame,
     keys: Sequence[str],
@@ -172,16 +185,7 @@ def count_window(
         return grouped.where(F.col(n_col) % slide == 0).drop("_kf_w")
 
     width = max(rows_per_block - rows_per_block % slide, size, slide)
-    carry = size - 1
-    pos = F.pmod(n - 1, F.lit(width))
-    nb = F.floor((n - 1) / width)
-    own = df.withColumn("_kf_nb", nb).withColumn("_kf_carry", F.lit(False))
-    carried = (
-        df.where(pos >= width - carry)
-        .withColumn("_kf_nb", nb + 1)
-        .withColumn("_kf_carry", F.lit(True))
-    )
-    both = own.unionByName(carried)
+    both = with_carried_rows(df, n, width, size - 1)
     w = Window.partitionBy(*keys, "_kf_nb").orderBy(n_col).rowsBetween(-(size - 1), 0)
     out = both.select(
         *keys, n, *[F.col(c) for c in keep], "_kf_carry",

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from keyedflow.functions.render import reading_text
-from keyedflow.plans import feed
+from keyedflow.operators import routing
+from keyedflow.plans import feed, readings
 from keyedflow.sources.text import read_text_folder
 from keyedflow.streaming.sinks import run_to_files
 
@@ -140,7 +141,7 @@ def java_double_text(v):
 
 def test_render_matches_java_number_text(spark):
     # Made-up temperatures covering the plain and scientific ranges.
-    vals = [30.0, 35.85, -40.0, 85.0, 0.001, 0.0001, 1e7, 9999999.0, 2.5e-4, 123456.789, -0.0, None, float("nan"), float("-inf")]
+    vals = [30.0, 35.85, -40.0, 85.0, 0.001, 0.0001, 1e7, 9999999.0, 2.5e-4, 123456.789, -0.0, 8.41e21, -2e23, 1.2345678901234567e-9, None, float("nan"), float("-inf")]
     df = spark.createDataFrame([(i, "s", 1, v) for i, v in enumerate(vals)], "seq long, id string, ts long, t double")
     got = dict(df.select("seq", reading_text(F.col("id"), F.col("ts"), F.col("t")).alias("x")).collect())
     for i, v in enumerate(vals):
@@ -188,3 +189,26 @@ def test_text_folder_in_batch_and_as_a_stream(spark, tmp_path):
     finally:
         query.stop()
     assert sorted(r["line"] for r in spark.read.parquet(f"{tmp_path}/out").collect()) == want
+
+
+def test_printed_and_written_readings(spark, odd_dir):
+    """The text jobs against plain Python over the whole readings table."""
+    rows = {r["seq"]: r for r in spark.read.parquet(f"{odd_dir}/sensor_readings.parquet").collect()}
+    text = lambda r: f"SensorReading{{id='{r['id']}', timestamp={java_double_text(None) if r['timestamp'] is None else r['timestamp']}, temperature={java_double_text(r['temperature'])}}}"
+    high = lambda r: r["temperature"] is not None and r["temperature"] > 30
+    printed = {(r["seq"], r["route"]): r["line"] for r in readings.print_routes_labelled(spark, odd_dir).collect()}
+    want = {(i, route): f"{route}> {text(r)}" for i, r in rows.items() for route in ("high" if high(r) else "low", "all")}
+    assert printed == want
+    back = {r["seq"]: r for r in readings.readings_text_roundtrip(spark, odd_dir).collect()}
+    whole = {i for i, r in rows.items() if r["timestamp"] is not None and r["temperature"] is not None and "," not in r["id"]}
+    assert back.keys() == whole
+    assert all(tuple(map(str, back[i])) == tuple(map(str, (i, *(rows[i][c] for c in back[i].asDict() if c != "seq")))) for i in whole)
+
+
+def test_connecting_and_joining_the_routes_by_hand(spark, odd_dir):
+    df = spark.read.parquet(f"{odd_dir}/sensor_readings.parquet").select("seq", "id", "temperature")
+    high, low = routing.select_high(df), routing.select_low(df)
+    assert sorted(r["seq"] for r in routing.union_all(high, low).collect()) == sorted(r["seq"] for r in df.collect())
+    warned = [F.col("seq"), F.col("id"), F.col("temperature"), F.lit("high temp warning").alias("status")]
+    by_hand = routing.connect_comap(high, low, warned, [F.col("seq"), F.col("id"), F.lit("normal").alias("status")])
+    assert sorted(map(str, by_hand.collect())) == sorted(map(str, routing.comap_by_route(df).collect()))
