@@ -115,8 +115,8 @@ def jensen_shannon(p: Column, q: Column) -> Column:
 
 def quality_verdicts(
     docs: DataFrame,
-    character_limit: tuple[float, float] = (0.14, 1.0),
-    word_limit: tuple[float, float] = (0.12, 1.8),
+    character_limit: tuple[float, float] = (0.16, 1.0),
+    word_limit: tuple[float, float] = (0.14, 1.8),
     min_words: int = 20,
     min_reference_words: int = 1000,
 ) -> DataFrame:
