@@ -17,9 +17,11 @@ from keyedflow.plans.feed import bad_lines, good_readings
 from keyedflow.session import prepare, work_dir
 from keyedflow.sources import tables
 from keyedflow.streaming import operators as ops
-from keyedflow.streaming.sinks import ChangelogTable, SnapshotTable, available_now, run_to_files
+from keyedflow.streaming.sinks import BatchTable, UpsertTable, available_now, run_to_files
 
 READING_COLS = ["seq", "id", "timestamp", "temperature"]
+# Counts of windows are stored by the hour, so that closed windows aren't written again.
+HOUR = "window_start div 3600"
 
 
 def _readings_stream(spark: SparkSession, tables_dir: str, max_files: int | None) -> DataFrame:
@@ -31,6 +33,13 @@ def _base(spark: SparkSession, name: str, out_dir: str | None) -> str:
     return out_dir or work_dir(spark, name)
 
 
+def _upserted(counts: DataFrame, base: str, keys: list[str], bucket: str | None = None) -> DataFrame:
+    """Keep a table of the newest row of each key of a streaming aggregate; return it when the input is used up."""
+    table = UpsertTable(f"{base}/table", keys, counts.schema, bucket)
+    table.run(counts, f"{base}/checkpoint")
+    return table.read(counts.sparkSession)
+
+
 # ------------------------------------------------------------ rolling values
 
 def stream_rolling_max_by(
@@ -38,9 +47,7 @@ def stream_rolling_max_by(
 ) -> DataFrame:
     """Hottest reading so far per sensor, one row per reading, kept in keyed state."""
     base = _base(spark, "stream_rolling_max_by", out_dir)
-    out = ops.rolling_max_by(_readings_stream(spark, tables_dir, max_files_per_trigger), "id", "seq")
-    run_to_files(out, f"{base}/out", f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/out").select(*READING_COLS)
+    return ops.rolling_max_by(_readings_stream(spark, tables_dir, max_files_per_trigger), base, "id", "seq").select(*READING_COLS)
 
 
 def stream_rolling_reduce(
@@ -48,9 +55,7 @@ def stream_rolling_reduce(
 ) -> DataFrame:
     """Running maximum per sensor with each reading's own timestamp, one row per reading."""
     base = _base(spark, "stream_rolling_reduce", out_dir)
-    out = ops.rolling_reduce(_readings_stream(spark, tables_dir, max_files_per_trigger), "id", "seq")
-    run_to_files(out, f"{base}/out", f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/out").select(*READING_COLS)
+    return ops.rolling_reduce(_readings_stream(spark, tables_dir, max_files_per_trigger), base, "id", "seq").select(*READING_COLS)
 
 
 def stream_latest_upsert(
@@ -58,10 +63,8 @@ def stream_latest_upsert(
 ) -> DataFrame:
     """A table with one row per sensor: its latest running maximum, upserted per batch."""
     base = _base(spark, "stream_latest_upsert", out_dir)
-    latest = ops.latest_reduce(_readings_stream(spark, tables_dir, max_files_per_trigger), "id", "seq")
-    table = ChangelogTable(f"{base}/table", ["id"])
-    table.run(latest, f"{base}/checkpoint")
-    return table.latest(spark).select("id", "last_seq", "timestamp", "temperature")
+    latest = ops.latest_reduce(_readings_stream(spark, tables_dir, max_files_per_trigger), base, "id", "seq")
+    return latest.select("id", F.col("seq").alias("last_seq"), "timestamp", "temperature")
 
 
 def stream_count_window_avg(
@@ -69,9 +72,7 @@ def stream_count_window_avg(
 ) -> DataFrame:
     """On every 2nd reading of a sensor, the mean of its last 10 or fewer, from keyed state."""
     base = _base(spark, "stream_count_window_avg", out_dir)
-    out = ops.count_window_avg(_readings_stream(spark, tables_dir, max_files_per_trigger), "id", "seq")
-    run_to_files(out, f"{base}/out", f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/out").select("id", "n", "seq", "avg_temperature")
+    return ops.count_window_avg(_readings_stream(spark, tables_dir, max_files_per_trigger), base, "id", "seq").select("id", "n", "seq", "avg_temperature")
 
 
 # ------------------------------------------------------------------ routing
@@ -109,9 +110,8 @@ def stream_tumbling_count_2s(
 ) -> DataFrame:
     """Counts per sensor and 2-second window, kept open until the stream ends (upserts)."""
     base = _base(spark, "stream_tumbling_count_2s", out_dir)
-    table = ChangelogTable(f"{base}/table", ["id", "window_start"])
-    table.run(_window_counts(_readings_stream(spark, tables_dir, max_files_per_trigger), 2), f"{base}/checkpoint")
-    return table.latest(spark).select("id", "window_start", (F.col("window_start") + 2).alias("window_end"), "count")
+    counts = _window_counts(_readings_stream(spark, tables_dir, max_files_per_trigger), 2)
+    return _upserted(counts, base, ["id", "window_start"], HOUR).select("id", "window_start", (F.col("window_start") + 2).alias("window_end"), "count")
 
 
 def stream_tumbling_count_10s(
@@ -119,9 +119,8 @@ def stream_tumbling_count_10s(
 ) -> DataFrame:
     """Counts per sensor and 10-second window with the end in epoch milliseconds (upserts)."""
     base = _base(spark, "stream_tumbling_count_10s", out_dir)
-    table = ChangelogTable(f"{base}/table", ["id", "window_start"])
-    table.run(_window_counts(_readings_stream(spark, tables_dir, max_files_per_trigger), 10), f"{base}/checkpoint")
-    return table.latest(spark).select("id", ((F.col("window_start") + 10) * 1000).alias("window_end"), "count")
+    counts = _window_counts(_readings_stream(spark, tables_dir, max_files_per_trigger), 10)
+    return _upserted(counts, base, ["id", "window_start"], HOUR).select("id", ((F.col("window_start") + 10) * 1000).alias("window_end"), "count")
 
 
 def stream_sliding_count(
@@ -133,35 +132,20 @@ def stream_sliding_count(
     first = F.col("timestamp") - F.pmod(F.col("timestamp"), F.lit(5))
     starts = F.explode(F.array(first - 10, first - 5, first)).alias("window_start")
     counts = src.select("id", starts).groupBy("id", "window_start").agg(F.count(F.lit(1)).alias("count"))
-    table = ChangelogTable(f"{base}/table", ["id", "window_start"])
-    table.run(counts, f"{base}/checkpoint")
-    return table.latest(spark).select("id", "window_start", (F.col("window_start") + 15).alias("window_end"), "count")
+    return _upserted(counts, base, ["id", "window_start"], HOUR).select("id", "window_start", (F.col("window_start") + 15).alias("window_end"), "count")
 
 
 def stream_session_count(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Counts per sensor and 10-second-gap session; late rows may join or bridge sessions.
+    """Counts per sensor and 10-second-gap session; late readings may join or bridge sessions.
 
-    Spark's session window merges sessions in its state store; complete mode
-    keeps every session open until the stream ends.
+    The table holds one live row per session after every batch.  A session that
+    was joined to another, or starts earlier now, leaves a row marked deleted.
     """
     base = _base(spark, "stream_session_count", out_dir)
-    src = _readings_stream(spark, tables_dir, max_files_per_trigger).where(F.col("timestamp").isNotNull())
-    sessions = src.groupBy("id", F.session_window(F.timestamp_seconds("timestamp"), "10 seconds").alias("s")).agg(
-        F.count(F.lit(1)).alias("count")
-    )
-    table = SnapshotTable(f"{base}/table")
-    table.run(
-        sessions.select(
-            "id",
-            F.unix_seconds("s.start").alias("session_start"),
-            F.unix_seconds("s.end").alias("session_end"),
-            "count",
-        ),
-        f"{base}/checkpoint",
-    )
-    return table.latest(spark).select("id", "session_start", "session_end", "count")
+    src = _readings_stream(spark, tables_dir, max_files_per_trigger)
+    return ops.session_counts(src, base, "id", "timestamp", 10)
 
 
 def stream_late_drop_windows(
@@ -195,12 +179,8 @@ def stream_wall_clock_windows(
     base = _base(spark, "stream_wall_clock_windows", out_dir)
     src = _readings_stream(spark, tables_dir, max_files_per_trigger)
     counts = src.groupBy("id", F.window(F.current_timestamp(), size).alias("w")).agg(F.count(F.lit(1)).alias("count"))
-    table = ChangelogTable(f"{base}/table", ["id", "window_start"])
-    table.run(
-        counts.select("id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "count"),
-        f"{base}/checkpoint",
-    )
-    return table.latest(spark).select("id", "window_start", "window_end", "count")
+    counts = counts.select("id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "count")
+    return _upserted(counts, base, ["id", "window_start"], "unix_seconds(window_start) div 3600")
 
 
 # --------------------------------------------------------------- word counts
@@ -216,9 +196,7 @@ def stream_word_totals(
     """Current total per word, upserted after every batch."""
     base = _base(spark, "stream_word_totals", out_dir)
     toks = wordcount.tokenize(_lines_stream(spark, tables_dir, max_files_per_trigger))
-    table = ChangelogTable(f"{base}/table", ["word"])
-    table.run(wordcount.word_count(toks), f"{base}/checkpoint")
-    return table.latest(spark).select("word", "count")
+    return _upserted(wordcount.word_count(toks), base, ["word"])
 
 
 def stream_word_count_job(
@@ -227,8 +205,7 @@ def stream_word_count_job(
     """Running word count over a stream of lines: every token with its word's total so far."""
     base = _base(spark, "stream_word_count_job", out_dir)
     toks = wordcount.tokenize(_lines_stream(spark, tables_dir, max_files_per_trigger))
-    run_to_files(ops.running_word_count(toks), f"{base}/out", f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/out").select("line_id", "pos", "word", "count")
+    return ops.running_word_count(toks, base).select("line_id", "pos", "word", "count")
 
 
 def exactly_once_readings_job(
@@ -265,9 +242,7 @@ def hottest_reading_job(
     base = _base(spark, "hottest_reading_job", out_dir)
     src = _feed_stream(spark, tables_dir, max_files_per_trigger)
     _quarantine(spark, src, base)
-    out = ops.rolling_max_by(good_readings(src), "id", "line_id")
-    run_to_files(out, f"{base}/out", f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/out").select("line_id", "id", "timestamp", "temperature")
+    return ops.rolling_max_by(good_readings(src), base, "id", "line_id").select("line_id", "id", "timestamp", "temperature")
 
 
 def running_max_reduce_job(
@@ -277,9 +252,7 @@ def running_max_reduce_job(
     base = _base(spark, "running_max_reduce_job", out_dir)
     src = _feed_stream(spark, tables_dir, max_files_per_trigger)
     _quarantine(spark, src, base)
-    out = ops.rolling_reduce(good_readings(src), "id", "line_id")
-    run_to_files(out, f"{base}/out", f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/out").select("line_id", "id", "timestamp", "temperature")
+    return ops.rolling_reduce(good_readings(src), base, "id", "line_id").select("line_id", "id", "timestamp", "temperature")
 
 
 def split_merge_job(
@@ -298,8 +271,7 @@ def count_window_avg_job(
     """Parse the feed as a stream; on every 2nd reading of a sensor, the mean of its last 10."""
     base = _base(spark, "count_window_avg_job", out_dir)
     parsed = good_readings(_feed_stream(spark, tables_dir, max_files_per_trigger))
-    run_to_files(ops.count_window_avg(parsed, "id", "line_id"), f"{base}/out", f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/out").select("id", "n", "line_id", "avg_temperature")
+    return ops.count_window_avg(parsed, base, "id", "line_id").select("id", "n", "line_id", "avg_temperature")
 
 
 def event_time_window_count_job(
@@ -309,9 +281,7 @@ def event_time_window_count_job(
     base = _base(spark, "event_time_window_count_job", out_dir)
     src = _feed_stream(spark, tables_dir, max_files_per_trigger)
     _quarantine(spark, src, base)
-    table = ChangelogTable(f"{base}/table", ["id", "window_start"])
-    table.run(_window_counts(good_readings(src), 10), f"{base}/checkpoint")
-    return table.latest(spark).select("id", ((F.col("window_start") + 10) * 1000).alias("window_end"), "count")
+    return _upserted(_window_counts(good_readings(src), 10), base, ["id", "window_start"], HOUR).select("id", ((F.col("window_start") + 10) * 1000).alias("window_end"), "count")
 
 
 def window_count_job(
@@ -333,9 +303,7 @@ def window_count_job(
         .agg(F.count(F.lit(1)).alias("count"))
         .select("id", F.unix_millis("w.end").alias("window_end"), "count")
     )
-    table = ChangelogTable(f"{base}/table", ["id", "window_end"])
-    table.run(counts, f"{base}/checkpoint")
-    return table.latest(spark).select("id", "window_end", "count")
+    return _upserted(counts, base, ["id", "window_end"], "window_end div 3600000")
 
 
 def ingest_feed_job(
@@ -343,24 +311,31 @@ def ingest_feed_job(
 ) -> DataFrame:
     """Turn raw lines into a typed readings table and a quarantine table, exactly once.
 
-    Every micro-batch writes its good rows and its bad lines to its own
-    ``batch=N`` folder of each table, replacing that folder if the batch is
-    replayed after a failure, so a restart neither loses nor repeats a line.
+    Every micro-batch writes its good rows and its bad lines to a folder of
+    each table; one that is replayed after a failure counts once.
     """
     base = _base(spark, "ingest_feed_job", out_dir)
     src = _feed_stream(spark, tables_dir, max_files_per_trigger)
+    keep = ("line_id", "arrived_at", "source")
+    readings = BatchTable(f"{base}/readings", good_readings(src, keep).schema)
+    quarantine = BatchTable(f"{base}/quarantine", bad_lines(src).schema)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        staged = batch.persist()
-        try:
-            good_readings(staged, keep=("line_id", "arrived_at", "source")).write.mode("overwrite").parquet(
-                f"{base}/readings/batch={batch_id}"
-            )
-            bad_lines(staged).write.mode("overwrite").parquet(f"{base}/quarantine/batch={batch_id}")
-        finally:
-            staged.unpersist()
+        readings.write_batch(good_readings(batch, keep), batch_id)
+        quarantine.write_batch(bad_lines(batch), batch_id)
 
     available_now(src.writeStream.foreachBatch(write), f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/readings").select(
-        "line_id", "arrived_at", "source", "id", "timestamp", "temperature"
-    )
+    return readings.read(spark)
+
+
+def warning_episodes_job(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Each sensor's episodes above 30 degrees: from the first high reading until a normal one ends it.
+
+    Bad lines go to a quarantine table.
+    """
+    base = _base(spark, "warning_episodes_job", out_dir)
+    src = _feed_stream(spark, tables_dir, max_files_per_trigger)
+    _quarantine(spark, src, base)
+    return ops.episodes_above(good_readings(src), base, "id", "line_id", "temperature", 30.0)

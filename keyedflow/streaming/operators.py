@@ -1,105 +1,252 @@
-"""Per-record stateful operators on streaming DataFrames.
+"""Running values over streams: one output row for every input row.
 
-Spark rejects ``OVER`` windows on streams, and update-mode aggregation emits
-one row per changed key and micro-batch, not one per record.  These
-operators keep each key's running state with ``applyInPandasWithState`` in
-append mode, so every input record yields its output row exactly once.
+Spark rejects ``OVER`` windows on streams.  These operators run the batch
+operators on every micro-batch, with what earlier batches left of each key put
+in front of its rows.  What is left is an ``UpsertTable`` of a few rows per
+key.  Within a batch a key's rows are split into blocks as in ``operators.scan``,
+so a hot key never lands in one task.  Results don't depend on where batches
+are cut and survive restarts.  Rows must arrive in order.
+
+Each function takes a streaming DataFrame and a folder for its output, state
+and checkpoint, runs until the input is used up and returns all rows emitted.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from keyedflow.streaming import state as folds
-from keyedflow.streaming.codec import flag_nulls, unwire, wire_fields
+from keyedflow.operators.rolling import best_record, running_max_value
+from keyedflow.operators.scan import DEFAULT_ROWS_PER_BLOCK, order_blocks, running_aggregates
+from keyedflow.operators.windows import SESSION_BLOCK, count_window, sessions
+from keyedflow.streaming.sinks import BatchTable, UpsertTable, available_now
 
+_NEW = "_kf_new"
 
-def _apply(df: DataFrame, key: str, fn, out: T.StructType, state: str, mode: str = "append") -> DataFrame:
-    wired = df.groupBy(key).applyInPandasWithState(fn, wire_fields(out), state, mode, GroupStateTimeout.NoTimeout)
-    return unwire(wired, out)
 
+def _with_carried(batch: DataFrame, carried: DataFrame) -> DataFrame:
+    return carried.withColumn(_NEW, F.lit(False)).unionByName(batch.withColumn(_NEW, F.lit(True)), allowMissingColumns=True)
 
-def _reading_schema(order: str, key: str, ts: str, value: str) -> T.StructType:
-    return T.StructType(
-        [
-            T.StructField(order, T.LongType()),
-            T.StructField(key, T.StringType()),
-            T.StructField(ts, T.LongType()),
-            T.StructField(value, T.DoubleType()),
-        ]
-    )
 
+def _scan(
+    df: DataFrame,
+    base: str,
+    key: str,
+    order: Sequence[str],
+    agg: tuple[str, Column, str],
+    output: dict[str, Column],
+    left: dict[str, Column],
+    rows_per_block: int | None,
+) -> DataFrame:
+    """Emit ``output`` for every row after the running aggregate ``agg`` of its key.
+
+    ``left`` aggregates a key's rows to the one row that stands for them in later batches.
+    """
+    carried = UpsertTable(f"{base}/state", [key], df.schema)
+    columns = [column.alias(name) for name, column in output.items()]
+    sample = df.sparkSession.createDataFrame([], df.schema).withColumn(agg[0], agg[1])
+    out = BatchTable(f"{base}/out", sample.select(*columns).schema)
+
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        rows = _with_carried(batch, carried.read(batch.sparkSession, batch_id))
+        block = order_blocks(batch, order[0], rows_per_block)
+        out.write_batch(running_aggregates(rows, [key], [_NEW, *order], [agg], block).where(_NEW).select(*columns), batch_id)
+        last = rows.groupBy(key).agg(*(column.alias(name) for name, column in left.items()), F.max(_NEW).alias(_NEW))
+        carried.write_batch(last.where(_NEW), batch_id)
+
+    available_now(df.writeStream.foreachBatch(fold), f"{base}/checkpoint")
+    return out.read(df.sparkSession)
 
-def rolling_max_by(df: DataFrame, key: str, order: str, ts: str = "timestamp", value: str = "temperature") -> DataFrame:
-    """Per record: its ``order`` value and the key's best record so far (id, ts, value)."""
-    staged = flag_nulls(df.select(order, key, ts, value), [ts, value])
-    return _apply(
-        staged, key, folds.max_by_fold(order, key, ts, value), _reading_schema(order, key, ts, value),
-        "rank long, ts long, ts_null boolean, bits long, value_null boolean",
+
+def rolling_max_by(
+    df: DataFrame, base: str, key: str, order: str, ts: str = "timestamp", value: str = "temperature",
+    rows_per_block: int | None = DEFAULT_ROWS_PER_BLOCK,
+) -> DataFrame:
+    """Per record: its ``order`` value and the key's best record so far (key, ts, value)."""
+    best = best_record(value, order, [order, ts, value])
+    of_best = lambda name: F.col("_best.record").getField(name)
+    return _scan(
+        df.select(order, key, ts, value), base, key, [order], ("_best", best, "max"),
+        {order: F.col(order), key: F.col(key), ts: of_best(ts), value: of_best(value)},
+        {name: F.max(best)["record"][name] for name in (order, ts, value)},
+        rows_per_block,
     )
 
 
-def rolling_reduce(df: DataFrame, key: str, order: str, ts: str = "timestamp", value: str = "temperature") -> DataFrame:
+def _last_reduced(order: str, ts: str, value: str) -> dict[str, Column]:
+    """A key's last record, with its maximum value."""
+    return {order: F.max(order), ts: F.max_by(ts, order), value: F.max(running_max_value(F.col(value)))["v"]}
+
+
+def rolling_reduce(
+    df: DataFrame, base: str, key: str, order: str, ts: str = "timestamp", value: str = "temperature",
+    rows_per_block: int | None = DEFAULT_ROWS_PER_BLOCK,
+) -> DataFrame:
     """Per record: its own fields with the key's maximum value so far."""
-    staged = flag_nulls(df.select(order, key, ts, value), [ts, value])
-    return _apply(
-        staged, key, folds.reduce_fold(order, key, ts, value), _reading_schema(order, key, ts, value),
-        "max_rank long",
+    return _scan(
+        df.select(order, key, ts, value), base, key, [order], ("_max", running_max_value(F.col(value)), "max"),
+        {order: F.col(order), key: F.col(key), ts: F.col(ts), value: F.col("_max.v")},
+        _last_reduced(order, ts, value),
+        rows_per_block,
     )
 
 
 def latest_reduce(
-    df: DataFrame, key: str, order: str, ts: str = "timestamp", value: str = "temperature", last_order: str = "last_seq"
+    df: DataFrame, base: str, key: str, order: str, ts: str = "timestamp", value: str = "temperature"
 ) -> DataFrame:
-    """Per key and micro-batch: the rolling-reduce row of the key's last record (for upserts)."""
-    staged = flag_nulls(df.select(order, key, ts, value), [ts, value])
-    out = _reading_schema(last_order, key, ts, value)
-    return _apply(
-        staged, key, folds.latest_reduce_fold(order, key, ts, value, last_order), out, "max_rank long", mode="update"
-    ).select(key, last_order, ts, value)
+    """A table with one row per key: the ``rolling_reduce`` row of its last record."""
+    df = df.select(order, key, ts, value)
+    table = UpsertTable(f"{base}/table", [key], df.schema)
 
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        rows = _with_carried(batch, table.read(batch.sparkSession, batch_id))
+        left = [column.alias(name) for name, column in _last_reduced(order, ts, value).items()]
+        table.write_batch(rows.groupBy(key).agg(*left, F.max(_NEW).alias(_NEW)).where(_NEW), batch_id)
 
-def count_window_avg(
-    df: DataFrame, key: str, order: str, value: str = "temperature", size: int = 10, slide: int = 2,
-    n_name: str = "n", out_name: str = "avg_temperature",
+    available_now(df.writeStream.foreachBatch(fold), f"{base}/checkpoint")
+    return table.read(df.sparkSession)
+
+
+def running_word_count(
+    tokens: DataFrame, base: str, order: tuple[str, str] = ("line_id", "pos"), word: str = "word",
+    rows_per_block: int | None = DEFAULT_ROWS_PER_BLOCK,
 ) -> DataFrame:
-    """At every ``slide``-th record of a key, the mean of its last ``size`` values."""
-    staged = flag_nulls(df.select(order, key, value), [value])
-    out = T.StructType(
-        [
-            T.StructField(key, T.StringType()),
-            T.StructField(n_name, T.LongType()),
-            T.StructField(order, T.LongType()),
-            T.StructField(out_name, T.DoubleType()),
-        ]
-    )
-    return _apply(
-        staged, key, folds.count_window_fold(order, key, value, size, slide, n_name, out_name), out,
-        "n long, tail_bits binary, tail_null binary",
+    """Per token: the word's occurrences so far."""
+    return _scan(
+        tokens.select(*order, word, F.lit(1).cast("long").alias("n")), base, word, order, ("count", F.col("n"), "sum"),
+        {**{name: F.col(name) for name in (*order, word)}, "count": F.col("count")},
+        {**{name: F.max(name) for name in order}, "n": F.sum("n")},
+        rows_per_block,
     )
 
 
-def running_word_count(
-    tokens: DataFrame, order: tuple[str, str] = ("line_id", "pos"), word: str = "word", buckets: int = 256
+def count_window_avg(
+    df: DataFrame, base: str, key: str, order: str, value: str = "temperature", size: int = 10, slide: int = 2,
+    n_name: str = "n", out_name: str = "avg_temperature", rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
 ) -> DataFrame:
-    """Per token: the word's occurrences so far.
+    """At every ``slide``-th record of a key, the mean of its last ``size`` values.
 
-    State is kept per hash bucket of words (``buckets`` fixed for the life of
-    a checkpoint), so a micro-batch costs one Python call per bucket rather
-    than one per distinct word.
+    The last ``size - 1`` records of each key are kept for the next batch, in
+    places that later records take over.
     """
-    out = T.StructType(
+    df = df.select(order, key, value)
+    long = T.LongType()
+    numbered = T.StructType([*df.schema.fields, T.StructField(n_name, long)])
+    carried = UpsertTable(f"{base}/state", [key, "place"], T.StructType([*numbered.fields, T.StructField("place", long)]))
+    out = BatchTable(
+        f"{base}/out", T.StructType([df.schema[key], T.StructField(n_name, long), df.schema[order], T.StructField(out_name, T.DoubleType())])
+    )
+
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        last = carried.read(batch.sparkSession, batch_id).drop("place")
+        counted = last.groupBy(key).agg(F.max(n_name).alias("_kf_n"))
+        rows = _with_carried(batch.withColumn("_kf_n", F.lit(1).cast("long")), counted)
+        block = order_blocks(batch, order, rows_per_block)
+        rows = running_aggregates(rows, [key], [_NEW, order], [(n_name, F.col("_kf_n"), "sum")], block)
+        rows = rows.where(_NEW).select(*numbered.names).persist()
+        try:
+            means = count_window(
+                _with_carried(rows, last), [key], n_name, size, slide, [(out_name, F.avg(value))], [order, _NEW], rows_per_block
+            )
+            out.write_batch(means.where(_NEW).select(*out.schema.names), batch_id)
+            ends = rows.groupBy(key).agg(F.max(n_name).alias("_kf_end"))
+            kept = rows.join(ends, key).where(F.col(n_name) > F.col("_kf_end") - (size - 1))
+            carried.write_batch(kept.withColumn("place", F.col(n_name) % (size - 1)), batch_id)
+        finally:
+            rows.unpersist()
+
+    available_now(df.writeStream.foreachBatch(fold), f"{base}/checkpoint")
+    return out.read(df.sparkSession)
+
+
+def session_counts(df: DataFrame, base: str, key: str, time: str, gap: int) -> DataFrame:
+    """Sessions of every key, however late their records come: key, session_start, session_end, count.
+
+    A batch's sessions are joined with the stored ones they touch.  A stored
+    session that was joined to an earlier one, or starts earlier now, stays in
+    the table marked ``deleted``; the returned rows are those that aren't.
+    """
+    sums = [F.max("session_end").alias("session_end"), F.sum("count").alias("count"), F.max(_NEW).alias(_NEW)]
+    fields = [df.schema[key], *(T.StructField(name, T.LongType()) for name in ("session_start", "session_end", "count"))]
+    schema = T.StructType([*fields, T.StructField("deleted", T.BooleanType())])
+    table = UpsertTable(f"{base}/table", [key, "session_start"], schema, bucket="session_start div 3600")
+
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        fresh = sessions(batch, key, F.col(time), gap)
+        stored = table.read(batch.sparkSession, batch_id).where("not deleted").drop("deleted")
+        rows = _with_carried(fresh, stored.join(fresh.select(key).distinct(), key, "left_semi")).persist()
+        try:
+            edge = lambda at, step: F.struct(F.col(at).alias("at"), F.lit(step).alias("step"))
+            edges = rows.select("*", F.inline(F.array(edge("session_start", 1), edge("session_end", -1))))
+            block = F.floor(F.col("at") / SESSION_BLOCK)
+            open_ones = running_aggregates(edges, [key], ["at", F.desc("step")], [("open", F.col("step"), "sum")], block)
+            first = [("start", F.when(F.col("open") == 1, F.col("at")), "max")]
+            joined = running_aggregates(open_ones.where("step = 1"), [key], ["at", "open"], first, block)
+            live = joined.groupBy(key, F.col("start").alias("session_start")).agg(*sums).where(_NEW).withColumn("deleted", F.lit(False))
+            gone = joined.where(~F.col(_NEW) & (F.col("session_start") != F.col("start"))).withColumn("deleted", F.lit(True))
+            table.write_batch(live.select(*schema.names).unionByName(gone.select(*schema.names)), batch_id)
+        finally:
+            rows.unpersist()
+
+    available_now(df.writeStream.foreachBatch(fold), f"{base}/checkpoint")
+    return table.read(df.sparkSession).where("not deleted").drop("deleted")
+
+
+def episodes_above(
+    df: DataFrame, base: str, key: str, order: str, value: str, limit: float, rows_per_block: int | None = DEFAULT_ROWS_PER_BLOCK
+) -> DataFrame:
+    """Longest unbroken runs of a key's records with a ``value`` above ``limit``; null and NaN are not above.
+
+    Returns key, the first and last ``order`` value, ``readings``, ``max_<value>``
+    and ``ended``, which is false while no other record of the key follows.
+    Ended runs are appended to one table; another holds each key's open run.
+    """
+    names = {"first": f"first_{order}", "last": f"last_{order}", "max": f"max_{value}"}
+    long = T.LongType()
+    schema = T.StructType(
         [
-            T.StructField(order[0], T.LongType()),
-            T.StructField(order[1], T.IntegerType()),
-            T.StructField(word, T.StringType()),
-            T.StructField("count", T.LongType()),
+            df.schema[key],
+            T.StructField(names["first"], long),
+            T.StructField(names["last"], long),
+            T.StructField("readings", long),
+            T.StructField(names["max"], T.DoubleType()),
         ]
     )
-    staged = tokens.select(*order, word, F.pmod(F.xxhash64(word), F.lit(buckets)).alias("_kf_bucket"))
-    return staged.groupBy("_kf_bucket").applyInPandasWithState(
-        folds.bucketed_running_count_fold(order, word), out, "totals binary", "append", GroupStateTimeout.NoTimeout
-    )
+    ended, still_open = BatchTable(f"{base}/ended", schema), UpsertTable(f"{base}/open", [key], schema)
+    above = F.coalesce((F.col(value) > limit) & ~F.isnan(value), F.lit(False))
+
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        single = batch.select(
+            key,
+            F.col(order).alias(names["first"]),
+            F.col(order).alias(names["last"]),
+            above.cast("long").alias("readings"),
+            F.col(value).alias(names["max"]),
+        )
+        carried = still_open.read(batch.sparkSession, batch_id).where("readings > 0")
+        rows = _with_carried(single, carried)
+        block = order_blocks(single, names["first"], rows_per_block)
+        breaks = [("run", (F.col("readings") == 0).cast("long"), "sum")]
+        runs = running_aggregates(rows, [key], [_NEW, names["first"]], breaks, block).groupBy(key, "run").agg(
+            F.min(F.when(F.col("readings") > 0, F.col(names["first"]))).alias(names["first"]),
+            F.max(names["last"]).alias(names["last"]),
+            F.sum("readings").alias("readings"),
+            F.max(F.when(F.col("readings") > 0, F.col(names["max"]))).alias(names["max"]),
+            F.max(_NEW).alias(_NEW),
+        )
+        last = rows.groupBy(key).agg(F.sum((F.col("readings") == 0).cast("long")).alias("last_run"), F.max(_NEW).alias("_kf_touched"))
+        runs = runs.join(last, key).where("_kf_touched").persist()
+        try:
+            ended.write_batch(runs.where("run < last_run and readings > 0").select(*schema.names), batch_id)
+            now = last.where("_kf_touched").select(key).join(runs.where("run = last_run").select(*schema.names), key, "left")
+            still_open.write_batch(now.fillna(0, ["readings"]), batch_id)
+        finally:
+            runs.unpersist()
+
+    available_now(df.writeStream.foreachBatch(fold), f"{base}/checkpoint")
+    spark = df.sparkSession
+    open_now = still_open.read(spark).where("readings > 0")
+    return ended.read(spark).withColumn("ended", F.lit(True)).unionByName(open_now.withColumn("ended", F.lit(False)))

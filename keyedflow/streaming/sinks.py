@@ -1,21 +1,25 @@
 """Streaming sinks that neither lose nor repeat rows across restarts.
 
 * ``run_to_files``: Spark's file sink, exactly-once through its commit log.
-* ``ChangelogTable``: upserts.  Each micro-batch writes its changed rows to
-  ``batch=N`` with overwrite, so a replayed batch replaces its own output;
-  ``latest`` reads, per key, the row of the highest batch.
-* ``SnapshotTable``: complete-mode results, one snapshot folder per batch;
-  ``latest`` reads the newest.
+* ``BatchTable``: rows appended by ``foreachBatch``, a folder per micro-batch.
+* ``UpsertTable``: one row per key; a micro-batch rewrites the buckets it changes.
+
+A micro-batch that is replayed after a failure writes to a new folder.  Readers
+take one finished folder of each batch, so nothing has to be overwritten.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+_BUCKET = "_kf_bucket"
+
 
 def available_now(writer, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Start a query that processes all available input, then stops; wait for it.
@@ -50,42 +54,116 @@ def run_to_files(
     return available_now(writer, checkpoint, every)
 
 
-class ChangelogTable:
-    """An upsert table kept as an append-only changelog of micro-batches."""
+def _hadoop_path(spark: SparkSession, path: str):
+    """A path and its file system, which may be any that Spark can write to."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def __init__(self, path: str, keys: Sequence[str]):
-        self.path = path
-        self.keys = list(keys)
 
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
+def finished_batches(spark: SparkSession, path: str) -> dict[int, tuple[str, list[str]]]:
+    """By batch number: the folder that was written to its end, and the names in it."""
+    pattern, files = _hadoop_path(spark, f"{path}/batch=*/*/*")
+    names: dict[str, list[str]] = {}
+    for status in files.globStatus(pattern) or []:
+        folder, _, name = status.getPath().toString().rpartition("/")
+        names.setdefault(folder, []).append(name)
+    done = [folder for folder in sorted(names) if "_SUCCESS" in names[folder]]
+    return {int(folder.split("/")[-2].removeprefix("batch=")): (folder, names[folder]) for folder in done}
 
-    def run(self, df: DataFrame, checkpoint: str, mode: str = "update") -> StreamingQuery:
-        create_table(df, f"{self.path}/batch=-1")
-        return available_now(df.writeStream.outputMode(mode).foreachBatch(self.write_batch), checkpoint)
 
-    def latest(self, spark: SparkSession) -> DataFrame:
-        log = spark.read.parquet(self.path)
-        w = Window.partitionBy(*self.keys)
-        return log.withColumn("_kf_last", F.max("batch").over(w)).where(
-            F.col("batch") == F.col("_kf_last")
-        ).drop("batch", "_kf_last")
+def _read(spark: SparkSession, schema: T.StructType, folders: Sequence[str]) -> DataFrame:
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
-class SnapshotTable:
-    """A complete-mode result: each batch writes the whole table; the newest wins."""
+class BatchTable:
+    """Rows appended micro-batch by micro-batch."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, schema: T.StructType):
         self.path = path
+        self.schema = schema
+
+    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
+        rows.write.parquet(f"{self.path}/batch={batch_id}/{uuid.uuid4().hex}")
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return _read(spark, self.schema, [folder for folder, _ in finished_batches(spark, self.path).values()])
 
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Write ``rows`` as the newest batch and return only them; earlier results stay in their folders."""
+        spark = rows.sparkSession
+        number = max(finished_batches(spark, self.path), default=-1) + 1
+        self.write_batch(rows, number)
+        return _read(spark, self.schema, [finished_batches(spark, self.path)[number][0]])
 
-    def run(self, df: DataFrame, checkpoint: str) -> StreamingQuery:
-        create_table(df, f"{self.path}/batch=-1")
-        return available_now(df.writeStream.outputMode("complete").foreachBatch(self.write_batch), checkpoint)
 
-    def latest(self, spark: SparkSession) -> DataFrame:
-        log = spark.read.parquet(self.path)
-        newest = log.agg(F.max("batch")).first()[0]
-        return log.where(F.col("batch").eqNullSafe(F.lit(newest))).drop("batch")
+class UpsertTable:
+    """A table with one row per key, kept in buckets.
+
+    A micro-batch reads the buckets that hold its keys, replaces the rows of
+    those keys and writes these buckets to a new folder; the newest folder of
+    every bucket is the table.  Folders that this object wrote are removed
+    when no replay can need them, so storage doesn't grow with the number of
+    batches.  ``bucket`` is an integral SQL expression over the keys, by default one
+    of ``buckets`` hash buckets; time windows are best kept by time, so that
+    old ones aren't written again.  Each bucket is written as up to ``files``
+    files.  Keys must not be null.
+    """
+
+    def __init__(
+        self,
+        path: str,
+        keys: Sequence[str],
+        schema: T.StructType,
+        bucket: str | None = None,
+        buckets: int = 16,
+        files: int = 4,
+    ):
+        self.path = path
+        self.keys = list(keys)
+        self.schema = schema
+        self.bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)) if bucket is None else F.expr(bucket)
+        self.files = files
+        self._written: set[str] = set()
+        self._replaced: list[str] = []
+
+    def _folders(self, spark: SparkSession, before: int | None = None) -> dict[str, str]:
+        """The newest folder of each bucket, from batches below ``before``."""
+        newest = {}
+        for number, (folder, names) in sorted(finished_batches(spark, self.path).items()):
+            if before is None or number < before:
+                newest |= {name: f"{folder}/{name}" for name in names if name.startswith(_BUCKET)}
+        return newest
+
+    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        """The table now, or as it was before a batch."""
+        return _read(spark, self.schema, list(self._folders(spark, before).values()))
+
+    def write_batch(self, changes: DataFrame, batch_id: int) -> None:
+        """Put ``changes``, at most one row per key, in place of the rows with their keys."""
+        spark = changes.sparkSession
+        self._remove_replaced(spark)
+        changes = changes.select(*self.schema.names).persist()
+        try:
+            touched = [f"{_BUCKET}={row[0]}" for row in changes.select(self.bucket).distinct().collect()]
+            folders = self._folders(spark, batch_id)
+            old = [folders[name] for name in touched if name in folders]
+            kept = _read(spark, self.schema, old).join(changes, self.keys, "left_anti").select(*self.schema.names)
+            rows = kept.unionByName(changes).withColumn(_BUCKET, self.bucket)
+            name = uuid.uuid4().hex
+            rows.repartition(_BUCKET, F.pmod(F.hash(*self.keys), F.lit(self.files))).write.partitionBy(_BUCKET).parquet(
+                f"{self.path}/batch={batch_id}/{name}"
+            )
+            self._written.add(name)
+            self._replaced = old
+        finally:
+            changes.unpersist()
+
+    def _remove_replaced(self, spark: SparkSession) -> None:
+        for folder in self._replaced:
+            if folder.split("/")[-2] in self._written:
+                path, files = _hadoop_path(spark, folder)
+                files.delete(path, True)
+        self._replaced = []
+
+    def run(self, df: DataFrame, checkpoint: str, mode: str = "update") -> StreamingQuery:
+        return available_now(df.writeStream.outputMode(mode).foreachBatch(self.write_batch), checkpoint)
