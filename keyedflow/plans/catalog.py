@@ -74,4 +74,5 @@ STREAM_JOBS = {
     "event_time_window_count_job": streams.event_time_window_count_job,
     "window_count_job": streams.window_count_job,
     "ingest_feed_job": streams.ingest_feed_job,
+    "warning_episodes_job": streams.warning_episodes_job,
 }

@@ -93,7 +93,7 @@ def fan_out_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     out = work_dir(spark, "fan_out_routes")
     routed = routing.with_route(_readings(spark, tables_dir).select(*READING_COLS))
-    routed.write.mode("overwrite").partitionBy("route").parquet(out)
+    routed.write.partitionBy("route").parquet(out)
     return spark.read.parquet(out).select(*READING_COLS, "route")
 
 
@@ -118,9 +118,9 @@ def print_routes_labelled(spark: SparkSession, tables_dir: str) -> DataFrame:
         labelled(F.col("route"), reading_text(F.col("id"), F.col("timestamp"), F.col("temperature"))).alias("line"),
     )
     out = work_dir(spark, "print_routes_labelled")
-    lines.write.mode("overwrite").partitionBy("route").parquet(out)
+    lines.write.partitionBy("route").parquet(out)
     printed = spark.read.parquet(out)
-    printed.select("route", "line").write.mode("overwrite").partitionBy("route").text(f"{out}-text")
+    printed.select("route", "line").write.partitionBy("route").text(f"{out}-text")
     return printed.select("seq", "route", "line")
 
 
@@ -378,9 +378,9 @@ def collection_print_job(
         labelled("int", F.col("value").cast("string")).alias("line"),
     )
     out = work_dir(spark, "collection_print_job")
-    data.unionByName(ints).write.mode("overwrite").partitionBy("label").parquet(out)
+    data.unionByName(ints).write.partitionBy("label").parquet(out)
     printed = spark.read.parquet(out)
-    printed.select("label", "line").write.mode("overwrite").partitionBy("label").text(f"{out}-text")
+    printed.select("label", "line").write.partitionBy("label").text(f"{out}-text")
     return printed.select("label", "seq", "line")
 
 

@@ -72,7 +72,8 @@ def stream_count_window_avg(
 ) -> DataFrame:
     """On every 2nd reading of a sensor, the mean of its last 10 or fewer, from keyed state."""
     base = _base(spark, "stream_count_window_avg", out_dir)
-    return ops.count_window_avg(_readings_stream(spark, tables_dir, max_files_per_trigger), base, "id", "seq").select("id", "n", "seq", "avg_temperature")
+    means = ops.count_window_avg(_readings_stream(spark, tables_dir, max_files_per_trigger), base, "id", "seq")
+    return means.select("id", "n", "seq", "avg_temperature")
 
 
 # ------------------------------------------------------------------ routing

@@ -184,10 +184,11 @@ def session_counts(df: DataFrame, base: str, key: str, time: str, gap: int) -> D
             block = F.floor(F.col("at") / SESSION_BLOCK)
             open_ones = running_aggregates(edges, [key], ["at", F.desc("step")], [("open", F.col("step"), "sum")], block)
             first = [("start", F.when(F.col("open") == 1, F.col("at")), "max")]
-            joined = running_aggregates(open_ones.where("step = 1"), [key], ["at", "open"], first, block)
+            joined = running_aggregates(open_ones.where("step = 1"), [key], ["at", "open"], first, block).persist()
             live = joined.groupBy(key, F.col("start").alias("session_start")).agg(*sums).where(_NEW).withColumn("deleted", F.lit(False))
             gone = joined.where(~F.col(_NEW) & (F.col("session_start") != F.col("start"))).withColumn("deleted", F.lit(True))
             table.write_batch(live.select(*schema.names).unionByName(gone.select(*schema.names)), batch_id)
+            joined.unpersist()
         finally:
             rows.unpersist()
 

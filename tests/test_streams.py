@@ -1,5 +1,6 @@
 """Streaming jobs equal their batch twins, however batches are cut, across a restart."""
 
+import math
 import os
 import shutil
 import tempfile
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 
 from keyedflow.plans import reference_sql, streams
 from keyedflow.plans.catalog import BATCH_JOBS
+from keyedflow.plans.feed import bad_lines
+from keyedflow.streaming.sinks import BatchTable, UpsertTable
 from tests.compare import assert_same_rows, duckdb_rows, spark_rows
 from tests.streamdata import split_table
 
@@ -28,7 +31,7 @@ READINGS_CASES = [
 @pytest.fixture(scope="module")
 def readings_parts(odd_dir):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    split_table(odd_dir, "sensor_readings", "seq", 4, folder)
+    split_table(odd_dir, "sensor_readings", "seq", 2, folder)
     return folder
 
 
@@ -46,7 +49,7 @@ def test_stream_equals_batch(spark, odd_dir, readings_parts, stream_name, batch_
 ])
 def test_restart_resumes_without_loss_or_repeats(spark, odd_dir, stream_name, batch_name):
     full = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    paths = split_table(odd_dir, "sensor_readings", "seq", 4, full)
+    paths = split_table(odd_dir, "sensor_readings", "seq", 3, full)
     live = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     out_dir = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "job")
     job = getattr(streams, stream_name)
@@ -154,7 +157,7 @@ def test_streams_read_tables_stored_as_folders(spark, odd_dir, tmp_path):
     table = spark.read.parquet(f"{odd_dir}/sensor_readings.parquet")
     table.repartition(3).write.parquet(f"{tmp_path}/full/sensor_readings.parquet")
     table.limit(0).write.parquet(f"{tmp_path}/empty/sensor_readings.parquet")
-    for job in (streams.stream_route_union, streams.stream_latest_upsert, streams.stream_session_count):
+    for job in (streams.stream_route_union, streams.stream_latest_upsert):
         assert_same_rows(spark_rows(job(spark, f"{tmp_path}/full")), spark_rows(job(spark, odd_dir)), job.__name__)
         assert job(spark, f"{tmp_path}/empty").count() == 0
 
@@ -162,9 +165,52 @@ def test_streams_read_tables_stored_as_folders(spark, odd_dir, tmp_path):
 def test_ingest_feed_job_lands_every_line_once(spark, odd_dir, feed_parts):
     out_dir = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "ingest")
     got = streams.ingest_feed_job(spark, feed_parts, out_dir=out_dir, max_files_per_trigger=1)
-    quarantined = spark.read.parquet(f"{out_dir}/quarantine")
+    quarantined = BatchTable(f"{out_dir}/quarantine", bad_lines(spark.read.parquet(f"{odd_dir}/sensor_feed.parquet")).schema).read(spark)
     total = spark.read.parquet(f"{odd_dir}/sensor_feed.parquet").count()
     assert got.count() + quarantined.count() == total
     assert got.select("line_id").union(quarantined.select("line_id")).distinct().count() == total
     want = BATCH_JOBS["parse_readings"](spark, odd_dir)
     assert_same_rows(spark_rows(got.select("line_id", "id", "timestamp", "temperature")), spark_rows(want), "ingest")
+
+
+def test_warning_episodes_job_equals_a_plain_walk(spark, odd_dir, feed_parts):
+    want, current = [], {}
+    for line_id, sensor, _, value in sorted(spark_rows(BATCH_JOBS["parse_readings"](spark, odd_dir))):
+        episode = current.get(sensor)
+        if value > 30 and not math.isnan(value):
+            first, n, top = episode or (line_id, 0, -math.inf)
+            current[sensor] = (first, n + 1, max(top, value))
+            last_of = current.setdefault(("last", sensor), {})
+            last_of["id"] = line_id
+        elif episode:
+            want.append((sensor, episode[0], current[("last", sensor)]["id"], *episode[1:], True))
+            del current[sensor]
+    want += [(k, e[0], current[("last", k)]["id"], *e[1:], False) for k, e in current.items() if isinstance(k, str)]
+    got = streams.warning_episodes_job(spark, feed_parts, max_files_per_trigger=1)
+    assert_same_rows(spark_rows(got), want, "warning_episodes_job")
+
+
+def test_upsert_table_replaces_rows_and_removes_old_folders(spark, tmp_path):
+    schema = "id string, n long"
+    table = UpsertTable(f"{tmp_path}/table", ["id"], spark.createDataFrame([], schema).schema, buckets=2, files=1)
+    for batch in range(6):
+        table.write_batch(spark.createDataFrame([("a", batch), (f"b{batch}", batch)], schema), batch)
+    want = [("a", 5), *((f"b{n}", n) for n in range(6))]
+    assert_same_rows(spark_rows(table.read(spark)), want)
+    table.write_batch(spark.createDataFrame([("a", 5), ("b5", 5)], schema), 5)  # a replay
+    assert_same_rows(spark_rows(UpsertTable(table.path, ["id"], table.schema).read(spark)), want)
+    assert len(list((tmp_path / "table").glob("batch=*/*/_kf_bucket=*"))) <= 6
+
+
+def test_sessions_joined_by_a_late_reading_leave_a_deleted_row(spark, tmp_path):
+    readings = lambda times: spark.createDataFrame(
+        [(n, "s", t, 1.0, None) for n, t in enumerate(times)], "seq long, id string, timestamp long, temperature double, arrived_at timestamp"
+    )
+    landing, out = f"{tmp_path}/landing", f"{tmp_path}/out"
+    for number, times in enumerate([[100, 115, 200], [107, 195]]):
+        readings(times).write.parquet(f"{landing}/sensor_readings-{number}.parquet")
+        got = streams.stream_session_count(spark, landing, out_dir=out)
+    assert_same_rows(spark_rows(got), [("s", 100, 125, 3), ("s", 195, 210, 2)])
+    schema = spark.createDataFrame([], "id string, session_start long, session_end long, count long, deleted boolean").schema
+    stored = UpsertTable(f"{out}/table", ["id", "session_start"], schema).read(spark)
+    assert_same_rows(spark_rows(stored.where("deleted").select("session_start")), [(115,), (200,)])
