@@ -2,7 +2,8 @@
 
 ``STAGES`` lists the steps in order.  Each takes ``(spark, docs, tables_dir)``
 and works on all that the one before it kept; all but the last return the
-columns of ``documents``.  ``run`` applies them, storing what each returns.
+columns of ``documents``, to which the last adds ``shard`` and ``slot``.
+``run`` applies them, storing what each returns.
 """
 
 from __future__ import annotations
@@ -39,7 +40,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def write_shards(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Each document's shard of equal bytes and its place there."""
+    """The documents with their shard of equal bytes and their place there."""
     return sharding.equal_byte_shards(docs, jobs.SHARDS)
 
 

@@ -128,6 +128,8 @@ def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> Da
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The shard of equal bytes, and the place in it, that each document goes to."""
     found = sharding.equal_byte_shards(read_corpus(spark, tables_dir, "documents"), SHARDS)
+    text = F.coalesce("text", F.lit(""))
+    size, crc32 = (F.octet_length(text) + 8).cast("long"), F.crc32(text.cast("binary"))
     return found.select(
-        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+        "doc_id", size.alias("size"), crc32.alias("text_crc32"), F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )

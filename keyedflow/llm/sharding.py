@@ -16,6 +16,8 @@ from keyedflow.llm.common import stored
 
 _BITS = 12
 _KEY_BITS = 60  # of 63 that a positive long has, a multiple of _BITS
+# About what a task sorts at a time.
+_BLOCK_ROWS, _BLOCK_BYTES = 20_000, 64 << 20
 
 
 def sort_key(text: Column, doc_id: Column) -> Column:
@@ -65,33 +67,36 @@ def find_splitters(sized: DataFrame, shards: int, tolerance: float) -> list[int]
 
 
 def equal_byte_shards(docs: DataFrame, shards: int, tolerance: float = 0.002, overhead: int = 8) -> DataFrame:
-    """``doc_id, size, text_crc32, shard, slot`` for every row of ``docs(doc_id, text)``.
+    """Every row of ``docs(doc_id, text)`` with all its columns, its ``shard`` and its ``slot`` there.
 
-    ``size`` is the text's bytes in UTF-8 (null: none) plus ``overhead``;
+    A row counts as its text's bytes in UTF-8 (null: none) plus ``overhead``;
     the shards' sums of it are as near to equal as whole rows allow.  ``slot``
     numbers the rows of a shard from 0 without gaps, in an order that mixes
     its texts.  Equal texts share a shard unless a boundary falls among them.
     Repeated rows are rows of their own.  An empty table gives no rows.
+    Columns of the two names are replaced.
+
+    ``docs`` is read twice, for the keys and for the rows themselves, and must
+    give the same rows both times.  The rows are moved once.
     """
+    docs = docs.drop("shard", "slot")
     text = F.coalesce("text", F.lit(""))
-    sized = stored(
-        docs.select(
-            "doc_id",
-            (F.octet_length(text) + overhead).cast("long").alias("size"),
-            F.crc32(text.cast("binary")).alias("text_crc32"),
-            sort_key(text, F.col("doc_id")).alias("key"),
-        ),
-        "shard_keys",
-    )
+    key = sort_key(text, F.col("doc_id"))
+    size = (F.octet_length(text) + overhead).cast("long")
+    keys = {"key": key, "order": F.xxhash64("doc_id", key)}
+    sized = stored(docs.select(size.alias("size"), *(c.alias(name) for name, c in keys.items())), "shard_keys")
     shard = sum((F.when(F.col("key") >= bound, 1).otherwise(0) for bound in find_splitters(sized, shards, tolerance)), F.lit(0))
-    n_blocks = sized.count() // (20_000 * shards) + 1
-    dealt = sized.withColumn("shard", shard).withColumn("block", F.pmod(F.xxhash64("doc_id", "key"), F.lit(n_blocks)))
+    n_rows, n_bytes = sized.agg(F.count("size"), F.coalesce(F.sum("size"), F.lit(0))).first()
+    n_blocks = max(n_rows // (_BLOCK_ROWS * shards), n_bytes // (_BLOCK_BYTES * shards)) + 1
+    dealt = {"shard": shard, "block": F.pmod("order", F.lit(n_blocks))}
     before = Window.partitionBy("shard").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    counts = dealt.groupBy("shard", "block").agg(F.count("size").alias("n"))
+    counts = sized.withColumns(dealt).groupBy("shard", "block").agg(F.count("size").alias("n"))
     firsts = counts.select("shard", "block", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first"))
-    inside = Window.partitionBy("shard", "block").orderBy(F.xxhash64("doc_id"), "doc_id")
+    inside = Window.partitionBy("shard", "block").orderBy("order", "key")
+    rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), *(c.alias(name) for name, c in keys.items()))
     return (
-        dealt.withColumn("place", F.row_number().over(inside))
+        rows.withColumns(dealt)
+        .withColumn("place", F.row_number().over(inside))
         .join(firsts, ["shard", "block"])
-        .select("doc_id", "size", "text_crc32", "shard", (F.col("first") + F.col("place") - 1).alias("slot"))
+        .select("row.*", "shard", (F.col("first") + F.col("place") - 1).alias("slot"))
     )

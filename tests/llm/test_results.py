@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import zlib
 from collections import Counter, defaultdict
 
 import pytest
@@ -178,16 +179,24 @@ def test_personal_data(spark):
 
 
 def test_shards(docs):
-    rows = sharding.equal_byte_shards(docs, 5).collect()
+    found = sharding.equal_byte_shards(docs, 5)
+    rows = found.collect()
     sizes, slots = Counter(), defaultdict(list)
     texts_ = {r["doc_id"]: r["text"] or "" for r in docs.collect()}
+    assert found.columns == [*docs.columns, "shard", "slot"]
+    assert Counter(tuple(row)[:-2] for row in rows) == Counter(map(tuple, docs.collect()))
     for row in rows:
-        assert row["size"] == len(texts_[row["doc_id"]].encode()) + 8
-        sizes[row["shard"]] += row["size"]
+        sizes[row["shard"]] += len((row["text"] or "").encode()) + 8
         slots[row["shard"]].append(row["slot"])
     assert len(rows) == len(texts_) and sorted(slots) == list(range(5))
     assert all(sorted(own) == list(range(len(own))) for own in slots.values())
-    assert max(sizes.values()) - min(sizes.values()) <= 2 * max(r["size"] for r in rows)
+    assert max(sizes.values()) - min(sizes.values()) <= 2 * max(len(text.encode()) + 8 for text in texts_.values())
+
+
+def test_shard_job_measures_the_texts(spark, small_dir):
+    texts_ = {r["doc_id"]: (r["text"] or "").encode() for r in read_corpus(spark, small_dir, "documents").collect()}
+    found = jobs.document_shards(spark, small_dir).collect()
+    assert {r["doc_id"]: (r["size"], r["text_crc32"]) for r in found} == {i: (len(t) + 8, zlib.crc32(t)) for i, t in texts_.items()}
 
 
 def test_mixing_keeps_the_limit_and_every_document(spark):
