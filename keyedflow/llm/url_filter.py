@@ -10,10 +10,13 @@ the one above is merged into it.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keyedflow.llm.common import stored
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 DEPTH = 3
 
@@ -44,6 +47,36 @@ def _template(path: Column) -> Column:
     return F.when(F.size(general) > DEPTH, F.concat(F.slice(general, 1, DEPTH), F.array(F.lit("**")))).otherwise(general)
 
 
+def path_shares(paths: DataFrame, max_children: int, prior_rows: float) -> DataFrame:
+    """``host, first, template, bad_share`` for ``paths(host, first, labelled, bad)``, one level of the tree after the other.
+
+    Only grouped sums are joined back to the paths, so a host's paths spread over many tasks.
+    """
+    open_ = stored(paths.withColumns({"branch": F.lit(""), "above": F.lit(0.5)}), "url_paths")
+    done, level = [], 0
+    while level == 0 or not open_.isEmpty():
+        n, k, above = F.col("n"), F.col("k"), F.col("above")
+        # Two standard errors of the upper branch's share apart, or merged into it.
+        differs = F.abs(k - n * above) > 2 * F.sqrt(n * above * (1 - above))
+        share = F.when(differs | F.lit(level == 0), (k + prior_rows * above) / (n + prior_rows)).otherwise(above)
+        branches = open_.groupBy("host", "branch", "above").agg(F.sum("labelled").alias("n"), F.sum("bad").alias("k"))
+        branches = stored(branches.select("host", "branch", share.alias("share")), "url_branches")
+        judged = stored(open_.join(branches, ["host", "branch"]), "url_paths")
+        ended = F.size("first") < level
+        template = F.when(F.col("branch") == "/", F.col("branch")).otherwise(F.regexp_replace("branch", "/$", ""))
+        done.append(judged.where(ended).select("host", "first", template.alias("template"), F.col("share").alias("bad_share")))
+        # A path that ends here is a child without a name.
+        rest = judged.where(~ended).withColumn("segment", F.coalesce(F.get("first", F.lit(level)), F.lit("")))
+        children = rest.where("segment != ''").groupBy("host", "branch", "segment").agg(F.lit(1).alias("one"))
+        many = stored(children.groupBy("host", "branch").agg(F.count("one").alias("children")).where(F.col("children") > max_children), "url_wide")
+        name = F.when(F.col("children").isNotNull() & (F.col("segment") != ""), F.lit("*")).otherwise(F.col("segment"))
+        open_ = rest.join(many, ["host", "branch"], "left").select(
+            "host", "first", "labelled", "bad", F.concat("branch", F.lit("/"), name).alias("branch"), F.col("share").alias("above")
+        )
+        level += 1
+    return reduce(DataFrame.union, done)
+
+
 def judge_urls(
     pages: DataFrame,
     rules: Sequence[tuple[str, str]],
@@ -69,26 +102,8 @@ def judge_urls(
     parts = parts.withColumns({"found": longest_rule(F.col("host"), F.col("path"), rules), "first": _template(F.col("path"))})
     bad = F.when(terms, True).when(F.coalesce(F.col("found.verdict") != "block", F.lit(True)), False)
     parts = parts.select("page_id", "host", "path", "found", "first", bad.cast("int").alias("bad"))
-    nodes = parts.groupBy("host", "first").agg(F.count("bad").alias("labelled"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad"))
-    levels = []
-    for level in range(DEPTH + 1):
-        above = Window.partitionBy("host", *levels)
-        segment = F.get("first", F.lit(level))
-        many = F.size(F.collect_set(segment).over(above)) > max_children
-        nodes = nodes.withColumn(f"level_{level}", F.when(many & segment.isNotNull(), F.lit("*")).otherwise(segment))
-        levels.append(f"level_{level}")
-    share, labelled, bad = F.lit(0.5), None, None
-    for depth in range(DEPTH + 2):
-        branch = Window.partitionBy("host", *levels[:depth])
-        n, k = F.sum("labelled").over(branch), F.sum("bad").over(branch)
-        nodes = nodes.withColumns({"n": n, "k": k, "above": share})
-        own = (F.col("k") + prior_rows * F.col("above")) / (F.col("n") + prior_rows)
-        # Two standard errors of the upper branch's share apart, or merged into it.
-        differs = F.abs(F.col("k") - F.col("n") * F.col("above")) > 2 * F.sqrt(F.col("n") * F.col("above") * (1 - F.col("above")))
-        nodes = nodes.withColumn("share", F.when(differs | F.lit(depth == 0), own).otherwise(F.col("above")))
-        share = F.col("share")
-    template = F.concat(F.lit("/"), F.array_join(F.array_compact(F.array(*levels)), "/"))
-    nodes = nodes.select("host", "first", template.alias("template"), F.col("share").alias("bad_share"))
+    paths = parts.groupBy("host", "first").agg(F.count("bad").alias("labelled"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad"))
+    nodes = path_shares(paths, max_children, prior_rows)
     learned = F.when(F.col("bad_share") >= reject, F.lit("block")).otherwise(F.lit("allow"))
     return parts.join(nodes, ["host", "first"]).select(
         "page_id", "host", "path", F.col("found.rule").alias("rule"), F.coalesce("found.verdict", learned).alias("verdict"), "template", "bad_share"

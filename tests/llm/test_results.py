@@ -238,6 +238,15 @@ def test_url_rules_and_templates(spark):
     assert found[7]["template"] == "/en/*"
 
 
+def test_a_host_with_many_path_names_is_not_one_task(spark):
+    name = lambda k: "".join(chr(97 + int(d)) for d in str(k))
+    urls = [f"http://wide.example.com/{name(k)}/{'casino' if k % 2 else 'calm'}" for k in range(200)]
+    judged = url_filter.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), [], jobs.SPAM_TERMS)
+    assert {(r["page_id"] % 2, r["verdict"]) for r in judged.collect()} == {(0, "allow"), (1, "block")}
+    # A window by host would bring all paths of a host to one task.
+    assert "Window" not in judged._jdf.queryExecution().toString()
+
+
 def test_classifier_on_held_out_labels(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     scored = jobs.document_scores(spark, folder).where("held_out").join(read_corpus(spark, folder, "labels"), "doc_id").collect()
