@@ -1,8 +1,8 @@
 """Judging URLs by rules and, beyond them, by the templates of their paths.
 
-The paths of each host form a tree.  Segments with digits, and those of a
-branch with too many different ones, become wildcards, so that a few templates
-stand for all pages.  Labelled pages give each branch its share of bad ones,
+The paths of each host form a tree.  Segments with digits become wildcards, and
+so do those with too few labelled pages to judge them by, or with pages as good
+or bad as those beside them, so that a few templates stand for all pages.  Labelled pages give each branch its share of bad ones,
 smoothed towards the branch above; a branch that doesn't differ clearly from
 the one above is merged into it.
 """
@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from keyedflow.llm.common import stored
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-DEPTH = 3
 
 
 def url_host(url: Column) -> Column:
@@ -41,16 +40,16 @@ def longest_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -
 
 
 def _template(path: Column) -> Column:
-    """The first segments of a path, those with digits as ``*``, what follows as ``**``."""
+    """The segments of a path, those with digits as ``*``."""
     segments = F.array_remove(F.split(path, "/"), "")
-    general = F.transform(segments, lambda s: F.when(s.rlike("[0-9]"), F.lit("*")).otherwise(s))
-    return F.when(F.size(general) > DEPTH, F.concat(F.slice(general, 1, DEPTH), F.array(F.lit("**")))).otherwise(general)
+    return F.transform(segments, lambda s: F.when(s.rlike("[0-9]"), F.lit("*")).otherwise(s))
 
 
-def path_shares(paths: DataFrame, max_children: int, prior_rows: float) -> DataFrame:
+def path_shares(paths: DataFrame, min_labels: int, prior_rows: float) -> DataFrame:
     """``host, first, template, bad_share`` for ``paths(host, first, labelled, bad)``, one level of the tree after the other.
 
     Only grouped sums are joined back to the paths, so a host's paths spread over many tasks.
+    A branch with fewer than ``min_labels`` labels isn't followed further: all below it has its share.
     """
     open_ = stored(paths.withColumns({"branch": F.lit(""), "above": F.lit(0.5)}), "url_paths")
     done, level = [], 0
@@ -60,17 +59,24 @@ def path_shares(paths: DataFrame, max_children: int, prior_rows: float) -> DataF
         differs = F.abs(k - n * above) > 2 * F.sqrt(n * above * (1 - above))
         share = F.when(differs | F.lit(level == 0), (k + prior_rows * above) / (n + prior_rows)).otherwise(above)
         branches = open_.groupBy("host", "branch", "above").agg(F.sum("labelled").alias("n"), F.sum("bad").alias("k"))
-        branches = stored(branches.select("host", "branch", share.alias("share")), "url_branches")
+        branches = stored(branches.select("host", "branch", "n", "k", share.alias("share")), "url_branches")
         judged = stored(open_.join(branches, ["host", "branch"]), "url_paths")
-        ended = F.size("first") < level
-        template = F.when(F.col("branch") == "/", F.col("branch")).otherwise(F.regexp_replace("branch", "/$", ""))
+        ended = (F.size("first") < level) | (n < min_labels)
+        below = F.repeat(F.lit("/*"), F.greatest(F.size("first") - level, F.lit(0)))
+        template = F.concat(F.lit("/"), F.regexp_replace(F.concat("branch", below), "^/|/$", ""))
         done.append(judged.where(ended).select("host", "first", template.alias("template"), F.col("share").alias("bad_share")))
         # A path that ends here is a child without a name.
         rest = judged.where(~ended).withColumn("segment", F.coalesce(F.get("first", F.lit(level)), F.lit("")))
-        children = rest.where("segment != ''").groupBy("host", "branch", "segment").agg(F.lit(1).alias("one"))
-        many = stored(children.groupBy("host", "branch").agg(F.count("one").alias("children")).where(F.col("children") > max_children), "url_wide")
-        name = F.when(F.col("children").isNotNull() & (F.col("segment") != ""), F.lit("*")).otherwise(F.col("segment"))
-        open_ = rest.join(many, ["host", "branch"], "left").select(
+        children = rest.where("segment != ''").groupBy("host", "branch", "n", "k", "share", "segment")
+        children = children.agg(F.sum("labelled").alias("own_n"), F.sum("bad").alias("own_k"))
+        own_n, own_k = F.col("own_n"), F.col("own_k")
+        beside = (k - own_k + prior_rows * F.col("share")) / (n - own_n + prior_rows)
+        unlike = F.abs(own_k - own_n * beside) > 2 * F.sqrt(own_n * beside * (1 - beside))
+        # A child with good and bad pages may part them further down.
+        telling = (own_n == n) | ((own_k > 0) & (own_k < own_n)) | unlike
+        named = stored(children.where((own_n >= min_labels) & telling).select("host", "branch", "segment", F.col("segment").alias("name")), "url_names")
+        name = F.when(F.col("segment") == "", "").otherwise(F.coalesce("name", F.lit("*")))
+        open_ = rest.join(named, ["host", "branch", "segment"], "left").select(
             "host", "first", "labelled", "bad", F.concat("branch", F.lit("/"), name).alias("branch"), F.col("share").alias("above")
         )
         level += 1
@@ -81,7 +87,7 @@ def judge_urls(
     pages: DataFrame,
     rules: Sequence[tuple[str, str]],
     bad_terms: Sequence[str] = (),
-    max_children: int = 50,
+    min_labels: int = 5,
     prior_rows: float = 2.0,
     reject: float = 0.75,
 ) -> DataFrame:
@@ -103,7 +109,7 @@ def judge_urls(
     bad = F.when(terms, True).when(F.coalesce(F.col("found.verdict") != "block", F.lit(True)), False)
     parts = parts.select("page_id", "host", "path", "found", "first", bad.cast("int").alias("bad"))
     paths = parts.groupBy("host", "first").agg(F.count("bad").alias("labelled"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad"))
-    nodes = path_shares(paths, max_children, prior_rows)
+    nodes = path_shares(paths, min_labels, prior_rows)
     learned = F.when(F.col("bad_share") >= reject, F.lit("block")).otherwise(F.lit("allow"))
     return parts.join(nodes, ["host", "first"]).select(
         "page_id", "host", "path", F.col("found.rule").alias("rule"), F.coalesce("found.verdict", learned).alias("verdict"), "template", "bad_share"

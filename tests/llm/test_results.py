@@ -247,6 +247,16 @@ def test_a_host_with_many_path_names_is_not_one_task(spark):
     assert "Window" not in judged._jdf.queryExecution().toString()
 
 
+def test_urls_are_judged_at_any_depth_and_width(spark):
+    deep = [f"http://deep.example.com/a/b/c/{'x/casino' if k % 3 == 0 else 'y/calm'}-{k}" for k in range(60)]
+    name = lambda k: "".join(chr(97 + int(d)) for d in str(k))
+    wide = [f"http://wide.example.com/{name(k)}/{'casino' if k % 2 else 'calm'}-{j}" for k in range(60) for j in range(12)]
+    pages = spark.createDataFrame(list(enumerate([*deep, "http://deep.example.com/a/b/c/x/plain", *wide, "http://wide.example.com/b/plain"])), "page_id long, url string")
+    found = url_filter.judge_urls(pages, [], jobs.SPAM_TERMS).collect()
+    bad = lambda path: "casino" in path or "plain" in path
+    assert [r["path"] for r in found if (r["verdict"] == "block") != bad(r["path"])] == []
+
+
 def test_classifier_on_held_out_labels(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     scored = jobs.document_scores(spark, folder).where("held_out").join(read_corpus(spark, folder, "labels"), "doc_id").collect()
