@@ -2,7 +2,8 @@
 
 E-mail addresses, IPv4 addresses, card and phone numbers are recognised by
 format.  They, and secrets of 32 or more hexadecimal digits, are also the seeds
-of a bootstrap: the labels in front of them (``token =``, ``phone:``) are
+of a bootstrap: the labels in front of them (``token =``, ``phone:``) and, in
+running text, the one or two words before them (``call``, ``passport no.``) are
 patterns.  Patterns and the values behind them form a graph whose scores feed
 each other: a pattern is as good as its values, a value as good as its
 patterns.  What stands behind patterns of high confidence is reported too,
@@ -28,9 +29,16 @@ _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _SECRET = re.compile(r"(?=[0-9a-fA-F]*[0-9])(?=[0-9a-fA-F]*[a-fA-F])[0-9a-fA-F]{32,}")
-# A sign with the value behind it, and the label before the sign.
-_VALUE = re.compile(r"[:=] ?[\"']?([^\s\"',;|]{4,})")
+# A value goes on over groups with digits that single spaces part, unless they are labels themselves.
+_MORE = r"(?: (?:[A-Z]{1,4} )?\(?[A-Za-z]{0,3}[0-9][A-Za-z0-9()./-]*+(?! ?[:=]))*(?: [B-HJ-Z](?![\w'.]))?"
+_ALONE = r"[0-9a-fA-F]{32,}(?![^\s\"',;|.!?)])"
+# Behind a sign, or behind a word if there are digits.
+_VALUE = re.compile(
+    rf"[:=] ?[\"']?({_ALONE}|(?=[^\s\"',;|]*[0-9]|[A-Z]{{1,4}} )[^\s\"',;|]+{_MORE}|[^\s\"',;|]+)"
+    rf"|(?<=[\w.]) ({_ALONE}|(?=[^\s\"',;|:=]*[0-9]|[A-Z]{{1,4}} [0-9])[^\s\"',;|:=]+{_MORE})"
+)
 _LABEL = re.compile(r"([^\W\d_][\w-]{0,30}) ?$")
+_WORDS = re.compile(r"(?<![\w-])(?:([^\W\d_][\w-]{0,30}) )?([^\W\d_][\w-]{0,30})\.?$")
 _FOUND = "array<struct<kind:string,start:int,end:int>>"
 _LABELS = "array<struct<pattern:string,value:long,seed:boolean,start:int,end:int>>"
 
@@ -63,20 +71,27 @@ def known_formats(text: str) -> Iterator[tuple[str, int, int]]:
 
 
 def labelled_values(text: str, known: list[tuple[str, int, int]]) -> Iterator[dict]:
-    """Values behind a label and a sign, and whether each is a seed."""
+    """Values behind a label and a sign or behind words, for each such pattern, and whether they are seeds."""
+    whole = {start: end for _, start, end in known}
     for match in _VALUE.finditer(text):
-        label = _LABEL.search(text, max(0, match.start() - 32), match.start())
-        start, end = match.start(1), match.start(1) + len(match[1].rstrip(".!?)"))
-        if label and start < end:
-            seed = _SECRET.fullmatch(text, start, end) is not None or any(a < end and start < b for _, a, b in known)
-            value = hashlib.blake2b(text[start:end].encode("utf-8", "replace"), digest_size=8).digest()
-            yield {
-                "pattern": label[1].lower() + match[0][0],
-                "value": int.from_bytes(value, "big", signed=True),
-                "seed": seed,
-                "start": start,
-                "end": end,
-            }
+        start, end = match.span(match.lastindex)
+        end = whole.get(start) or start + len(text[start:end].rstrip(".!?)"))
+        if end - start < 4:
+            continue
+        if match.lastindex == 1:
+            label = _LABEL.search(text, max(0, match.start() - 32), match.start())
+            patterns = [label[1].lower() + match[0][0]] if label else []
+        else:
+            words = _WORDS.search(text, max(0, match.start() - 64), match.start())
+            patterns = [f"{words[2]} ".lower()] if words else []
+            if words and words[1]:
+                patterns.append(f"{words[1]} {words[2]} ".lower())
+        if not patterns:
+            continue
+        seed = _SECRET.fullmatch(text, start, end) is not None or any(a < end and start < b for _, a, b in known)
+        value = hashlib.blake2b(text[start:end].encode("utf-8", "replace"), digest_size=8).digest()
+        for pattern in patterns:
+            yield {"pattern": pattern, "value": int.from_bytes(value, "big", signed=True), "seed": seed, "start": start, "end": end}
 
 
 def _scanned(batches):
@@ -131,7 +146,7 @@ def personal_data(docs: DataFrame) -> DataFrame:
     values = scanned.select("row", F.inline("labelled"))
     patterns = confident_patterns(values)
     context = F.struct(F.lit("context").alias("kind"), "start", "end")
-    new = values.join(patterns, "pattern").groupBy("row").agg(F.array_sort(F.collect_list(context)).alias("new"))
+    new = values.join(patterns, "pattern").groupBy("row").agg(F.array_sort(F.collect_set(context)).alias("new"))
     free = lambda x: ~F.exists("known", lambda y: (y["start"] < x["end"]) & (x["start"] < y["end"]))
     added = F.coalesce(F.filter("new", free), F.array().cast(_FOUND))
     return scanned.join(new, "row", "left").select("doc_id", F.concat("known", added).alias("spans"))

@@ -178,6 +178,16 @@ def test_personal_data(spark):
     assert spans[22] == []
 
 
+def test_personal_data_in_groups_and_running_text(spark):
+    # Invented numbers.
+    rows = [(k, f"phone: +1 (555) 010-99{k}, id: 4111 1111 1111 1111; please call +1 (555) 010-88{k} today") for k in range(10, 20)]
+    rows += [(k, f"id: {hashlib.sha1(str(k).encode()).hexdigest()} word") for k in range(20, 30)]
+    rows += [(1, "phone: 030 1234567"), (2, "id: AB12 3456 78, colour: green"), (3, "Please call 030 7654321 before noon in 2024")]
+    found = by_id(personal_data.personal_data(spark.createDataFrame(rows, "doc_id long, text string")))
+    spans = {i: [dict(rows)[i][s["start"] : s["end"]] for s in row["spans"]] for i, row in found.items()}
+    assert [spans[k] for k in (1, 2, 3)] == [["030 1234567"], ["AB12 3456 78"], ["030 7654321"]]
+
+
 def test_shards(docs):
     found = sharding.equal_byte_shards(docs, 5)
     rows = found.collect()
