@@ -286,3 +286,33 @@ def test_common_license_text(spark):
     docs = spark.createDataFrame([(1, "Copyright 1999 A. Person\nAll rights reserved.\n\n" + isc), (2, isc[:-9])], "doc_id long, text string")
     found = by_id(licenses.license_scan(docs))
     assert (found[1]["license"], found[2]["license"]) == ("ISC", None)
+
+
+def test_license_headers_and_spdx_lines(spark):
+    gpl = """ * This program is free software; you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation; either version 2 of the License, or
+ * (at your option) any later version."""
+    bsd = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+    following conditions are met:
+    1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+    2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+    disclaimer in the documentation and/or other materials provided with the distribution.
+    THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING,
+    BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT
+    SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL
+    DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS
+    INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING
+    NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+    wanted = {
+        'x\n# Licensed under the Apache License, Version 2.0 (the "License");\ny': "Apache-2.0",
+        "// SPDX-License-Identifier: GPL-3.0-only": "GPL-3.0",
+        "SPDX-License-Identifier: GPL-2.0-only": "GPL-2.0",
+        "SPDX-License-Identifier: BSD-3-Clause": "BSD-3-Clause",
+        "SPDX-License-Identifier: MPL-2.0": "MPL-2.0",
+        gpl: "GPL-2.0",
+    }
+    docs = spark.createDataFrame([*enumerate(wanted), (99, bsd)], "doc_id long, text string")
+    found = by_id(licenses.license_scan(docs))
+    assert [found[k]["notices"] for k in range(len(wanted))] == [[name] for name in wanted.values()]
+    assert found[99]["license"] == "BSD-2-Clause"
