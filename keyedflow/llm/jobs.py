@@ -8,18 +8,21 @@ quality), ``pages`` (page_id, url) and ``benchmark`` (item_id, text) as Parquet.
 from __future__ import annotations
 
 import hashlib
+import os
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyedflow.llm import (
+    bpe,
     classifier,
     contamination,
     licenses,
     line_dedup,
     mixing,
     near_duplicates,
+    periodic_runs,
     personal_data,
     quality_rules,
     sharding,
@@ -133,3 +136,38 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select(
         "doc_id", size.alias("size"), crc32.alias("text_crc32"), F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def document_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's token ids, as a count and a digest, and the digest of the text they decode to.
+
+    ``tokenizer_dir`` holds the vocabulary, ``byte_bpe_multi_50k.tiktoken``;
+    the environment variable ``TOKENIZER_DIR`` names it by default.
+    """
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    tokenizer = bpe.Tokenizer.read(spark, f"{folder}/byte_bpe_multi_50k.tiktoken")
+    found = bpe.decode(bpe.encode(read_corpus(spark, tables_dir, "documents"), tokenizer), tokenizer)
+    ids = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return found.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(ids.cast("binary"), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Repeated runs of each document: their number, the longest one, and digests of all and of the text without them."""
+    found = periodic_runs.repeated_runs(docs)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"], r.alias("run"))))["run"]
+    line = lambda r: F.concat(r["start"], F.lit(","), r["length"], F.lit(","), r["period"], F.lit("\n"))
+    return found.withColumn("longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "longest.start",
+        "longest.length",
+        "longest.period",
+        F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
