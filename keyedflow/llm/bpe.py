@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import base64
 import heapq
+import itertools
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,6 +26,7 @@ from keyedflow.llm.common import CHUNK_BYTES, mix, prefix_hashes
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _KEYS_A_BUCKET = 4
+_RECENT_WORDS = 300_000
 
 
 def _hashes(words: pa.LargeBinaryArray) -> np.ndarray:
@@ -97,30 +99,30 @@ def merged(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     Parts are linked by the places where they start.  A heap entry whose parts
     have changed since is passed over.
     """
-    ends = list(range(1, len(word) + 1))  # of the part that starts here; 0 once it is part of another
-    before = list(range(-1, len(word) - 1))
+    size, rank_of = len(word), ranks.get
+    ends = list(range(1, size + 1))  # of the part that starts here; 0 once it belongs to another
+    before = list(range(-1, size - 1))
     heap = []
-
-    def offer(left: int) -> None:
-        middle = ends[left]
-        if middle < len(word):
-            rank = ranks.get(word[left : ends[middle]])
-            if rank is not None:
-                heapq.heappush(heap, (rank, left, ends[middle]))
-
-    for left in range(len(word)):
-        offer(left)
+    for left in range(size - 1):
+        rank = rank_of(word[left : left + 2])
+        if rank is not None:
+            heap.append((rank, left, left + 2))
+    heapq.heapify(heap)
     while heap:
         _, left, end = heapq.heappop(heap)
         middle = ends[left]
         if not middle or middle >= end or ends[middle] != end:
             continue
         ends[left], ends[middle] = end, 0
-        if end < len(word):
+        if end < size:
             before[end] = left
-        offer(left)
-        if before[left] >= 0:
-            offer(before[left])
+            rank = rank_of(word[left : ends[end]])
+            if rank is not None:
+                heapq.heappush(heap, (rank, left, ends[end]))
+        if left:
+            rank = rank_of(word[before[left] : end])
+            if rank is not None:
+                heapq.heappush(heap, (rank, before[left], end))
     return [ranks[word[start:end]] for start, end in enumerate(ends) if end]
 
 
@@ -138,6 +140,7 @@ class Tokenizer:
         for word, rank in ranks.items():
             by_id[rank] = word
         self.by_id = pa.array(by_id, pa.large_binary())
+        self.recent: dict[bytes, list[int]] = {}  # merged words, as the next texts are likely to hold them again
 
     @staticmethod
     def read(spark: SparkSession, path: str) -> Tokenizer:
@@ -146,6 +149,14 @@ class Tokenizer:
         pairs = (row["value"].split(" ") for row in rows)
         return Tokenizer({base64.b64decode(token): int(rank) for token, rank in pairs})
 
+    def _merged(self, word: bytes) -> list[int]:
+        found = self.recent.get(word)
+        if found is None:
+            if len(self.recent) >= _RECENT_WORDS:
+                self.recent.clear()
+            found = self.recent[word] = merged(word, self.ranks)
+        return found
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The token ids of each text."""
         parts, ends = [], []
@@ -158,17 +169,15 @@ class Tokenizer:
         distinct = encoded.dictionary.cast(pa.large_binary())
         places, known = self.table.find(distinct)
         sizes, firsts = np.ones(len(distinct), np.int64), np.arange(len(distinct))
-        tokens = [self.ids[places]]
-        n_tokens = len(distinct)
-        for k in np.flatnonzero(~known):
-            found = merged(distinct[k].as_py(), self.ranks)
-            tokens.append(np.array(found, np.int32))
-            sizes[k], firsts[k] = len(found), n_tokens
-            n_tokens += len(found)
+        unknown = np.flatnonzero(~known)
+        merges = [self._merged(word) for word in distinct.take(pa.array(unknown)).to_pylist()]
+        sizes[unknown] = [len(ids) for ids in merges]
+        firsts[unknown] = len(distinct) + np.cumsum(sizes[unknown]) - sizes[unknown]
+        tokens = np.concatenate([self.ids[places], np.fromiter(itertools.chain.from_iterable(merges), np.int32)])
         of_part = encoded.indices.to_numpy()
         counts = sizes[of_part]
         stops = np.cumsum(counts)
-        ids = np.concatenate(tokens)[np.arange(stops[-1]) + np.repeat(firsts[of_part] - stops + counts, counts)]
+        ids = tokens[np.arange(stops[-1]) + np.repeat(firsts[of_part] - stops + counts, counts)]
         text_stops = np.concatenate([[0], stops])[ends]
         return np.split(ids, text_stops[:-1])
 
