@@ -10,6 +10,7 @@ orders the work; the callables run inside tasks over Arrow batches.
   the running result after every record.  The fold is sequential per key by
   definition (the reducer need not be associative), so each key is streamed
   through one task in order, never held in memory whole.
+* ``accumulate``: a mergeable accumulator per group, kept for later runs.
 * ``aggregate_count_window``: a mergeable accumulator (create, add, merge,
   result) over count windows.
 * ``apply_time_window``: a function over all records of a key's time window.
@@ -19,6 +20,7 @@ orders the work; the callables run inside tasks over Arrow batches.
 from __future__ import annotations
 
 import math
+import pickle
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -180,14 +182,18 @@ def reduce_records(
     order_by: str,
     fn: Callable[[dict, dict], dict],
     fields: Sequence[str],
+    stored: str | None = None,
 ) -> DataFrame:
     """Fold ``fn(state, next)`` over each key's records in ``order_by`` order.
 
     The state starts as the key's first record.  After every record, one row:
-    its ``order_by`` value and the state's ``fields``.
+    its ``order_by`` value and the state's ``fields``.  ``stored`` names a
+    boolean column that marks a key's state from an earlier run: the fold
+    goes on from it, and it gives no row.
     """
     fields = list(fields)
-    cols = list(dict.fromkeys([order_by, key, *fields]))
+    marks = [stored] if stored else []
+    cols = list(dict.fromkeys([order_by, key, *fields, *marks]))
     out_fields = [c for c in fields if c != order_by]
     schema = T.StructType([df.schema[order_by]] + [df.schema[c] for c in out_fields])
     kinds = _kinds(df.schema)
@@ -204,11 +210,13 @@ def reduce_records(
                     current_key, state = k, record
                 else:
                     state = fn(state, record)
-                rows.append((r[order_by], *[state[c] for c in out_fields]))
+                if not (stored and r[stored]):
+                    rows.append((r[order_by], *[state[c] for c in out_fields]))
             yield _to_wire(rows, schema)
 
     staged = _flags(df.select(*cols), cols)
-    ordered = staged.repartition(key).sortWithinPartitions(key, order_by)
+    first = [F.desc(name) for name in marks]
+    ordered = staged.repartition(key).sortWithinPartitions(key, *first, order_by)
     return _from_wire(ordered.mapInPandas(run, _wire_schema(schema)), schema)
 
 
@@ -223,6 +231,59 @@ class Accumulator:
     result: Callable[[Any], Any]
 
 
+def accumulate(
+    df: DataFrame,
+    groups: Sequence[str],
+    value: str,
+    acc: Accumulator,
+    result_name: str,
+    result_type: T.DataType,
+    stored: str = "acc",
+) -> DataFrame:
+    """One row per group: its columns, the accumulator of all its values (``stored``) and its result.
+
+    A row with an accumulator from an earlier run in ``stored`` is merged
+    instead of added.  Each task first combines the rows it reads, so a hot
+    group is shuffled as a few accumulators.  Accumulators must be picklable.
+    """
+    groups = list(groups)
+    if stored not in df.columns:
+        df = df.withColumn(stored, F.lit(None).cast("binary"))
+    partial = T.StructType([*(df.schema[c] for c in groups), T.StructField(stored, T.BinaryType())])
+    final = T.StructType([*partial.fields, T.StructField(result_name, result_type)])
+    kinds = _kinds(df.schema)
+
+    def combine(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            found: dict[tuple, Any] = {}
+            for r in _records(pdf, [*groups, value, stored], kinds):
+                group = tuple(r[c] for c in groups)
+                so_far = found[group] if group in found else acc.create()
+                found[group] = acc.add(so_far, r[value]) if r[stored] is None else acc.merge(so_far, pickle.loads(r[stored]))
+            yield _to_wire([(*group, pickle.dumps(part)) for group, part in found.items()], partial)
+
+    def merge(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, total = None, None
+        for pdf in batches:
+            rows = []
+            for r in _records(pdf, [*groups, stored], kinds):
+                group, part = tuple(r[c] for c in groups), pickle.loads(r[stored])
+                if group == current:
+                    total = acc.merge(total, part)
+                    continue
+                if current is not None:
+                    rows.append((*current, pickle.dumps(total), acc.result(total)))
+                current, total = group, part
+            yield _to_wire(rows, final)
+        if current is not None:
+            yield _to_wire([(*current, pickle.dumps(total), acc.result(total))], final)
+
+    staged = _flags(df.select(*groups, value, stored), [*groups, value, stored])
+    parts = _from_wire(staged.mapInPandas(combine, _wire_schema(partial)), partial)
+    ordered = _flags(parts, [*groups, stored]).repartition(*groups).sortWithinPartitions(*groups)
+    return _from_wire(ordered.mapInPandas(merge, _wire_schema(final)), final)
+
+
 def aggregate_count_window(
     df: DataFrame,
     key: str,

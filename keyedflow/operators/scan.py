@@ -30,24 +30,45 @@ from pyspark.sql import functions as F
 # Rows per block for the default split; at this size one block's window fits
 # comfortably in a task's memory and a hot key spreads over many tasks.
 DEFAULT_ROWS_PER_BLOCK = 2_000_000
+_QUANTILES = 256
 _AGG = {"sum": F.sum, "max": F.max, "min": F.min}
 _BLOCK = "_kf_block"
 _IS_ROW = "_kf_is_row"
 
 
+def _count_below(column: Column, bounds: Sequence[int]) -> Column:
+    """How many of the sorted ``bounds`` are at or below the column, by binary search."""
+
+    def search(first: int, last: int) -> Column:
+        if first == last:
+            return F.lit(first)
+        middle = (first + last) // 2
+        return F.when(column < F.lit(bounds[middle]), search(first, middle)).otherwise(search(middle + 1, last))
+
+    return search(0, len(bounds))
+
+
 def order_blocks(df: DataFrame, order_col: str, rows_per_block: int | None = DEFAULT_ROWS_PER_BLOCK) -> Column:
-    """A block number per row: equal-width ranges of the integral ``order_col``.
+    """A block number per row: ranges of the integral ``order_col`` with about ``rows_per_block`` rows.
 
-    The width comes from one small aggregate (min, max, count) over the
-    column, aiming at about ``rows_per_block`` rows per block, however many
-    blocks that takes.  None stands for the default.
+    Up to ``_QUANTILES`` ranges lie between approximate quantiles, so values
+    far from the others don't matter; where more blocks are needed, each
+    range is cut into equal widths.  None stands for the default.
     """
     lo, hi, n = df.agg(F.min(order_col), F.max(order_col), F.count(order_col)).first()
-    if not n:
-        return F.lit(0).cast("long")
     blocks = -(-n // (rows_per_block or DEFAULT_ROWS_PER_BLOCK))
-    width = (hi - lo) // blocks + 1
-    return F.expr(f"(`{order_col}` - ({int(lo)}L)) div {int(width)}L")
+    if blocks <= 1:
+        return F.lit(0).cast("long")
+    ranges = min(blocks, _QUANTILES)
+    shares = [k / ranges for k in range(1, ranges)]
+    bounds = sorted(set(df.agg(F.percentile_approx(order_col, shares, 50 * ranges)).first()[0]))
+    column, parts = F.col(order_col), -(-blocks // ranges)
+    number = _count_below(column, bounds).cast("long")
+    if parts == 1:
+        return number
+    edges = F.array(*(F.lit(int(v)).cast("long") for v in [lo, *bounds, hi + 1]))
+    start, end = (F.element_at(edges, (number + k).cast("int")) for k in (1, 2))
+    return number * parts + F.least(F.floor((column - start) / (end - start) * parts), F.lit(parts - 1))
 
 
 def running_aggregates(

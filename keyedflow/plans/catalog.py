@@ -73,6 +73,9 @@ STREAM_JOBS = {
     "count_window_avg_job": streams.count_window_avg_job,
     "event_time_window_count_job": streams.event_time_window_count_job,
     "window_count_job": streams.window_count_job,
+    "window_branches_job": streams.window_branches_job,
+    "smoothed_temperature_job": streams.smoothed_temperature_job,
+    "session_average_job": streams.session_average_job,
     "ingest_feed_job": streams.ingest_feed_job,
     "warning_episodes_job": streams.warning_episodes_job,
 }

@@ -33,23 +33,23 @@ def bad_lines(df: DataFrame) -> DataFrame:
     )
 
 
+def with_outcome(df: DataFrame) -> DataFrame:
+    """Every line with its parsed fields and, if it is bad, the ``reason``: one parse for both kinds."""
+    names = {"_kf_reason": "reason", "_kf_id": "id", "_kf_ts": "timestamp", "_kf_temp": "temperature"}
+    return parse_lines(df).withColumnsRenamed(names)
+
+
 def strict_readings(df: DataFrame) -> DataFrame:
-    """Parsed readings; any bad line fails the whole job.
+    """Parsed readings; if any line is bad, the call fails before it returns rows.
 
-    The check sits in the generator that emits each row, so it runs for every
-    line even when later steps read only some columns.
+    The lines are parsed once for the check, which ends at the first bad one,
+    and again when the rows are read.
     """
-    p = parse_lines(df)
-    failure = F.raise_error(
-        F.concat(F.lit("bad sensor line "), F.col("line_id").cast("string"), F.lit(": "), F.col("_kf_reason"))
-    )
-    return rows_where(
-        p,
-        F.col("_kf_reason").isNull(),
-        [F.col("line_id"), F.col("_kf_id").alias("id"), F.col("_kf_ts").alias("timestamp"),
-         F.col("_kf_temp").alias("temperature")],
-        otherwise=failure,
-    )
+    reason = F.col("_kf_reason")
+    bad = rows_where(parse_lines(df), reason.isNotNull(), [F.col("line_id"), reason.alias("reason")]).first()
+    if bad:
+        raise ValueError(f"bad sensor line {bad['line_id']}: {bad['reason']}")
+    return good_readings(df)
 
 
 def parse_readings(spark: SparkSession, tables_dir: str) -> DataFrame:

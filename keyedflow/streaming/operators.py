@@ -7,22 +7,23 @@ key.  Within a batch a key's rows are split into blocks as in ``operators.scan``
 so a hot key never lands in one task.  Results don't depend on where batches
 are cut and survive restarts.  Rows must arrive in order.
 
-Each function takes a streaming DataFrame and a folder for its output, state
-and checkpoint, runs until the input is used up and returns all rows emitted.
+Each function takes a DataFrame with the stream's columns and a folder for its
+output and state, and returns a ``Branch``: what to do with each micro-batch,
+and how to read all rows emitted.  ``run_branches`` runs one or several.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keyedflow.operators.rolling import best_record, running_max_value
 from keyedflow.operators.scan import DEFAULT_ROWS_PER_BLOCK, order_blocks, running_aggregates
-from keyedflow.operators.windows import SESSION_BLOCK, count_window, sessions
-from keyedflow.streaming.sinks import BatchTable, UpsertTable, available_now
+from keyedflow.operators.windows import count_window, sessions
+from keyedflow.streaming.sinks import BatchTable, Branch, UpsertTable
 
 _NEW = "_kf_new"
 
@@ -40,7 +41,7 @@ def _scan(
     output: dict[str, Column],
     left: dict[str, Column],
     rows_per_block: int | None,
-) -> DataFrame:
+) -> Branch:
     """Emit ``output`` for every row after the running aggregate ``agg`` of its key.
 
     ``left`` aggregates a key's rows to the one row that stands for them in later batches.
@@ -51,20 +52,19 @@ def _scan(
     out = BatchTable(f"{base}/out", sample.select(*columns).schema)
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        rows = _with_carried(batch, carried.read(batch.sparkSession, batch_id))
+        batch = batch.select(*df.columns)
+        rows = _with_carried(batch, carried.read_for(batch, batch_id))
         block = order_blocks(batch, order[0], rows_per_block)
         out.write_batch(running_aggregates(rows, [key], [_NEW, *order], [agg], block).where(_NEW).select(*columns), batch_id)
-        last = rows.groupBy(key).agg(*(column.alias(name) for name, column in left.items()), F.max(_NEW).alias(_NEW))
-        carried.write_batch(last.where(_NEW), batch_id)
+        carried.write_batch(rows.groupBy(key).agg(*(column.alias(name) for name, column in left.items())), batch_id)
 
-    available_now(df.writeStream.foreachBatch(fold), f"{base}/checkpoint")
-    return out.read(df.sparkSession)
+    return Branch(fold, out.read)
 
 
 def rolling_max_by(
     df: DataFrame, base: str, key: str, order: str, ts: str = "timestamp", value: str = "temperature",
     rows_per_block: int | None = DEFAULT_ROWS_PER_BLOCK,
-) -> DataFrame:
+) -> Branch:
     """Per record: its ``order`` value and the key's best record so far (key, ts, value)."""
     best = best_record(value, order, [order, ts, value])
     of_best = lambda name: F.col("_best.record").getField(name)
@@ -84,7 +84,7 @@ def _last_reduced(order: str, ts: str, value: str) -> dict[str, Column]:
 def rolling_reduce(
     df: DataFrame, base: str, key: str, order: str, ts: str = "timestamp", value: str = "temperature",
     rows_per_block: int | None = DEFAULT_ROWS_PER_BLOCK,
-) -> DataFrame:
+) -> Branch:
     """Per record: its own fields with the key's maximum value so far."""
     return _scan(
         df.select(order, key, ts, value), base, key, [order], ("_max", running_max_value(F.col(value)), "max"),
@@ -96,37 +96,36 @@ def rolling_reduce(
 
 def latest_reduce(
     df: DataFrame, base: str, key: str, order: str, ts: str = "timestamp", value: str = "temperature"
-) -> DataFrame:
+) -> Branch:
     """A table with one row per key: the ``rolling_reduce`` row of its last record."""
     df = df.select(order, key, ts, value)
     table = UpsertTable(f"{base}/table", [key], df.schema)
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        rows = _with_carried(batch, table.read(batch.sparkSession, batch_id))
-        left = [column.alias(name) for name, column in _last_reduced(order, ts, value).items()]
-        table.write_batch(rows.groupBy(key).agg(*left, F.max(_NEW).alias(_NEW)).where(_NEW), batch_id)
+        rows = _with_carried(batch.select(*df.columns), table.read_for(batch, batch_id))
+        table.write_batch(rows.groupBy(key).agg(*(column.alias(name) for name, column in _last_reduced(order, ts, value).items())), batch_id)
 
-    available_now(df.writeStream.foreachBatch(fold), f"{base}/checkpoint")
-    return table.read(df.sparkSession)
+    return Branch(fold, table.read)
 
 
 def running_word_count(
     tokens: DataFrame, base: str, order: tuple[str, str] = ("line_id", "pos"), word: str = "word",
     rows_per_block: int | None = DEFAULT_ROWS_PER_BLOCK,
-) -> DataFrame:
+) -> Branch:
     """Per token: the word's occurrences so far."""
+    counted = lambda rows: rows.select(*order, word, F.lit(1).cast("long").alias("n"))
     return _scan(
-        tokens.select(*order, word, F.lit(1).cast("long").alias("n")), base, word, order, ("count", F.col("n"), "sum"),
+        counted(tokens), base, word, order, ("count", F.col("n"), "sum"),
         {**{name: F.col(name) for name in (*order, word)}, "count": F.col("count")},
         {**{name: F.max(name) for name in order}, "n": F.sum("n")},
         rows_per_block,
-    )
+    ).of(counted)
 
 
 def count_window_avg(
     df: DataFrame, base: str, key: str, order: str, value: str = "temperature", size: int = 10, slide: int = 2,
     n_name: str = "n", out_name: str = "avg_temperature", rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
-) -> DataFrame:
+) -> Branch:
     """At every ``slide``-th record of a key, the mean of its last ``size`` values.
 
     The last ``size - 1`` records of each key are kept for the next batch, in
@@ -135,13 +134,15 @@ def count_window_avg(
     df = df.select(order, key, value)
     long = T.LongType()
     numbered = T.StructType([*df.schema.fields, T.StructField(n_name, long)])
-    carried = UpsertTable(f"{base}/state", [key, "place"], T.StructType([*numbered.fields, T.StructField("place", long)]))
+    places = T.StructType([*numbered.fields, T.StructField("place", long)])
+    carried = UpsertTable(f"{base}/state", [key, "place"], places, spread_by=[key])
     out = BatchTable(
         f"{base}/out", T.StructType([df.schema[key], T.StructField(n_name, long), df.schema[order], T.StructField(out_name, T.DoubleType())])
     )
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        last = carried.read(batch.sparkSession, batch_id).drop("place")
+        batch = batch.select(*df.columns)
+        last = carried.read_for(batch, batch_id).drop("place")
         counted = last.groupBy(key).agg(F.max(n_name).alias("_kf_n"))
         rows = _with_carried(batch.withColumn("_kf_n", F.lit(1).cast("long")), counted)
         block = order_blocks(batch, order, rows_per_block)
@@ -158,11 +159,32 @@ def count_window_avg(
         finally:
             rows.unpersist()
 
-    available_now(df.writeStream.foreachBatch(fold), f"{base}/checkpoint")
-    return out.read(df.sparkSession)
+    return Branch(fold, out.read)
+
+
+def joined_sessions(rows: DataFrame, key: str, first: str, last: str, gap: int) -> DataFrame:
+    """Add ``_kf_first``, the start of the session that a piece belongs to once all pieces are joined.
+
+    Pieces span ``first`` to ``last`` and belong together unless more than
+    ``gap`` lies between them.  Those of a batch and of a table, each more
+    than ``gap`` apart, are at most two per key and ``gap``, so a key's pieces
+    stay few however many its records are.
+    """
+    in_order = Window.partitionBy(key).orderBy(first, last)
+    reached = F.max(last).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = reached.isNull() | (F.col(first) - reached > gap)
+    marked = rows.withColumn("_kf_open", F.when(opens, F.col(first)))
+    return marked.withColumn("_kf_first", F.max("_kf_open").over(in_order.rowsBetween(Window.unboundedPreceding, 0))).drop("_kf_open")
+
 
+def _near_in_time(stored: DataFrame, fresh: DataFrame, key: str, first: str, last: str, gap: int) -> DataFrame:
+    """The stored sessions of each key that lie within the time of its fresh ones."""
+    reach = fresh.groupBy(key).agg((F.min(first) - gap).alias("_kf_from"), (F.max(last) + gap).alias("_kf_to"))
+    near = (F.col(last) >= F.col("_kf_from")) & (F.col(first) <= F.col("_kf_to"))
+    return stored.join(reach, key).where(near).drop("_kf_from", "_kf_to")
 
-def session_counts(df: DataFrame, base: str, key: str, time: str, gap: int) -> DataFrame:
+
+def session_counts(df: DataFrame, base: str, key: str, time: str, gap: int) -> Branch:
     """Sessions of every key, however late their records come: key, session_start, session_end, count.
 
     A batch's sessions are joined with the stored ones they touch.  A stored
@@ -172,33 +194,28 @@ def session_counts(df: DataFrame, base: str, key: str, time: str, gap: int) -> D
     sums = [F.max("session_end").alias("session_end"), F.sum("count").alias("count"), F.max(_NEW).alias(_NEW)]
     fields = [df.schema[key], *(T.StructField(name, T.LongType()) for name in ("session_start", "session_end", "count"))]
     schema = T.StructType([*fields, T.StructField("deleted", T.BooleanType())])
-    table = UpsertTable(f"{base}/table", [key, "session_start"], schema, bucket="session_start div 3600")
+    table = UpsertTable(f"{base}/table", [key, "session_start"], schema, spread_by=[key])
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        fresh = sessions(batch, key, F.col(time), gap)
-        stored = table.read(batch.sparkSession, batch_id).where("not deleted").drop("deleted")
-        rows = _with_carried(fresh, stored.join(fresh.select(key).distinct(), key, "left_semi")).persist()
+        fresh = sessions(batch, key, F.col(time), gap).persist()
+        stored = table.read_for(fresh, batch_id).where("not deleted").drop("deleted")
+        # A session ends ``gap`` after its last record.
+        rows = _with_carried(fresh, _near_in_time(stored, fresh, key, "session_start", "session_end", 0))
+        joined = joined_sessions(rows, key, "session_start", "session_end", 0).persist()
         try:
-            edge = lambda at, step: F.struct(F.col(at).alias("at"), F.lit(step).alias("step"))
-            edges = rows.select("*", F.inline(F.array(edge("session_start", 1), edge("session_end", -1))))
-            block = F.floor(F.col("at") / SESSION_BLOCK)
-            open_ones = running_aggregates(edges, [key], ["at", F.desc("step")], [("open", F.col("step"), "sum")], block)
-            first = [("start", F.when(F.col("open") == 1, F.col("at")), "max")]
-            joined = running_aggregates(open_ones.where("step = 1"), [key], ["at", "open"], first, block).persist()
-            live = joined.groupBy(key, F.col("start").alias("session_start")).agg(*sums).where(_NEW).withColumn("deleted", F.lit(False))
-            gone = joined.where(~F.col(_NEW) & (F.col("session_start") != F.col("start"))).withColumn("deleted", F.lit(True))
+            live = joined.groupBy(key, F.col("_kf_first").alias("session_start")).agg(*sums).where(_NEW).withColumn("deleted", F.lit(False))
+            gone = joined.where(~F.col(_NEW) & (F.col("session_start") != F.col("_kf_first"))).withColumn("deleted", F.lit(True))
             table.write_batch(live.select(*schema.names).unionByName(gone.select(*schema.names)), batch_id)
-            joined.unpersist()
         finally:
-            rows.unpersist()
+            joined.unpersist()
+            fresh.unpersist()
 
-    available_now(df.writeStream.foreachBatch(fold), f"{base}/checkpoint")
-    return table.read(df.sparkSession).where("not deleted").drop("deleted")
+    return Branch(fold, lambda spark: table.read(spark).where("not deleted").drop("deleted"))
 
 
 def episodes_above(
     df: DataFrame, base: str, key: str, order: str, value: str, limit: float, rows_per_block: int | None = DEFAULT_ROWS_PER_BLOCK
-) -> DataFrame:
+) -> Branch:
     """Longest unbroken runs of a key's records with a ``value`` above ``limit``; null and NaN are not above.
 
     Returns key, the first and last ``order`` value, ``readings``, ``max_<value>``
@@ -227,7 +244,7 @@ def episodes_above(
             above.cast("long").alias("readings"),
             F.col(value).alias(names["max"]),
         )
-        carried = still_open.read(batch.sparkSession, batch_id).where("readings > 0")
+        carried = still_open.read_for(single, batch_id).where("readings > 0")
         rows = _with_carried(single, carried)
         block = order_blocks(single, names["first"], rows_per_block)
         breaks = [("run", (F.col("readings") == 0).cast("long"), "sum")]
@@ -247,7 +264,8 @@ def episodes_above(
         finally:
             runs.unpersist()
 
-    available_now(df.writeStream.foreachBatch(fold), f"{base}/checkpoint")
-    spark = df.sparkSession
-    open_now = still_open.read(spark).where("readings > 0")
-    return ended.read(spark).withColumn("ended", F.lit(True)).unionByName(open_now.withColumn("ended", F.lit(False)))
+    def read(spark: SparkSession) -> DataFrame:
+        open_now = still_open.read(spark).where("readings > 0")
+        return ended.read(spark).withColumn("ended", F.lit(True)).unionByName(open_now.withColumn("ended", F.lit(False)))
+
+    return Branch(fold, read)

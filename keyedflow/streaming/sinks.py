@@ -10,30 +10,62 @@ take one finished folder of each batch, so nothing has to be overwritten.
 
 from __future__ import annotations
 
+import json
+import math
+import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 _BUCKET = "_kf_bucket"
+BUCKET_BYTES = 16 << 20
+_FIRST_ROWS = 500_000  # a bucket's rows in a table's first batch, whose size isn't known yet
 
 
 def available_now(writer, checkpoint: str, every: str | None = None) -> StreamingQuery:
-    """Start a query that processes all available input, then stops; wait for it.
+    """Run a query until all available input is processed.
 
     With ``every``, an interval such as ``"10 seconds"``, the query looks for
-    new input that often and keeps running; it is returned at once.
+    new input that often and runs until it is stopped.
     """
-    if every:
-        return writer.option("checkpointLocation", checkpoint).trigger(processingTime=every).start()
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
     query.awaitTermination()
     return query
 
 
+@dataclass(frozen=True)
+class Branch:
+    """What one operator does with each micro-batch, and the table that it keeps."""
+
+    fold: Callable[[DataFrame, int], None]
+    read: Callable[[SparkSession], DataFrame]
+
+    def of(self, choose: Callable[[DataFrame], DataFrame]) -> Branch:
+        """The same operator on a part of each batch."""
+        return Branch(lambda batch, batch_id: self.fold(choose(batch), batch_id), self.read)
+
+
+def run_branches(df: DataFrame, branches: Iterable[Branch], checkpoint: str, every: str | None = None) -> None:
+    """Read a stream once for several operators, which go on together after a stop."""
+    branches = list(branches)
+
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            for branch in branches:
+                branch.fold(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    available_now(df.writeStream.foreachBatch(fold), checkpoint, every)
+
+
 def create_table(df: DataFrame, path: str) -> None:
     """Write an empty table with the columns of ``df``, unless something is there."""
     df.sparkSession.createDataFrame([], df.schema).write.mode("ignore").parquet(path)
@@ -60,15 +92,29 @@ def _hadoop_path(spark: SparkSession, path: str):
     return found, found.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
-def finished_batches(spark: SparkSession, path: str) -> dict[int, tuple[str, list[str]]]:
-    """By batch number: the folder that was written to its end, and the names in it."""
-    pattern, files = _hadoop_path(spark, f"{path}/batch=*/*/*")
-    names: dict[str, list[str]] = {}
-    for status in files.globStatus(pattern) or []:
-        folder, _, name = status.getPath().toString().rpartition("/")
-        names.setdefault(folder, []).append(name)
-    done = [folder for folder in sorted(names) if "_SUCCESS" in names[folder]]
-    return {int(folder.split("/")[-2].removeprefix("batch=")): (folder, names[folder]) for folder in done}
+def replace_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` as Parquet files into the folder ``path``, in place of an earlier result there.
+
+    The files of the earlier result are moved to ``path/_earlier``, which
+    readers pass over; nothing is deleted.  The new ones are complete before
+    the first file is moved.
+    """
+    spark, run = rows.sparkSession, uuid.uuid4().hex
+    rows.write.parquet(f"{path}/_written/{run}")
+    earlier, files = _hadoop_path(spark, f"{path}/_earlier/{run}")
+    files.mkdirs(earlier)
+    for source, target in ((path, earlier), (f"{path}/_written/{run}", _hadoop_path(spark, path)[0])):
+        for status in files.globStatus(_hadoop_path(spark, f"{source}/part-*")[0]) or []:
+            if not files.rename(status.getPath(), target):
+                raise OSError(f"can't move {status.getPath().toString()} to {target.toString()}")
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def finished_batches(spark: SparkSession, path: str) -> dict[int, str]:
+    """By batch number: the folder that was written to its end."""
+    pattern, files = _hadoop_path(spark, f"{path}/batch=*/*/_SUCCESS")
+    done = sorted(status.getPath().getParent().toString() for status in files.globStatus(pattern) or [])
+    return {int(folder.split("/")[-2].removeprefix("batch=")): folder for folder in done}
 
 
 def _read(spark: SparkSession, schema: T.StructType, folders: Sequence[str]) -> DataFrame:
@@ -83,30 +129,34 @@ class BatchTable:
         self.schema = schema
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        rows.write.parquet(f"{self.path}/batch={batch_id}/{uuid.uuid4().hex}")
+        rows.select(*self.schema.names).write.parquet(f"{self.path}/batch={batch_id}/{uuid.uuid4().hex}")
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return _read(spark, self.schema, [folder for folder, _ in finished_batches(spark, self.path).values()])
+        return _read(spark, self.schema, list(finished_batches(spark, self.path).values()))
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Write ``rows`` as the newest batch and return only them; earlier results stay in their folders."""
-        spark = rows.sparkSession
-        number = max(finished_batches(spark, self.path), default=-1) + 1
-        self.write_batch(rows, number)
-        return _read(spark, self.schema, [finished_batches(spark, self.path)[number][0]])
+    def read_last(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        """Only the newest batch's rows, or the newest below ``before``."""
+        found = {n: folder for n, folder in finished_batches(spark, self.path).items() if before is None or n < before}
+        return _read(spark, self.schema, [found[max(found)]] if found else [])
 
 
 class UpsertTable:
-    """A table with one row per key, kept in buckets.
-
-    A micro-batch reads the buckets that hold its keys, replaces the rows of
-    those keys and writes these buckets to a new folder; the newest folder of
-    every bucket is the table.  Folders that this object wrote are removed
-    when no replay can need them, so storage doesn't grow with the number of
-    batches.  ``bucket`` is an integral SQL expression over the keys, by default one
-    of ``buckets`` hash buckets; time windows are best kept by time, so that
-    old ones aren't written again.  Each bucket is written as up to ``files``
-    files.  Keys must not be null.
+    """A table with one row per key, kept in buckets whose number follows its size.
+
+    A micro-batch reads and writes only the buckets that hold its keys, so its
+    cost depends on its keys and not on how many are stored.  Once the buckets
+    exceed ``bucket_bytes`` on average, the next batch spreads the table over
+    more of them.  A small file per batch says which folder holds each bucket;
+    the newest one is the table.
+
+    Rows go to buckets by their keys, or by the columns ``spread_by``.
+    ``near`` is an SQL expression over the keys, such as the hour: rows that
+    share it keep to about the square root of all buckets, so that batches
+    leave the buckets of other hours alone.
+
+    Folders that this object wrote are removed when a later batch than the one
+    that replaced them starts, as only then no replay can need them.  Keys
+    must not be null.
     """
 
     def __init__(
@@ -114,56 +164,108 @@ class UpsertTable:
         path: str,
         keys: Sequence[str],
         schema: T.StructType,
-        bucket: str | None = None,
-        buckets: int = 16,
-        files: int = 4,
+        near: str | None = None,
+        spread_by: Sequence[str] | None = None,
+        bucket_bytes: int = BUCKET_BYTES,
     ):
         self.path = path
         self.keys = list(keys)
         self.schema = schema
-        self.bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)) if bucket is None else F.expr(bucket)
-        self.files = files
-        self._written: set[str] = set()
-        self._replaced: list[str] = []
-
-    def _folders(self, spark: SparkSession, before: int | None = None) -> dict[str, str]:
-        """The newest folder of each bucket, from batches below ``before``."""
-        newest = {}
-        for number, (folder, names) in sorted(finished_batches(spark, self.path).items()):
-            if before is None or number < before:
-                newest |= {name: f"{folder}/{name}" for name in names if name.startswith(_BUCKET)}
-        return newest
+        self.near = near
+        self.spread_by = list(spread_by or keys)
+        self.bucket_bytes = bucket_bytes
+        self._written: dict[str, set[str]] = {}  # folders of this run and the buckets in them
+
+    def _bucket(self, buckets: int) -> Column:
+        own = F.xxhash64(*self.spread_by)
+        if self.near is None:
+            return F.pmod(own, F.lit(buckets))
+        return F.pmod(F.xxhash64(F.expr(self.near), F.pmod(own, F.lit(math.isqrt(buckets)))), F.lit(buckets))
+
+    def _version(self, spark: SparkSession, before: int | None = None) -> dict:
+        """Of the newest batch, or the newest below ``before``: the number of buckets, and each one's folder and size."""
+        pattern, files = _hadoop_path(spark, f"{self.path}/versions/*.json")
+        names = sorted(status.getPath().getName() for status in files.globStatus(pattern) or [])
+        names = [name for name in names if before is None or int(name.split(".")[0]) < before]
+        if not names:
+            return {"buckets": 0, "folders": {}}
+        stream = files.open(_hadoop_path(spark, f"{self.path}/versions/{names[-1]}")[0])
+        try:
+            return json.loads(spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+
+    def _write_version(self, spark: SparkSession, batch_id: int, version: dict) -> None:
+        name = f"{batch_id:012d}.{time.time_ns():020d}"
+        path, files = _hadoop_path(spark, f"{self.path}/versions/{name}.unfinished")
+        stream = files.create(path)
+        stream.write(bytearray(json.dumps(version).encode()))
+        stream.close()
+        files.rename(path, _hadoop_path(spark, f"{self.path}/versions/{name}.json")[0])
+
+    def _rows(self, spark: SparkSession, version: dict, buckets: Iterable[str]) -> DataFrame:
+        found = [(version["folders"][b][0], b) for b in buckets if b in version["folders"]]
+        return _read(spark, self.schema, [f"{self.path}/data/{name}/{_BUCKET}={b}" for name, b in found])
+
+    def _touched(self, rows: DataFrame, buckets: int) -> list[str]:
+        return [str(row[0]) for row in rows.select(self._bucket(buckets)).distinct().collect()] if buckets else []
 
     def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
         """The table now, or as it was before a batch."""
-        return _read(spark, self.schema, list(self._folders(spark, before).values()))
+        version = self._version(spark, before)
+        return self._rows(spark, version, version["folders"])
+
+    def read_for(self, rows: DataFrame, before: int) -> DataFrame:
+        """What was stored before a batch for the ``spread_by`` values in ``rows``."""
+        version = self._version(rows.sparkSession, before)
+        wanted = rows.select(*self.spread_by).distinct()
+        stored = self._rows(rows.sparkSession, version, self._touched(wanted, version["buckets"]))
+        return stored.join(wanted, self.spread_by, "left_semi")
 
     def write_batch(self, changes: DataFrame, batch_id: int) -> None:
         """Put ``changes``, at most one row per key, in place of the rows with their keys."""
         spark = changes.sparkSession
-        self._remove_replaced(spark)
+        old = self._version(spark, batch_id)
+        self._remove_replaced(spark, old, batch_id)
         changes = changes.select(*self.schema.names).persist()
         try:
-            touched = [f"{_BUCKET}={row[0]}" for row in changes.select(self.bucket).distinct().collect()]
-            folders = self._folders(spark, batch_id)
-            old = [folders[name] for name in touched if name in folders]
-            kept = _read(spark, self.schema, old).join(changes, self.keys, "left_anti").select(*self.schema.names)
-            rows = kept.unionByName(changes).withColumn(_BUCKET, self.bucket)
-            name = uuid.uuid4().hex
-            rows.repartition(_BUCKET, F.pmod(F.hash(*self.keys), F.lit(self.files))).write.partitionBy(_BUCKET).parquet(
-                f"{self.path}/batch={batch_id}/{name}"
-            )
-            self._written.add(name)
-            self._replaced = old
+            buckets, stored = old["buckets"], sum(size for _, size in old["folders"].values())
+            if not buckets:
+                buckets = changes.count() // _FIRST_ROWS + 1
+            elif stored > buckets * self.bucket_bytes:
+                buckets = 2 * stored // self.bucket_bytes
+            spread_anew = buckets != old["buckets"]
+            touched = list(old["folders"]) if spread_anew else self._touched(changes, buckets)
+            kept = self._rows(spark, old, touched).join(changes, self.keys, "left_anti").select(*self.schema.names)
+            rows = kept.unionByName(changes).withColumn(_BUCKET, self._bucket(buckets))
+            name = f"{batch_id}-{uuid.uuid4().hex}"
+            rows.repartition(_BUCKET).write.partitionBy(_BUCKET).parquet(f"{self.path}/data/{name}")
+            pattern, files = _hadoop_path(spark, f"{self.path}/data/{name}/{_BUCKET}=*/*.parquet")
+            sizes: dict[str, int] = {}
+            for status in files.globStatus(pattern) or []:
+                bucket = status.getPath().getParent().getName().removeprefix(f"{_BUCKET}=")
+                sizes[bucket] = sizes.get(bucket, 0) + status.getLen()
+            self._written[name] = set(sizes)
+            folders = {b: place for b, place in old["folders"].items() if b not in touched}
+            self._write_version(spark, batch_id, {"buckets": buckets, "folders": folders | {b: (name, n) for b, n in sizes.items()}})
         finally:
             changes.unpersist()
 
-    def _remove_replaced(self, spark: SparkSession) -> None:
-        for folder in self._replaced:
-            if folder.split("/")[-2] in self._written:
-                path, files = _hadoop_path(spark, folder)
+    def _remove_replaced(self, spark: SparkSession, version: dict, batch_id: int) -> None:
+        """Delete what this run wrote in earlier batches and ``version`` no longer holds."""
+        live = {(name, bucket) for bucket, (name, _) in version["folders"].items()}
+        for name, buckets in list(self._written.items()):
+            gone = {bucket for bucket in buckets if (name, bucket) not in live}
+            if int(name.split("-")[0]) >= batch_id or not (gone or not buckets):
+                continue
+            whole = gone == buckets
+            for part in [""] if whole else [f"/{_BUCKET}={bucket}" for bucket in gone]:
+                path, files = _hadoop_path(spark, f"{self.path}/data/{name}{part}")
                 files.delete(path, True)
-        self._replaced = []
+            self._written[name] = buckets - gone
+            if whole:
+                del self._written[name]
 
-    def run(self, df: DataFrame, checkpoint: str, mode: str = "update") -> StreamingQuery:
-        return available_now(df.writeStream.outputMode(mode).foreachBatch(self.write_batch), checkpoint)
+    def branch(self) -> Branch:
+        """Keeps the newest row of each key of a stream of changes."""
+        return Branch(self.write_batch, self.read)

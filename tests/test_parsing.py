@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from keyedflow.functions.render import reading_text
 from keyedflow.operators import routing
-from keyedflow.plans import feed, readings
-from keyedflow.sources.text import read_text_folder
-from keyedflow.streaming.sinks import run_to_files
+from keyedflow.plans import feed, readings, streams
+from keyedflow.sources.text import numbered_lines, read_text_folder
 
 DOUBLE = re.compile(
     r"[+-]?(NaN|Infinity|(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[fFdD]?)"
@@ -107,8 +106,8 @@ def test_parser_matches_plain_python_on_feed(spark, folder):
 
 def test_strict_parse_fails_on_a_bad_line_even_when_pruned(spark):
     df = spark.createDataFrame([(1, "a,1,2.5"), (2, "bad")], "line_id long, line string")
-    with pytest.raises(Exception):
-        feed.strict_readings(df).select("id").collect()
+    with pytest.raises(ValueError, match="bad sensor line 2"):
+        feed.strict_readings(df).select("id").limit(1)
     good = spark.createDataFrame([(1, "a,1,2.5")], "line_id long, line string")
     assert feed.strict_readings(good).count() == 1
 
@@ -180,9 +179,12 @@ def test_text_folder_in_batch_and_as_a_stream(spark, tmp_path):
     (tmp_path / "in/a.txt").write_bytes(b"s1,1,2.5\r\n\r\n s2,2,3\rx\ns1,3,4.5")
     (tmp_path / "in/sub/b.txt").write_bytes("s\u2028,4,5\n".encode())
     want = ["", " s2,2,3\rx", "s1,1,2.5", "s1,3,4.5", "s\u2028,4,5"]
-    assert sorted(r["line"] for r in read_text_folder(spark, f"{tmp_path}/in").collect()) == want
-    stream = read_text_folder(spark, f"{tmp_path}/in", stream=True)
-    query = run_to_files(stream, f"{tmp_path}/out", f"{tmp_path}/checkpoint", every="1 second")
+    assert sorted(r["line"] for r in numbered_lines(read_text_folder(spark, f"{tmp_path}/in")).collect()) == want
+    watched = streams.watch_text_folder(spark, f"{tmp_path}/in", out_dir=f"{tmp_path}/watched")
+    assert sorted(r["line"] for r in watched.collect()) == want
+    stream = read_text_folder(spark, f"{tmp_path}/in", stream=True).select(F.regexp_replace("value", r"\r\z", "").alias("line"))
+    writer = stream.writeStream.format("parquet").option("path", f"{tmp_path}/out").option("checkpointLocation", f"{tmp_path}/checkpoint")
+    query = writer.trigger(processingTime="1 second").start()
     try:
         query.processAllAvailable()
         assert query.isActive

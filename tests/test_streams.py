@@ -192,14 +192,20 @@ def test_warning_episodes_job_equals_a_plain_walk(spark, odd_dir, feed_parts):
 
 def test_upsert_table_replaces_rows_and_removes_old_folders(spark, tmp_path):
     schema = "id string, n long"
-    table = UpsertTable(f"{tmp_path}/table", ["id"], spark.createDataFrame([], schema).schema, buckets=2, files=1)
+    table = UpsertTable(f"{tmp_path}/table", ["id"], spark.createDataFrame([], schema).schema, bucket_bytes=1000)
     for batch in range(6):
         table.write_batch(spark.createDataFrame([("a", batch), (f"b{batch}", batch)], schema), batch)
     want = [("a", 5), *((f"b{n}", n) for n in range(6))]
     assert_same_rows(spark_rows(table.read(spark)), want)
     table.write_batch(spark.createDataFrame([("a", 5), ("b5", 5)], schema), 5)  # a replay
     assert_same_rows(spark_rows(UpsertTable(table.path, ["id"], table.schema).read(spark)), want)
-    assert len(list((tmp_path / "table").glob("batch=*/*/_kf_bucket=*"))) <= 6
+    again = UpsertTable(table.path, ["id"], table.schema)
+    for batch in range(5):
+        table.write_batch(spark.createDataFrame([("a", 5), ("b5", 5)], schema), 5)
+        assert_same_rows(spark_rows(again.read(spark)), want)
+    table.write_batch(spark.createDataFrame([("a", 6)], schema), 6)
+    assert_same_rows(spark_rows(again.read(spark)), [("a", 6), *want[1:]])
+    assert len(list((tmp_path / "table" / "data").glob("*"))) <= 12
 
 
 def test_sessions_joined_by_a_late_reading_leave_a_deleted_row(spark, tmp_path):
