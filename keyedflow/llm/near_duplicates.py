@@ -4,10 +4,12 @@ Every text becomes the set of its word shingles and a signature of
 ``CHUNKS * CHUNK`` MinHash values, each cut to 16 bits.  Two signatures that
 differ in fewer than ``2 * CHUNKS`` places differ in at most one place in some
 chunk (pigeonhole), so every chunk is indexed once for each place left out:
-all pairs under that distance meet in a bucket.  Documents whose buckets
-overlap form a candidate cluster, in which links are confirmed on the full
-shingle sets.  A pair at exactly the threshold of 0.8 differs in 12 of 60
-places on average and misses every bucket with a chance below 1 in 10,000.
+all pairs under that distance meet in a bucket.  There, signatures are compared,
+and those that differ in at most ``NEAR`` places are candidates; texts that only
+share a template differ in more.  Candidates that hang together form a cluster,
+in which links are confirmed on the full shingle sets.  A pair at exactly the
+threshold of 0.8 differs in 12 of 60 places on average; it misses every bucket,
+or differs in more than ``NEAR``, with a chance below 1 in 5,000.
 
 Texts with equal shingle sets are joined first, so copies cost one row.  In a
 cluster, documents that a link has reached are not searched again, and only
@@ -28,6 +30,9 @@ from pyspark.sql import functions as F
 from keyedflow.llm.common import NOT_SPACE, mix, stored, text_chunks, word_hashes
 
 CHUNKS, CHUNK = 10, 6
+NEAR = 25
+# Rows of a bucket compared with each other in a task, and of all buckets in one.
+BUCKET_ROWS, TASK_ROWS = 20_000, 100_000
 BLOCK_BYTES = 32 << 20
 
 
@@ -75,21 +80,78 @@ def _described(words: int):
                 filled.append(len(shingles) > 0)
                 if len(shingles):
                     signatures.append(signature(shingles))
-            keys = bucket_keys(np.array(signatures, np.uint64).reshape(-1, CHUNKS * CHUNK)).view(np.int64)
+            signatures = np.array(signatures, np.uint64).reshape(-1, CHUNKS * CHUNK)
+            keys = bucket_keys(signatures).view(np.int64)
+            written = iter(signatures.astype(np.uint16))
             ends = np.concatenate([[0], np.cumsum(np.where(filled, keys.shape[1], 0))])
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
                     pa.array(sizes, pa.int64()),
                     pa.array(digests, pa.binary()),
+                    pa.array([next(written).tobytes() if full else None for full in filled], pa.binary()),
                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys.ravel())),
                 ],
-                ["doc_id", "n_shingles", "digest", "keys"],
+                ["doc_id", "n_shingles", "digest", "signature", "keys"],
             )
 
     return run
 
 
+def near_roots(signatures: np.ndarray, near: int = NEAR) -> np.ndarray:
+    """For each signature, the number of one that steps of at most ``near`` differing places lead to."""
+    roots, left = np.full(len(signatures), -1), np.arange(len(signatures))
+    while len(left):
+        root, left = left[0], left[1:]
+        roots[root], queue = root, [root]
+        while queue and len(left):
+            found = (signatures[left] != signatures[queue.pop()]).sum(axis=1) <= near
+            roots[left[found]] = root
+            queue.extend(left[found].tolist())
+            left = left[~found]
+    return roots
+
+
+def _candidates(table: pa.Table) -> pa.Table:
+    """Links between the documents of each bucket whose signatures are near each other."""
+    table = table.sort_by([("bucket", "ascending"), ("first_id", "ascending")])
+    buckets, ids = table.column("bucket").to_numpy(), table.column("first_id").to_numpy()
+    signatures = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint16).reshape(len(ids), -1)
+    starts = np.flatnonzero(np.diff(buckets, prepend=~buckets[0]))
+    sizes = np.diff(starts, append=len(buckets))
+    pairs = starts[sizes == 2]
+    roots = np.arange(len(ids))
+    close = (signatures[pairs] != signatures[pairs + 1]).sum(axis=1) <= NEAR
+    roots[pairs[close] + 1] = pairs[close]
+    for start, size in zip(starts[sizes > 2], sizes[sizes > 2]):
+        roots[start : start + size] = start + near_roots(signatures[start : start + size])
+    links = np.unique(np.column_stack([ids, ids[roots]])[roots != np.arange(len(ids))], axis=0)
+    return pa.table({"u": links[:, 0], "v": links[:, 1]})
+
+
+def candidate_links(texts: DataFrame) -> DataFrame:
+    """``u, v`` for ``texts(first_id, keys, signature)``: enough pairs under ``NEAR`` to connect all of them.
+
+    A bucket with more than ``BUCKET_ROWS`` documents is cut into blocks, and
+    each pair of blocks is compared by itself.
+    """
+    texts = texts.where("first_id is not null")
+    buckets = texts.select("first_id", F.explode("keys").alias("key"))
+    shared = buckets.groupBy("key").agg(F.count("key").alias("n")).where("n > 1")
+    blocks = F.ceil(F.col("n") / BUCKET_ROWS).cast("int").alias("blocks")
+    members = stored(buckets.join(shared.select("key", blocks).hint("merge"), "key"), "buckets")
+    members = members.join(texts.select("first_id", "signature"), "first_id")
+    own = F.pmod(F.xxhash64("first_id"), F.col("blocks")).cast("int")
+    members = members.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    bucket = F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("bucket")
+    tasks = members.count() // TASK_ROWS + 1
+    return (
+        members.select("first_id", "signature", bucket)
+        .groupBy(F.pmod("bucket", F.lit(tasks)).alias("task"))
+        .applyInArrow(_candidates, "u long, v long")
+    )
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``id, component`` of every node of ``edges(u, v)`` with a smaller neighbour.
 
@@ -197,13 +259,12 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, bl
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     all_docs = stored(
-        docs.mapInArrow(_described(words), "doc_id long, n_shingles long, digest binary, keys array<long>"), "signatures"
+        docs.mapInArrow(_described(words), "doc_id long, n_shingles long, digest binary, signature binary, keys array<long>"), "signatures"
     )
     same = all_docs.where("n_shingles > 0").groupBy("digest")
-    texts = stored(same.agg(F.min("doc_id").alias("first_id"), F.first("keys").alias("keys"), F.first("n_shingles").alias("n")), "texts")
-    buckets = texts.where("first_id is not null").select("first_id", F.explode("keys").alias("key"))
-    heads = buckets.groupBy("key").agg(F.min("first_id").alias("head"), F.count("key").alias("n")).where("n > 1")
-    candidates = buckets.join(heads.hint("merge"), "key").select(F.col("first_id").alias("u"), F.col("head").alias("v"))
+    kept = [F.first(name).alias(name) for name in ("keys", "signature")]
+    texts = stored(same.agg(F.min("doc_id").alias("first_id"), *kept, F.first("n_shingles").alias("n")), "texts")
+    candidates = candidate_links(texts)
     clusters = connected_components(candidates)
     members = clusters.union(clusters.select("component", "component").distinct())
     sized = members.join(texts.select(F.col("first_id").alias("id"), "n"), "id")
