@@ -2,7 +2,7 @@
 
 Each function takes ``(spark, tables_dir)`` and returns a DataFrame.  The
 folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id,
-quality), ``pages`` (page_id, url) and ``benchmark`` (item_id, text) as Parquet.
+quality), ``pages`` (page_id, url, html) and ``benchmark`` (item_id, text) as Parquet.
 """
 
 from __future__ import annotations
@@ -31,7 +31,6 @@ from keyedflow.llm import (
 from keyedflow.llm.common import read_corpus
 
 URL_RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
-SPAM_TERMS = ("casino", "pills", "bets", "ads", "viagra", "jackpot")
 SHARDS = 24
 
 
@@ -107,8 +106,9 @@ def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Which pages to read, by URL rules and by what is known of similar URLs."""
-    return url_filter.judge_urls(read_corpus(spark, tables_dir, "pages"), URL_RULES, SPAM_TERMS)
+    """Which pages to read, by URL rules and by how good the texts behind similar URLs are."""
+    junk = url_filter.is_junk(url_filter.page_text(F.col("html")))
+    return url_filter.judge_urls(read_corpus(spark, tables_dir, "pages"), URL_RULES, junk)
 
 
 def _cleaned(batches):
