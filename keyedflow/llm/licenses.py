@@ -26,6 +26,7 @@ EQUIVALENTS = (
 )
 COPYRIGHT_LINE = r"(?m)^[^\p{L}\n(©]*(copyright *(\(c\)|©|[0-9]{4})|(\(c\)|©) *[0-9]{4})[^\n]*$"
 RESERVED = "all rights reserved"
+FEW_DIGESTS = 1_000_000  # about 50 MB when broadcast
 # Notices that put a text under a licence, each on one line or broken once where "\n" stands.
 NOTICES = {
     "MIT": ("Released under the MIT License.", "Licensed under the MIT License."),
@@ -154,12 +155,17 @@ def license_scan(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     null and empty where nothing matches, as for null and empty texts.  Rows
     with one ``doc_id`` share the findings.
     """
-    known = known if known is not None else known_licenses(docs.sparkSession)
+    known = (known if known is not None else known_licenses(docs.sparkSession)).select("license", "digest")
+    if known.count() <= FEW_DIGESTS:
+        known = F.broadcast(known)
     lines = canonical_lines(F.col("text"))
-    pairs = lambda x: F.zip_with(x, F.slice(x, 2, F.size(x)), lambda a, b: F.md5(F.concat(a, F.lit("\n"), b)))
-    digests = F.transform(F.array(lines), lambda x: F.concat(F.array(text_digest(x)), F.transform(x, F.md5), pairs(x)))[0]
+    # Blank lines match nothing and aren't looked up.
+    own = lambda line: F.when(line != "", F.md5(line))
+    pairs = lambda x: F.zip_with(x, F.slice(x, 2, F.size(x)), lambda a, b: F.when((a != "") & (b != ""), F.md5(F.concat(a, F.lit("\n"), b))))
+    digests = F.transform(F.array(lines), lambda x: F.concat(F.array(text_digest(x)), F.transform(x, own), pairs(x)))[0]
     found = (
         docs.select("doc_id", F.posexplode(digests).alias("line", "digest"))
+        .where("digest is not null")
         .join(known, "digest")
         .groupBy("doc_id")
         .agg(
