@@ -9,9 +9,10 @@ columns of ``documents``, to which the last adds ``shard`` and ``slot``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from keyedflow.llm import classifier, contamination, jobs, mixing, near_duplicates, sharding
-from keyedflow.llm.common import read_corpus, stored
+from keyedflow.llm.common import ROW_ID, read_corpus, stored, with_row_ids
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -20,18 +21,30 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     return scored.where("quality_score >= 0.5").select(*docs.columns)
 
 
+def _identified(docs: DataFrame) -> DataFrame:
+    """Documents without ``doc_id`` get one of their own, above all others, so that they too can be removed."""
+    own = F.shiftrightunsigned(ROW_ID, 2) + F.lit(1 << 62)
+    return with_row_ids(docs).withColumn(ROW_ID, F.coalesce(F.col("doc_id").cast("long"), own))
+
+
+def _without(docs: DataFrame, removed: DataFrame, columns: list[str]) -> DataFrame:
+    removed = stored(removed.select(F.col("doc_id").alias(ROW_ID)).distinct(), "removed")
+    return docs.join(removed.hint("merge"), ROW_ID, "left_anti").select(*columns)
+
+
 def keep_one_copy(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Leaves one document of each group of near copies, by five-word shingles."""
-    groups = near_duplicates.near_duplicate_groups(docs)
-    copies = groups.where("not kept").select("doc_id").distinct()
-    return docs.join(copies.hint("merge"), "doc_id", "left_anti").select(*docs.columns)
+    rows = _identified(docs)
+    groups = near_duplicates.near_duplicate_groups(rows.select(F.col(ROW_ID).alias("doc_id"), "text"))
+    return _without(rows, groups.where("not kept"), docs.columns)
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Leaves out documents that repeat ten or more words of a benchmark item."""
-    matches = contamination.benchmark_matches(docs, read_corpus(spark, tables_dir, "benchmark"))
-    hit = stored(matches.where("n_hit > 0").select("doc_id").distinct(), "contaminated")
-    return docs.join(hit.hint("merge"), "doc_id", "left_anti").select(*docs.columns)
+    rows = _identified(docs)
+    benchmark = read_corpus(spark, tables_dir, "benchmark")
+    matches = contamination.benchmark_matches(rows.select(F.col(ROW_ID).alias("doc_id"), "text"), benchmark)
+    return _without(rows, matches.where("n_hit > 0"), docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -40,8 +53,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def write_shards(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents with their shard of equal bytes and their place there."""
-    return sharding.equal_byte_shards(docs, jobs.SHARDS)
+    """The documents with their shard of equal bytes and their place there, repeats far from each other."""
+    return sharding.equal_byte_shards(with_row_ids(docs), jobs.SHARDS, row_id=ROW_ID)
 
 
 STAGES = [

@@ -6,7 +6,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from keyedflow.session import work_dir
 
@@ -33,6 +35,22 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+ROW_ID = "_row_id"
+
+
+def with_row_ids(docs: DataFrame) -> DataFrame:
+    """Add ``ROW_ID``, which tells any two rows apart and stays the same however often they are read.
+
+    It comes from a row's place in its Parquet file; rows that come from
+    elsewhere are stored first.
+    """
+    try:
+        docs.select("_metadata.row_index")
+    except AnalysisException:
+        docs = stored(docs, "rows")
+    return docs.select("*", F.xxhash64("_metadata.file_path", "_metadata.row_index").alias(ROW_ID))
+
+
 def byte_mask(members: bytes) -> np.ndarray:
     """Lookup table over byte values: True for those in ``members``."""
     mask = np.zeros(256, bool)

@@ -104,7 +104,7 @@ def mix_sources(
     whole = F.floor("passes").cast("int")
     times = whole + F.when(F.col("cut").isNull(), 0).otherwise((F.col("_place") < F.col("cut")).cast("int"))
     read = (
-        docs.withColumns({"source_key": key, "_place": place})
+        docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), key.alias("source_key"), place.alias("_place"))
         .join(quotas, "source_key")
         .withColumn("mix_pass", F.explode(F.when(times > 0, F.sequence(F.lit(0), times - 1)).otherwise(F.array().cast("array<int>"))))
     )
@@ -114,4 +114,4 @@ def mix_sources(
             "mix_block": F.least(F.floor(progress * n_blocks), F.lit(n_blocks - 1)),
             "mix_place": F.xxhash64(F.lit("order"), "_place", "mix_pass"),
         }
-    ).select(*(docs[c] for c in docs.columns), "mix_pass", "mix_block", "mix_place")
+    ).select("row.*", "mix_pass", "mix_block", "mix_place")

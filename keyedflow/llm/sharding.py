@@ -66,7 +66,9 @@ def find_splitters(sized: DataFrame, shards: int, tolerance: float) -> list[int]
     return [found.get(target, 0) for target in targets]
 
 
-def equal_byte_shards(docs: DataFrame, shards: int, tolerance: float = 0.002, overhead: int = 8) -> DataFrame:
+def equal_byte_shards(
+    docs: DataFrame, shards: int, tolerance: float = 0.002, overhead: int = 8, row_id: str | None = None
+) -> DataFrame:
     """Every row of ``docs(doc_id, text)`` with all its columns, its ``shard`` and its ``slot`` there.
 
     A row counts as its text's bytes in UTF-8 (null: none) plus ``overhead``;
@@ -74,7 +76,9 @@ def equal_byte_shards(docs: DataFrame, shards: int, tolerance: float = 0.002, ov
     numbers the rows of a shard from 0 without gaps, in an order that mixes
     its texts.  Equal texts share a shard unless a boundary falls among them.
     Repeated rows are rows of their own.  An empty table gives no rows.
-    Columns of the two names are replaced.
+    Columns of the two names are replaced.  ``row_id`` names a column that tells
+    repeated rows apart; it spreads them over the slots of their shard and is
+    left out of the result.
 
     ``docs`` is read twice, for the keys and for the rows themselves, and must
     give the same rows both times.  The rows are moved once.
@@ -83,7 +87,7 @@ def equal_byte_shards(docs: DataFrame, shards: int, tolerance: float = 0.002, ov
     text = F.coalesce("text", F.lit(""))
     key = sort_key(text, F.col("doc_id"))
     size = (F.octet_length(text) + overhead).cast("long")
-    keys = {"key": key, "order": F.xxhash64("doc_id", key)}
+    keys = {"key": key, "order": F.xxhash64("doc_id", key, *([row_id] if row_id else []))}
     sized = stored(docs.select(size.alias("size"), *(c.alias(name) for name, c in keys.items())), "shard_keys")
     shard = sum((F.when(F.col("key") >= bound, 1).otherwise(0) for bound in find_splitters(sized, shards, tolerance)), F.lit(0))
     n_rows, n_bytes = sized.agg(F.count("size"), F.coalesce(F.sum("size"), F.lit(0))).first()
@@ -93,7 +97,7 @@ def equal_byte_shards(docs: DataFrame, shards: int, tolerance: float = 0.002, ov
     counts = sized.withColumns(dealt).groupBy("shard", "block").agg(F.count("size").alias("n"))
     firsts = counts.select("shard", "block", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first"))
     inside = Window.partitionBy("shard", "block").orderBy("order", "key")
-    rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), *(c.alias(name) for name, c in keys.items()))
+    rows = docs.select(F.struct(*(docs[c] for c in docs.columns if c != row_id)).alias("row"), *(c.alias(name) for name, c in keys.items()))
     return (
         rows.withColumns(dealt)
         .withColumn("place", F.row_number().over(inside))

@@ -7,15 +7,19 @@ from keyedflow.llm import (
     contamination,
     licenses,
     line_dedup,
+    manifest,
     mixing,
     near_duplicates,
+    periodic_runs,
     personal_data,
     quality_rules,
     sharding,
     url_filter,
 )
 
-SCHEMA = "doc_id long, text string, lang string, source string, label int, score double, n_words long, size long, shard int, key string, digest string"
+# Names that the operators use themselves.
+CLASHING = "passes int, cut int, source_key string, row int, block int, bad int, hits int, ids int, tree int, runs int"
+SCHEMA = "doc_id long, text string, lang string, source string, label int, score double, n_words long, size long, shard int, key string, digest string, " + CLASHING
 
 
 TEXTS = [(1, None), (2, ""), (3, "word " * 60_000), (4, "tie tie tie"), (5, "tie tie tie"), (5, "tie tie tie"), (None, "no id"), (6, "a" * 300_000)]
@@ -23,7 +27,7 @@ TEXTS = [(1, None), (2, ""), (3, "word " * 60_000), (4, "tie tie tie"), (5, "tie
 
 @pytest.fixture(scope="module")
 def odd(spark):
-    rows = [(i, text, None, None, i and i % 2, 1.5, 9, 9, 9, "k", "d") for i, text in TEXTS]
+    rows = [(i, text, None, None, i and i % 2, 1.5, 9, 9, 9, "k", "d", 1, 1, "s", *[1] * 7) for i, text in TEXTS]
     return spark.createDataFrame(rows, SCHEMA)
 
 
@@ -36,10 +40,12 @@ OPERATORS = {
     "contamination": (lambda d: contamination.benchmark_matches(d, _items(d)), 8),
     "licenses": (licenses.license_scan, 8),
     "lines": (line_dedup.repeated_line_bitmaps, 6),
+    "manifest": (lambda d: manifest.merkle_manifest(d, fields=["doc_id", "text"]), 8),
     "mixing": (mixing.mix_sources, 8),
     "near copies": (near_duplicates.near_duplicate_groups, 8),
     "personal data": (personal_data.personal_data, 8),
     "quality": (quality_rules.quality_verdicts, 8),
+    "runs": (periodic_runs.repeated_runs, 8),
     "shards": (lambda d: sharding.equal_byte_shards(d, 3), 8),
     "urls": (lambda d: url_filter.judge_urls(d.selectExpr("doc_id page_id", "text url", "source host", "key path"), [("block", "net/")]), 8),
 }

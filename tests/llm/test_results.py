@@ -8,6 +8,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from keyedflow.llm import (
     contamination,
@@ -85,6 +86,30 @@ def test_near_duplicates_match_all_pairs(docs, words, block_bytes):
     assert len(set(g for _, g in wanted.values())) < len(wanted) - 5
 
 
+def test_a_shared_template_makes_no_candidates(spark, monkeypatch):
+    rng = random.Random(9)
+    invented = lambda n: " ".join(f"w{rng.randrange(10**9)}" for _ in range(n))
+    template = invented(100)
+    rows = [(k, f"{template} {invented(95)}") for k in range(1500)]  # Jaccard similarity 0.34
+    near = [(2000 + k, f"{template} {rows[k][1].split(' ', 100)[100]} end{k}") for k in range(20)]
+    docs = spark.createDataFrame(rows + near, "doc_id long, text string")
+    sizes, plain = [], near_duplicates.connected_components
+    monkeypatch.setattr(near_duplicates, "connected_components", lambda links: sizes.append(plain(links)) or sizes[-1])
+    found = by_id(near_duplicates.near_duplicate_groups(docs))
+    assert all(found[i]["component_id"] == i % 2000 for i in found)
+    clusters = Counter(r["component"] for r in sizes[0].collect())
+    assert len(clusters) >= 20 and max(clusters.values()) <= 3
+
+
+@pytest.mark.parametrize("rows", [3, 20_000])
+def test_candidates_of_large_buckets(docs, monkeypatch, rows):
+    monkeypatch.setattr(near_duplicates, "BUCKET_ROWS", rows)
+    monkeypatch.setattr(near_duplicates, "TASK_ROWS", 50)
+    wanted = plain_groups([(r["doc_id"], r["text"]) for r in docs.collect()], 2, 80)
+    got = by_id(near_duplicates.near_duplicate_groups(docs, 2))
+    assert {i: r["component_id"] for i, r in got.items()} == {i: group for i, (_, group) in wanted.items()}
+
+
 def test_benchmark_matches(spark, docs):
     rows = docs.collect()
     passage = next(r["text"] for r in rows if r["text"] and len(r["text"].split()) > 30).split()
@@ -236,11 +261,23 @@ def test_licenses(spark):
     assert [(found[i]["license"], found[i]["notices"]) for i in (1, 2, 3)] == [("invented", []), (None, []), (None, ["MIT", "all rights reserved"])]
 
 
+def spam():
+    return F.col("url").rlike("casino")
+
+
+def test_text_of_a_page_tells_junk(spark):
+    page = "<html><head><title>$$$ %%%</title></head><body><nav>### ***</nav><!-- a > b --><p>{}&amp;</p><script>x='</p>'; {{}}</script></body>"
+    texts_ = ["Plain words, 5 % of them odd.", "Buy%%% now*** and###", "", "one $ in five words"]
+    pages = spark.createDataFrame([(page.format(text),) for text in texts_] + [(None,)], "html string")
+    found = [r[0] for r in pages.select(url_filter.is_junk(url_filter.page_text(F.col("html")))).collect()]
+    assert found == [False, True, None, False, None]
+
+
 def test_url_rules_and_templates(spark):
     urls = ["http://A.b.NET/x?y", "https://www.example.net/en/1", "http://x.example.com/de/", "org/fr/", "http://a.org/fr/2#t", "http://a.net", None]
     urls += [f"http://casino-{k % 2}.example.com/en/{k}.html" for k in range(30)] + [f"http://calm.example.com/en/{k}" for k in range(30)]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
-    found = {r["page_id"]: r for r in url_filter.judge_urls(pages, jobs.URL_RULES, jobs.SPAM_TERMS).collect()}
+    found = {r["page_id"]: r for r in url_filter.judge_urls(pages, jobs.URL_RULES, spam()).collect()}
     assert [found[k]["rule"] for k in range(7)] == ["net/", "example.net/en/", "example.com/de/", None, "org/fr/", None, None]
     assert [found[k]["verdict"] for k in range(7)] == ["block", "allow", "block", "allow", "allow", "allow", "allow"]
     assert (found[0]["host"], found[0]["path"], found[3]["host"], found[6]["path"]) == ("a.b.net", "/x", "", "")
@@ -251,7 +288,7 @@ def test_url_rules_and_templates(spark):
 def test_a_host_with_many_path_names_is_not_one_task(spark):
     name = lambda k: "".join(chr(97 + int(d)) for d in str(k))
     urls = [f"http://wide.example.com/{name(k)}/{'casino' if k % 2 else 'calm'}" for k in range(200)]
-    judged = url_filter.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), [], jobs.SPAM_TERMS)
+    judged = url_filter.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), [], spam())
     assert {(r["page_id"] % 2, r["verdict"]) for r in judged.collect()} == {(0, "allow"), (1, "block")}
     # A window by host would bring all paths of a host to one task.
     assert "Window" not in judged._jdf.queryExecution().toString()
@@ -262,7 +299,7 @@ def test_urls_are_judged_at_any_depth_and_width(spark):
     name = lambda k: "".join(chr(97 + int(d)) for d in str(k))
     wide = [f"http://wide.example.com/{name(k)}/{'casino' if k % 2 else 'calm'}-{j}" for k in range(60) for j in range(12)]
     pages = spark.createDataFrame(list(enumerate([*deep, "http://deep.example.com/a/b/c/x/plain", *wide, "http://wide.example.com/b/plain"])), "page_id long, url string")
-    found = url_filter.judge_urls(pages, [], jobs.SPAM_TERMS).collect()
+    found = url_filter.judge_urls(pages, [], spam()).collect()
     bad = lambda path: "casino" in path or "plain" in path
     assert [r["path"] for r in found if (r["verdict"] == "block") != bad(r["path"])] == []
 
