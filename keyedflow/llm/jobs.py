@@ -82,6 +82,8 @@ def document_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.col("n_hit") > 0).alias("contaminated"),
         "match_start",
         "match_words",
+        "match_item",
+        "match_item_start",
     )
 
 

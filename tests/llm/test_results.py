@@ -110,11 +110,12 @@ def test_candidates_of_large_buckets(docs, monkeypatch, rows):
     assert {i: r["component_id"] for i, r in got.items()} == {i: group for i, (_, group) in wanted.items()}
 
 
-def test_benchmark_matches(spark, docs):
+@pytest.mark.parametrize("block_bytes", [16 << 20, 60])
+def test_benchmark_matches(spark, docs, block_bytes):
     rows = docs.collect()
     passage = next(r["text"] for r in rows if r["text"] and len(r["text"].split()) > 30).split()
     items = [(1, " ".join(passage[3:25])), (2, "WIND hill."), (3, ""), (4, None), (11, " ".join(passage[5:20]))]
-    found = by_id(contamination.benchmark_matches(docs, spark.createDataFrame(items, "item_id long, text string")))
+    found = by_id(contamination.benchmark_matches(docs, spark.createDataFrame(items, "item_id long, text string"), block_bytes=block_bytes))
     split = lambda text: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").translate(str.maketrans(line_dedup.UPPER, line_dedup.LOWER)))
     windows = defaultdict(set)
     for i, text in items:
@@ -130,6 +131,19 @@ def test_benchmark_matches(spark, docs):
                     names |= own
         got = found[row["doc_id"]]
         assert (got["n_words"], got["n_hit"], got["items"]) == (len(words), len(hit), sorted(names))
+        longest = 0
+        for name, text in items:
+            item = split(text)
+            common = {}  # length of the common run that ends at each pair of places
+            for a, word in enumerate(words):
+                for b, other in enumerate(item):
+                    if word == other:
+                        common[a, b] = common.get((a - 1, b - 1), 0) + 1
+            longest = max([longest, *(n for n in common.values() if n >= min(10, len(item)))])
+        assert got["match_words"] == longest
+        if longest:
+            item, start, there = split(dict((str(i), t) for i, t in items)[got["match_item"]]), got["match_start"], got["match_item_start"]
+            assert words[start : start + longest] == item[there : there + longest]
     assert sum(r["n_hit"] > 10 for r in found.values()) >= 1
 
 
