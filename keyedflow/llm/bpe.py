@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import base64
 import heapq
-import itertools
+from array import array
 from dataclasses import dataclass
 
 import numpy as np
@@ -140,7 +140,7 @@ class Tokenizer:
         for word, rank in ranks.items():
             by_id[rank] = word
         self.by_id = pa.array(by_id, pa.large_binary())
-        self.recent: dict[bytes, list[int]] = {}  # merged words, as the next texts are likely to hold them again
+        self.recent: dict[bytes, bytes] = {}  # merged words, as the next texts are likely to hold them again
 
     @staticmethod
     def read(spark: SparkSession, path: str) -> Tokenizer:
@@ -149,12 +149,13 @@ class Tokenizer:
         pairs = (row["value"].split(" ") for row in rows)
         return Tokenizer({base64.b64decode(token): int(rank) for token, rank in pairs})
 
-    def _merged(self, word: bytes) -> list[int]:
+    def _merged(self, word: bytes) -> bytes:
+        """The word's token ids as packed integers, which take a third of a list's memory."""
         found = self.recent.get(word)
         if found is None:
             if len(self.recent) >= _RECENT_WORDS:
                 self.recent.clear()
-            found = self.recent[word] = merged(word, self.ranks)
+            found = self.recent[word] = array("i", merged(word, self.ranks)).tobytes()
         return found
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
@@ -171,9 +172,9 @@ class Tokenizer:
         sizes, firsts = np.ones(len(distinct), np.int64), np.arange(len(distinct))
         unknown = np.flatnonzero(~known)
         merges = [self._merged(word) for word in distinct.take(pa.array(unknown)).to_pylist()]
-        sizes[unknown] = [len(ids) for ids in merges]
+        sizes[unknown] = [len(ids) // 4 for ids in merges]
         firsts[unknown] = len(distinct) + np.cumsum(sizes[unknown]) - sizes[unknown]
-        tokens = np.concatenate([self.ids[places], np.fromiter(itertools.chain.from_iterable(merges), np.int32)])
+        tokens = np.concatenate([self.ids[places], np.frombuffer(b"".join(merges), np.int32)])
         of_part = encoded.indices.to_numpy()
         counts = sizes[of_part]
         stops = np.cumsum(counts)
