@@ -39,6 +39,24 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality_rules.quality_verdicts(read_corpus(spark, tables_dir, "documents"))
 
 
+def language_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per language and source: documents, words, and the share of documents that the quality rules reject.
+
+    Words stand between single spaces and line ends, as in the word counts of
+    text files.  Nulls are a language or source of their own; a null text is a
+    document without words.
+    """
+    parts = F.split(F.replace("text", F.lit("\r\n"), F.lit("\n")), "[ \n]", -1)
+    words = F.when(F.col("text").isNull(), 0).otherwise(F.size(F.array_remove(parts, ""))).cast("long")
+    docs = read_corpus(spark, tables_dir, "documents").select("doc_id", "lang", "source", "text", words.alias("words"))
+    judged = quality_rules.quality_verdicts(docs, keep=("lang", "source", "words"))
+    return judged.groupBy("row.lang", "row.source").agg(
+        F.count("kept").alias("documents"),
+        F.sum("row.words").alias("words"),
+        (F.count_if(~F.col("kept")) / F.count("kept")).alias("rejected_share"),
+    )
+
+
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often and where in the mixture each document is read, small sources up to twice."""
     docs = read_corpus(spark, tables_dir, "documents").select("doc_id", "source", "text")

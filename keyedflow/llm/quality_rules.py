@@ -1,13 +1,15 @@
 """Rules for text quality: repetition counts and distance from a language's usual text.
 
 A language reference is the mix of character classes and of common words over
-all documents of that language.  Each document's own mix is compared with it
+all different texts of that language.  Each document's own mix is compared with it
 by Jensen-Shannon distance: machine output, tables and shouting use other
 characters, word salad uses other words.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -113,12 +115,30 @@ def jensen_shannon(p: Column, q: Column) -> Column:
     return F.sqrt(F.greatest(F.aggregate(terms, F.lit(0.0), lambda a, b: a + b) / 2, F.lit(0.0)))
 
 
+def language_references(measured: DataFrame) -> DataFrame:
+    """Per ``lang``: the number of words in its different texts, and their shares of character classes and common words.
+
+    Takes ``lang``, a ``digest`` of the text and its measures ``m``.  A text
+    counts once however often it was copied, so that copies don't make their
+    own mix the usual one.  Equal texts have equal counts: their maximum is
+    that of any copy, and merges before the shuffle.
+    """
+    counts = {"ref_words": F.col("m.words.n_words")}
+    counts |= {f"class_{i}": F.col("m.classes")[i] for i in range(len(CHARACTER_CLASSES) + 1)}
+    counts |= {f"common_{i}": F.col("m.words.common")[i] for i in range(WORD_BINS + 1)}
+    texts = measured.groupBy("lang", "digest").agg(*(F.max(count).alias(name) for name, count in counts.items()))
+    sums = texts.groupBy("lang").agg(*(F.sum(name).alias(name) for name in counts))
+    of = lambda kind: shares(F.array(*(name for name in counts if name.startswith(kind))))
+    return sums.select("lang", "ref_words", of("class_").alias("ref_classes"), of("common_").alias("ref_common"))
+
+
 def quality_verdicts(
     docs: DataFrame,
     character_limit: tuple[float, float] = (0.16, 1.0),
     word_limit: tuple[float, float] = (0.14, 1.8),
     min_words: int = 20,
     min_reference_words: int = 1000,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Counts, distances and ``kept`` for every row of ``docs(doc_id, text, lang)``.
 
@@ -129,16 +149,16 @@ def quality_verdicts(
     chance, a limit ``(a, b)`` stands for ``a + b / sqrt(n_words)``, texts of
     fewer than ``min_words`` words aren't compared, and a reference needs
     ``min_reference_words``.  Rows without a language share a reference.  Null text
-    counts as empty.
+    counts as empty.  The columns of ``docs`` named in ``keep`` are returned in
+    a struct ``row``.
     """
     lang = F.coalesce("lang", F.lit(""))
-    measured = stored(docs.select("doc_id", lang.alias("lang"), text_measures(F.col("text")).alias("m")), "text_measures")
-    flat = measured.select("doc_id", "lang", "m.words.*", "m.n_symbols", "m.n_dup_lines", "m.classes")
-    sums = lambda name, n: F.array(*(F.sum(F.col(name)[i]) for i in range(n))).alias(f"ref_{name}")
-    references = flat.groupBy("lang").agg(
-        F.sum("n_words").alias("ref_words"), sums("classes", len(CHARACTER_CLASSES) + 1), sums("common", WORD_BINS + 1)
-    )
-    references = stored(references.select("lang", "ref_words", *(shares(F.col(c)).alias(c) for c in ("ref_classes", "ref_common"))), "references")
+    row = [F.struct(*keep).alias("row")] if keep else []
+    rows = docs.select("doc_id", lang.alias("lang"), F.xxhash64("text").alias("digest"), text_measures(F.col("text")).alias("m"), *row)
+    measured = stored(rows, "text_measures")
+    row = ["row"] if keep else []
+    flat = measured.select("doc_id", "lang", "m.words.*", "m.n_symbols", "m.n_dup_lines", "m.classes", *row)
+    references = stored(language_references(measured), "references")
     distance = lambda own: jensen_shannon(shares(F.col(own)), F.col(f"ref_{own}"))
     base_failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     limit = lambda a, b: a + b / F.sqrt("n_words")
@@ -150,6 +170,6 @@ def quality_verdicts(
         .withColumn("kept", ~F.col("base_failed") & ~(compared & far))
         .select(
             *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
-            *("base_failed", "kept", "character_distance", "word_distance"),
+            *("base_failed", "kept", "character_distance", "word_distance", *row),
         )
     )

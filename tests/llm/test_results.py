@@ -199,6 +199,31 @@ def test_divergence_of_unusual_text(spark):
     assert [i for i, row in found.items() if not row["kept"]] == [60, 61]
 
 
+def test_copies_of_an_unusual_text_do_not_make_it_usual(spark):
+    rng = random.Random(6)
+    normal = [" ".join(rng.choice(VOCABULARY) for _ in range(200)) for _ in range(60)]
+    odd = " ".join(rng.choice(VOCABULARY).upper() + "$$" for _ in range(200))
+    rows = [(i, text, "en") for i, text in enumerate(normal + [odd] * 300)]
+    found = by_id(quality_rules.quality_verdicts(spark.createDataFrame(rows, "doc_id long, text string, lang string")))
+    assert {i for i, row in found.items() if row["kept"]} == set(range(60))
+
+
+def test_language_report(spark, tmp_path):
+    good = " ".join(f"{a} {b}" for a in VOCABULARY for b in VOCABULARY[:6])
+    rows = [
+        (1, good, "en", "a"),
+        (2, good, "en", "a"),
+        (3, "two  words\r\n\r\n and\tone\r \r", "en", "a"),
+        (None, None, None, "a"),
+        (5, "", None, None),
+        (5, " \n", None, None),
+    ]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = {tuple(row) for row in jobs.language_report(spark, str(tmp_path)).collect()}
+    n = len(good.split(" "))
+    assert found == {("en", "a", 3, 2 * n + 4, 1 / 3), (None, "a", 1, 0, 1.0), (None, None, 2, 0, 1.0)}
+
+
 def test_personal_data(spark):
     # Invented addresses, numbers and tokens.
     hexes = [hashlib.sha1(str(k).encode()).hexdigest() for k in range(9)]
