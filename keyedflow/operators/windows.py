@@ -9,6 +9,7 @@ later window, and empty windows give no row.
 * ``sliding_counts``: counts per pane (the greatest common divisor of size and
   slide) first, then each pane's count is spread over the windows holding it,
   so rows are never replicated.
+* ``latest_on_grid``: each key's latest record at every point of a regular grid.
 * ``sessions``: gap-based sessions, computed per (key, time block) and merged
   across block edges, so a hot key never lands in one task.
 * ``count_window``: on every ``slide``-th record of a key, an aggregate over
@@ -81,6 +82,32 @@ def sliding_counts(
     return spread.groupBy(*keys, start_name).agg(F.sum("_kf_n").alias(count_name))
 
 
+def latest_on_grid(
+    df: DataFrame,
+    key: str,
+    time: str,
+    order: str,
+    values: Sequence[str],
+    step: int,
+    reach: int,
+    point_name: str = "point",
+) -> DataFrame:
+    """Each key's latest record at every multiple of ``step``, if it is less than ``reach`` old.
+
+    Among equal times the highest ``order`` wins.  Returns key, point, ``time``
+    and ``values``.  Records are first reduced to the latest one before each
+    point, so only those are repeated for the later points that they reach.
+    """
+    record = F.struct(F.col(time), F.col(order), *values)
+    point = window_start(F.col(time) + (step - 1), step)
+    latest = df.where(F.col(time).isNotNull()).groupBy(key, point.alias("_kf_p")).agg(F.max(record).alias("_kf_r"))
+    last = F.col("_kf_r")[time] + (reach - 1)
+    points = F.when(F.col("_kf_p") <= last, F.sequence("_kf_p", last, F.lit(step).cast("long")))
+    spread = latest.select(key, F.explode(points).alias(point_name), "_kf_r")
+    found = spread.groupBy(key, point_name).agg(F.max("_kf_r").alias("_kf_r"))
+    return found.select(key, point_name, *(F.col("_kf_r")[name].alias(name) for name in (time, *values)))
+
+
 def sessions(
     df: DataFrame,
     key: str,

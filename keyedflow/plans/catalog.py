@@ -8,6 +8,8 @@ BATCH_JOBS = {
     "gateway_quality_job": feed.gateway_quality_job,
     "rolling_max_by_per_source": feed.rolling_max_by_per_source,
     "lateness_bounds_job": readings.lateness_bounds_job,
+    "outlier_readings_job": readings.outlier_readings_job,
+    "align_sensors_job": readings.align_sensors_job,
     "file_keywords_job": text.file_keywords_job,
     "exactly_once_readings_job": streams.exactly_once_readings_job,
     "project_id_temperature": readings.project_id_temperature,
@@ -78,4 +80,5 @@ STREAM_JOBS = {
     "session_average_job": streams.session_average_job,
     "ingest_feed_job": streams.ingest_feed_job,
     "warning_episodes_job": streams.warning_episodes_job,
+    "silent_sensors_job": streams.silent_sensors_job,
 }

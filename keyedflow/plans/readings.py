@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keyedflow.functions.render import labelled, reading_csv_line, reading_text
-from keyedflow.operators import custom, rolling, routing, windows
+from keyedflow.operators import custom, medians, rolling, routing, windows
 from keyedflow.operators.scan import DEFAULT_ROWS_PER_BLOCK, order_blocks, row_numbers, running_aggregates
 from keyedflow.session import prepare, work_dir
 from keyedflow.sources import tables
@@ -397,3 +397,20 @@ def lateness_bounds_job(spark: SparkSession, tables_dir: str, rows_per_block: in
     bounds = {"late_10s": 10, "late_1m": 60, "late_10m": 600, "late_1h": 3600}
     late = [F.count_if(lag > seconds).alias(name) for name, seconds in bounds.items()]
     return lagged.groupBy("id").agg(F.count("seq").alias("readings"), *late, F.max(lag).alias("max_lag"))
+
+
+def outlier_readings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings far from their sensor's usual temperature: stuck, failed or not a number.
+
+    Far means over five times the sensor's median distance from its median.  A
+    reading that was landed twice counts once.
+    """
+    df = _readings(spark, tables_dir).where("temperature is not null").select(*READING_COLS).dropDuplicates(["seq"])
+    return medians.outliers(df, "id", "temperature", 5).select(*READING_COLS, "usual")
+
+
+def align_sensors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each sensor's temperature at every whole minute: its latest reading, if that is under ten minutes old."""
+    df = _readings(spark, tables_dir).where("temperature is not null")
+    found = windows.latest_on_grid(df, "id", "timestamp", "seq", ["temperature"], 60, 600, "minute")
+    return found.select("id", "minute", "temperature", (F.col("minute") - F.col("timestamp")).alias("age"))

@@ -509,3 +509,19 @@ def warning_episodes_job(
     base = _base(spark, "warning_episodes_job", out_dir)
     parsed = _parsed_feed(spark, tables_dir, max_files_per_trigger)
     return _feed_result(parsed, ops.episodes_above(good_rows(parsed), base, "id", "line_id", "temperature", 30.0), base, every)
+
+
+def silent_sensors_job(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None, every: str | None = None
+) -> DataFrame:
+    """Sensors that send nothing for more than an hour while the feed goes on, and when each is back.
+
+    Only arrival counts as time.  A bad line shows that the feed goes on, but doesn't end a silence.
+    """
+    base = _base(spark, "silent_sensors_job", out_dir)
+    parsed = _parsed_feed(spark, tables_dir, max_files_per_trigger)
+    arrivals = lambda lines: lines.select(F.when(F.col("reason").isNull(), F.col("id")).alias("id"), epoch_micros(F.col("arrived_at")).alias("arrived"))
+    found = ops.silences(arrivals(parsed), base, "id", "arrived", 3600 * MICROS)
+    run_branches(parsed, [found.of(arrivals), _appended(bad_rows(parsed), f"{base}/quarantine").of(bad_rows)], f"{base}/checkpoint", every)
+    times = (F.timestamp_micros(name).alias(name) for name in ("silent_since", "back_at"))
+    return found.read(spark).select("id", *times)

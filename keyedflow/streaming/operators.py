@@ -269,3 +269,39 @@ def episodes_above(
         return ended.read(spark).withColumn("ended", F.lit(True)).unionByName(open_now.withColumn("ended", F.lit(False)))
 
     return Branch(fold, read)
+
+
+def silences(df: DataFrame, base: str, key: str, time: str, gap: int) -> Branch:
+    """Stretches of more than ``gap`` without a record of a key: key, ``silent_since`` and ``back_at``.
+
+    ``time`` is when rows arrive, as an integer.  Rows without a key only tell
+    that time goes on.  A silence is there as soon as a batch shows that it
+    lasts, with a null ``back_at`` until the key is back.  Stored are each key's
+    last time, the silences that ended and the newest time of each batch.
+    """
+    long = T.LongType()
+    ended_schema = T.StructType([df.schema[key], T.StructField("silent_since", long), T.StructField("back_at", long)])
+    ended = BatchTable(f"{base}/ended", ended_schema)
+    last = UpsertTable(f"{base}/last", [key], T.StructType([df.schema[key], T.StructField("silent_since", long)]))
+    clock = BatchTable(f"{base}/clock", T.StructType([T.StructField("now", long)]))
+
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        # Between a key's sessions lie its silences; a session ends ``gap`` after its last record.
+        active = sessions(batch.where(F.col(key).isNotNull()), key, F.col(time), gap, gap)
+        active = active.select(key, F.col("session_start").alias("first"), (F.col("session_end") - gap).alias("silent_since")).persist()
+        try:
+            carried = last.read_for(active, batch_id).withColumn("first", F.col("silent_since"))
+            rows = active.unionByName(carried)
+            back_at = F.lead("first").over(Window.partitionBy(key).orderBy("first", "silent_since"))
+            ended.write_batch(rows.withColumn("back_at", back_at).where(F.col("back_at") - F.col("silent_since") > gap), batch_id)
+            last.write_batch(rows.groupBy(key).agg(F.max("silent_since").alias("silent_since")), batch_id)
+            clock.write_batch(batch.agg(F.max(time).alias("now")), batch_id)
+        finally:
+            active.unpersist()
+
+    def read(spark: SparkSession) -> DataFrame:
+        now = clock.read(spark).agg(F.max("now")).first()[0]
+        lasting = last.read(spark).where(F.lit(now) - F.col("silent_since") > gap)
+        return ended.read(spark).unionByName(lasting.withColumn("back_at", F.lit(None).cast("long")))
+
+    return Branch(fold, read)

@@ -57,6 +57,21 @@ def test_accumulators_of_sessions(spark, odd_dir, parsed, tmp_path):
     assert_same_rows(run_in_parts(spark, streams.session_average_job, odd_dir, tmp_path), want)
 
 
+def test_silences_across_batches_and_a_restart(spark, odd_dir, parsed, tmp_path):
+    arrived_at = spark.read.parquet(f"{odd_dir}/sensor_feed.parquet").agg(F.max("arrived_at")).first()[0]
+    end, by_sensor, want = int(arrived_at.timestamp() * 1000), {}, []
+    for _, arrived, sensor, _, _ in parsed:
+        by_sensor.setdefault(sensor, []).append(arrived)
+    for sensor, times in by_sensor.items():
+        times.sort()
+        want += [(sensor, a, b) for a, b in zip(times, times[1:]) if b - a > 3_600_000]
+        want += [(sensor, times[-1], None)] if end - times[-1] > 3_600_000 else []
+    assert any(back for *_, back in want) and any(back is None for *_, back in want)
+    millis = lambda time: time and int(time.timestamp() * 1000)
+    found = run_in_parts(spark, streams.silent_sensors_job, odd_dir, tmp_path)
+    assert_same_rows([(sensor, millis(since), millis(back)) for sensor, since, back in found], want)
+
+
 def window_counts(parsed, seconds):
     counts = {}
     for _, arrived, sensor, _, _ in parsed:
