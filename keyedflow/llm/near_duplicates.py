@@ -159,6 +159,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     round hangs a node's neighbours on the smallest of them, first the larger
     neighbours, then the smaller ones, until only stars are left; the number
     of rounds grows with the logarithm of a component's length.
+
+    A node may have a large share of all links.  Each node's smallest neighbour
+    is stored before it is joined to the links, so that Spark knows its size:
+    it broadcasts a small table and splits a hot node's links in a large one.
     """
     edges = edges.where("u != v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
     edges, before = stored(edges, "links"), None
@@ -168,9 +172,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
             return edges.select(F.col("u").alias("id"), F.col("v").alias("component"))
         before = after
         both = edges.union(edges.select("v", "u"))
-        lowest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("low"))
+        lowest = stored(both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("low")), "lowest")
         large = both.join(lowest, "u").where("v > u").select(F.col("v").alias("u"), F.col("low").alias("v")).distinct()
-        lowest = large.groupBy("u").agg(F.min("v").alias("low"))
+        large = stored(large, "links")
+        lowest = stored(large.groupBy("u").agg(F.min("v").alias("low")), "lowest")
         small = large.join(lowest, "u").where("v != low").select(F.col("v").alias("u"), F.col("low").alias("v"))
         edges = stored(small.union(lowest).distinct(), "links")
 
@@ -269,6 +274,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, bl
     members = clusters.union(clusters.select("component", "component").distinct())
     sized = members.join(texts.select(F.col("first_id").alias("id"), "n"), "id")
     blocks = sized.groupBy("component").agg(F.ceil(F.sum("n") * 8 / block_bytes).cast("int").alias("blocks"))
+    blocks = stored(blocks, "blocks")  # apart from the join, so that a large cluster's documents can be split there
     sized = stored(
         sized.join(blocks, "component").select(F.col("id").alias("doc_id"), F.col("component").alias("cluster"), "blocks"), "clusters"
     )
