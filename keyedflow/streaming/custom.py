@@ -19,7 +19,7 @@ from keyedflow.operators import custom
 from keyedflow.operators.scan import running_aggregates
 from keyedflow.operators.windows import SESSION_BLOCK, sessions
 from keyedflow.streaming.operators import _near_in_time, joined_sessions
-from keyedflow.streaming.sinks import BatchTable, Branch, UpsertTable
+from keyedflow.streaming.sinks import BatchTable, Branch, LastBatchTable, UpsertTable
 
 _STORED = "_kf_stored"
 _START = "window_start"
@@ -41,7 +41,7 @@ def reduced(df: DataFrame, base: str, key: str, order: str, fn: Callable[[dict,
         rows = before.unionByName(batch.withColumn(_STORED, F.lit(False)))
         found = custom.reduce_records(rows, key, order, fn, [key, *(c for c in fields if c != key)], stored=_STORED)
         out.write_batch(found, batch_id)
-        written = out.read_last(batch.sparkSession, batch_id + 1)
+        written = out.read_batch(batch.sparkSession, batch_id)
         last = F.max_by(F.struct(*columns), order).alias("last")
         states.write_batch(written.groupBy(key).agg(last).select("last.*"), batch_id)
 
@@ -114,21 +114,21 @@ def closing_windows(
     """
     start = (F.col(time) - F.pmod(F.col(time), F.lit(size))).alias(_START)
     held = collected(df.select("*", start))
-    latest = BatchTable(f"{base}/latest", T.StructType([T.StructField("latest", T.LongType())]))
-    open_ones = BatchTable(f"{base}/open", held.schema)
+    latest = LastBatchTable(f"{base}/latest", T.StructType([T.StructField("latest", T.LongType())]))
+    open_ones = LastBatchTable(f"{base}/open", held.schema)
     ended = finished(df.sparkSession.createDataFrame([], held.schema)).withColumn("late", F.lit(False))
     out = BatchTable(f"{base}/out", ended.schema)
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        before = latest.read_last(spark, batch_id).first()
+        before = latest.read(spark, batch_id).first()
         before = before["latest"] if before else None
         now = batch.agg(F.max(time)).first()[0]
         now = max((t for t in (before, now) if t is not None), default=None)
         timed = batch.where(F.col(time).isNotNull()).select("*", start)
         late = F.lit(False) if before is None else F.col(_START) + size <= before
         closed = F.lit(False) if now is None else F.col(_START) + size <= now
-        stored = open_ones.read_last(spark, batch_id)
+        stored = open_ones.read(spark, batch_id)
         rows = collected(timed.where(~late).unionByName(stored, allowMissingColumns=True)).persist()
         try:
             done = finished(rows.where(closed)).withColumn("late", F.lit(False))
@@ -141,7 +141,7 @@ def closing_windows(
             rows.unpersist()
 
     def read(spark: SparkSession) -> DataFrame:
-        return out.read(spark).unionByName(finished(open_ones.read_last(spark)).withColumn("late", F.lit(False)))
+        return out.read(spark).unionByName(finished(open_ones.read(spark)).withColumn("late", F.lit(False)))
 
     return Branch(fold, read)
 

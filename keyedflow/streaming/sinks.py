@@ -1,7 +1,8 @@
 """Streaming sinks that neither lose nor repeat rows across restarts.
 
 * ``run_to_files``: Spark's file sink, exactly-once through its commit log.
-* ``BatchTable``: rows appended by ``foreachBatch``, a folder per micro-batch.
+* ``BatchTable``: rows appended by ``foreachBatch``, a folder per micro-batch until they are merged.
+* ``LastBatchTable``: what the newest micro-batch left for the next one.
 * ``UpsertTable``: one row per key; a micro-batch rewrites the buckets it changes.
 
 A micro-batch that is replayed after a failure writes to a new folder.  Readers
@@ -24,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 _BUCKET = "_kf_bucket"
 BUCKET_BYTES = 16 << 20
+FILE_BYTES = 128 << 20
 _FIRST_ROWS = 500_000  # a bucket's rows in a table's first batch, whose size isn't known yet
 
 
@@ -110,33 +112,92 @@ def replace_table(rows: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def finished_batches(spark: SparkSession, path: str) -> dict[int, str]:
-    """By batch number: the folder that was written to its end."""
-    pattern, files = _hadoop_path(spark, f"{path}/batch=*/*/_SUCCESS")
-    done = sorted(status.getPath().getParent().toString() for status in files.globStatus(pattern) or [])
-    return {int(folder.split("/")[-2].removeprefix("batch=")): folder for folder in done}
-
-
 def _read(spark: SparkSession, schema: T.StructType, folders: Sequence[str]) -> DataFrame:
     return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
 class BatchTable:
-    """Rows appended micro-batch by micro-batch."""
+    """Rows appended micro-batch by micro-batch, each to a folder named for the batches it holds.
+
+    Every ``merge_every`` batches, the folders of the last ones are written
+    together as one, unless their files are large already.  By then all of
+    them are complete and none can be replayed.  Readers take the merged
+    folder; those it replaces are removed at the next merge, if this object
+    wrote them.
+    """
 
-    def __init__(self, path: str, schema: T.StructType):
+    def __init__(self, path: str, schema: T.StructType, merge_every: int = 64):
         self.path = path
         self.schema = schema
+        self.merge_every = merge_every
+        self._written: dict[str, int] = {}  # folders of this run and their batches
+        self._replaced: list[str] = []
+
+    def _finished(self, spark: SparkSession, batch: int | str = "*") -> dict[tuple[int, int], str]:
+        """By first and last batch: the folder that was written to its end."""
+        pattern, files = _hadoop_path(spark, f"{self.path}/batches={batch}-*/_SUCCESS")
+        found = {}
+        for folder in sorted(status.getPath().getParent().toString() for status in files.globStatus(pattern) or []):
+            first, last, _ = folder.rpartition("=")[2].split("-")
+            found[int(first), int(last)] = folder
+        return found
+
+    def _current(self, spark: SparkSession) -> dict[tuple[int, int], str]:
+        """The finished folders without those that were merged into another."""
+        current, reached = {}, -1
+        for (first, last), folder in sorted(self._finished(spark).items(), key=lambda found: (found[0][0], -found[0][1])):
+            if last > reached:
+                current[first, last], reached = folder, last
+        return current
+
+    def _write(self, rows: DataFrame, first: int, last: int) -> str:
+        folder = f"{self.path}/batches={first}-{last}-{uuid.uuid4().hex}"
+        rows.select(*self.schema.names).write.parquet(folder)
+        return folder
+
+    def _remove(self, spark: SparkSession, folders: Iterable[str]) -> None:
+        for folder in folders:
+            path, files = _hadoop_path(spark, folder)
+            files.delete(path, True)
+            self._written.pop(folder, None)
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        rows.select(*self.schema.names).write.parquet(f"{self.path}/batch={batch_id}/{uuid.uuid4().hex}")
+        if batch_id and batch_id % self.merge_every == 0:
+            self._merge(rows.sparkSession, batch_id)
+        self._written[self._write(rows, batch_id, batch_id)] = batch_id
+
+    def _merge(self, spark: SparkSession, until: int) -> None:
+        self._remove(spark, self._replaced)
+        self._replaced = []
+        parts = {span: folder for span, folder in self._current(spark).items() if until - self.merge_every <= span[0] <= span[1] < until}
+        sizes = [files.getContentSummary(path) for path, files in (_hadoop_path(spark, folder) for folder in parts.values())]
+        size, n_files = sum(s.getLength() for s in sizes), sum(s.getFileCount() for s in sizes)
+        if len(parts) < 2 or size > n_files * FILE_BYTES / 2:
+            return
+        rows = _read(spark, self.schema, list(parts.values())).coalesce(size // FILE_BYTES + 1)
+        first, last = min(first for first, _ in parts), max(last for _, last in parts)
+        self._write(rows, first, last)
+        self._replaced = [folder for folder, batch in self._written.items() if first <= batch <= last]
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return _read(spark, self.schema, list(finished_batches(spark, self.path).values()))
+        return _read(spark, self.schema, list(self._current(spark).values()))
+
+    def read_batch(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The rows of the batch that was written last."""
+        return _read(spark, self.schema, [self._finished(spark, batch_id)[batch_id, batch_id]])
+
 
-    def read_last(self, spark: SparkSession, before: int | None = None) -> DataFrame:
-        """Only the newest batch's rows, or the newest below ``before``."""
-        found = {n: folder for n, folder in finished_batches(spark, self.path).items() if before is None or n < before}
+class LastBatchTable(BatchTable):
+    """A table that each micro-batch writes anew, kept as it was before the newest one for a replay."""
+
+    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
+        before = max((batch for batch in self._written.values() if batch < batch_id), default=0)
+        self._remove(rows.sparkSession, [folder for folder, batch in self._written.items() if batch < before])
+        self._written[self._write(rows, batch_id, batch_id)] = batch_id
+
+    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        """The table now, or as it was before a batch."""
+        found = {last: folder for (_, last), folder in self._finished(spark).items() if before is None or last < before}
         return _read(spark, self.schema, [found[max(found)]] if found else [])
 
 
@@ -154,7 +215,7 @@ class UpsertTable:
     share it keep to about the square root of all buckets, so that batches
     leave the buckets of other hours alone.
 
-    Folders that this object wrote are removed when a later batch than the one
+    Folders and version files that this object wrote are removed when a later batch than the one
     that replaced them starts, as only then no replay can need them.  Keys
     must not be null.
     """
@@ -175,6 +236,7 @@ class UpsertTable:
         self.spread_by = list(spread_by or keys)
         self.bucket_bytes = bucket_bytes
         self._written: dict[str, set[str]] = {}  # folders of this run and the buckets in them
+        self._versions: list[str] = []  # files of this run that say which folder holds each bucket
 
     def _bucket(self, buckets: int) -> Column:
         own = F.xxhash64(*self.spread_by)
@@ -188,10 +250,10 @@ class UpsertTable:
         names = sorted(status.getPath().getName() for status in files.globStatus(pattern) or [])
         names = [name for name in names if before is None or int(name.split(".")[0]) < before]
         if not names:
-            return {"buckets": 0, "folders": {}}
+            return {"name": "", "buckets": 0, "folders": {}}
         stream = files.open(_hadoop_path(spark, f"{self.path}/versions/{names[-1]}")[0])
         try:
-            return json.loads(spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+            return {"name": names[-1], **json.loads(spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))}
         finally:
             stream.close()
 
@@ -202,6 +264,7 @@ class UpsertTable:
         stream.write(bytearray(json.dumps(version).encode()))
         stream.close()
         files.rename(path, _hadoop_path(spark, f"{self.path}/versions/{name}.json")[0])
+        self._versions.append(f"{name}.json")
 
     def _rows(self, spark: SparkSession, version: dict, buckets: Iterable[str]) -> DataFrame:
         found = [(version["folders"][b][0], b) for b in buckets if b in version["folders"]]
@@ -265,6 +328,10 @@ class UpsertTable:
             self._written[name] = buckets - gone
             if whole:
                 del self._written[name]
+        for name in [name for name in self._versions if name < version["name"]]:
+            path, files = _hadoop_path(spark, f"{self.path}/versions/{name}")
+            files.delete(path, False)
+            self._versions.remove(name)
 
     def branch(self) -> Branch:
         """Keeps the newest row of each key of a stream of changes."""

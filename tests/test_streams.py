@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from keyedflow.plans import reference_sql, streams
 from keyedflow.plans.catalog import BATCH_JOBS
 from keyedflow.plans.feed import bad_lines
-from keyedflow.streaming.sinks import BatchTable, UpsertTable
+from keyedflow.streaming import sinks
+from keyedflow.streaming.sinks import BatchTable, LastBatchTable, UpsertTable
 from tests.compare import assert_same_rows, duckdb_rows, spark_rows
 from tests.streamdata import split_table
 
@@ -206,6 +207,46 @@ def test_upsert_table_replaces_rows_and_removes_old_folders(spark, tmp_path):
     table.write_batch(spark.createDataFrame([("a", 6)], schema), 6)
     assert_same_rows(spark_rows(again.read(spark)), [("a", 6), *want[1:]])
     assert len(list((tmp_path / "table" / "data").glob("*"))) <= 12
+    assert len(list((tmp_path / "table" / "versions").glob("*.json"))) <= 8
+
+
+def test_append_table_merges_its_batches_and_counts_a_replay_once(spark, tmp_path):
+    schema = spark.createDataFrame([], "n long").schema
+    of = lambda n: spark.createDataFrame([(n,)], schema)
+    table = BatchTable(f"{tmp_path}/table", schema, merge_every=4)
+    for batch in range(10):
+        table.write_batch(of(batch), batch)
+        table.write_batch(of(batch), batch)  # a replay
+        assert_same_rows(spark_rows(table.read(spark)), [(n,) for n in range(batch + 1)])
+        assert_same_rows(spark_rows(table.read_batch(spark, batch)), [(batch,)])
+    restarted = BatchTable(table.path, schema, merge_every=4)
+    for batch in range(9, 14):
+        restarted.write_batch(of(batch), batch)
+        assert_same_rows(spark_rows(restarted.read(spark)), [(n,) for n in range(max(batch + 1, 10))])
+    assert len(restarted._current(spark)) == 5  # three merged folders and two batches
+    assert len(list((tmp_path / "table").glob("batches=[0-3]-*"))) == 1
+
+
+def test_append_table_leaves_large_files_as_they_are(spark, tmp_path, monkeypatch):
+    schema = spark.createDataFrame([], "n long").schema
+    table = BatchTable(f"{tmp_path}/table", schema, merge_every=2)
+    for batch in range(9):
+        monkeypatch.setattr(sinks, "FILE_BYTES", 1 if batch < 5 else 1 << 20)
+        table.write_batch(spark.createDataFrame([(batch,)], schema), batch)
+        assert_same_rows(spark_rows(table.read(spark)), [(n,) for n in range(batch + 1)])
+    assert sorted(table._current(spark)) == [(0, 0), (1, 1), (2, 2), (3, 3), (4, 5), (6, 7), (8, 8)]
+
+
+def test_table_of_the_last_batch_can_be_replayed_and_stays_small(spark, tmp_path):
+    schema = spark.createDataFrame([], "n long").schema
+    table = LastBatchTable(f"{tmp_path}/table", schema)
+    assert table.read(spark).count() == 0
+    for batch in (0, 1, 2, 2, 5, 5):  # numbers may be left out
+        before = spark_rows(table.read(spark, batch))
+        assert before == [({1: 0, 2: 1, 5: 2}[batch],)] if batch else before == []
+        table.write_batch(spark.createDataFrame([(batch,)], schema), batch)
+        assert_same_rows(spark_rows(table.read(spark)), [(batch,)])
+    assert len(list((tmp_path / "table").glob("*"))) == 4
 
 
 def test_sessions_joined_by_a_late_reading_leave_a_deleted_row(spark, tmp_path):
