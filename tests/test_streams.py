@@ -4,6 +4,7 @@ import math
 import os
 import shutil
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -127,6 +128,9 @@ def test_split_merge_job_emits_each_parsed_line_twice(spark, odd_dir, feed_parts
     got = streams.split_merge_job(spark, feed_parts, max_files_per_trigger=1)
     assert got.count() == 2 * parsed.count()
     assert got.where("route = 'all'").select("line_id").distinct().count() == parsed.count()
+    routed = {row["line_id"]: row["route"] for row in got.where("route != 'all'").collect()}
+    high = lambda t: t > 30 and not math.isnan(t)
+    assert routed == {line_id: "high" if high(value) else "low" for line_id, _, _, value in spark_rows(parsed)}
 
 
 def test_window_count_job_emits_every_window_once(spark, odd_dir, feed_parts):
@@ -174,6 +178,38 @@ def test_ingest_feed_job_lands_every_line_once(spark, odd_dir, feed_parts):
     assert_same_rows(spark_rows(got.select("line_id", "id", "timestamp", "temperature")), spark_rows(want), "ingest")
 
 
+READING = "seq long, id string, timestamp long, temperature double, arrived_at timestamp"
+
+
+def _deliver(spark, landing, number, times, first_seq):
+    rows = [(first_seq + n, "s", time, 1.0, None) for n, time in enumerate(times)]
+    spark.createDataFrame(rows, READING).coalesce(1).write.parquet(f"{landing}/sensor_readings-{number}.parquet")
+
+
+def test_exactly_once_readings_job_leaves_out_a_second_delivery(spark, tmp_path):
+    landing, out = f"{tmp_path}/landing", f"{tmp_path}/out"
+    for number, (times, first_seq, total) in enumerate([([1, 2, None], 0, 3), ([1, 2, None], 0, 3), ([None, 4], 2, 4)]):
+        _deliver(spark, landing, number, times, first_seq)
+        got = spark_rows(streams.exactly_once_readings_job(spark, landing, out_dir=out))
+        assert sorted(row[0] for row in got) == list(range(total))
+
+
+def test_windows_accept_late_rows_up_to_the_bound_only(spark, tmp_path):
+    landing, out = f"{tmp_path}/landing", f"{tmp_path}/out"
+    for number, times in enumerate([[100, 1000], [105, 945, 2000], [3000]]):
+        _deliver(spark, landing, number, times, 10 * number)
+        got = streams.stream_late_drop_windows(spark, landing, out_dir=out)
+    # When 105 arrives, time has passed 940; 945 is late but within the minute.
+    assert_same_rows(spark_rows(got), [("s", start, start + 10, 1) for start in (100, 940, 1000, 2000)])
+
+
+def test_wall_clock_windows_count_every_reading_while_the_job_runs(spark, odd_dir):
+    before = time.time()
+    got = streams.stream_wall_clock_windows(spark, odd_dir).withColumn("start", F.unix_seconds("window_start")).collect()
+    assert sum(row["count"] for row in got) == spark.read.parquet(f"{odd_dir}/sensor_readings.parquet").count()
+    assert all(row["start"] % 10 == 0 and before - 10 <= row["start"] <= time.time() for row in got)
+
+
 def test_warning_episodes_job_equals_a_plain_walk(spark, odd_dir, feed_parts):
     want, current = [], {}
     for line_id, sensor, _, value in sorted(spark_rows(BATCH_JOBS["parse_readings"](spark, odd_dir))):
