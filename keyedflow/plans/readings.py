@@ -405,8 +405,8 @@ def outlier_readings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     Far means over five times the sensor's median distance from its median.  A
     reading that was landed twice counts once.
     """
-    df = _readings(spark, tables_dir).where("temperature is not null").select(*READING_COLS).dropDuplicates(["seq"])
-    return medians.outliers(df, "id", "temperature", 5).select(*READING_COLS, "usual")
+    df = _readings(spark, tables_dir).select(*READING_COLS)
+    return medians.outliers(df, "seq", "id", "temperature", 5).select(*READING_COLS, "usual")
 
 
 def align_sensors_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,11 +2,12 @@
 
 import math
 import random
+from statistics import median
 
 import pytest
 from pyspark.sql import functions as F
 
-from keyedflow.operators import rolling, windows
+from keyedflow.operators import medians, rolling, windows
 from keyedflow.operators.scan import row_numbers
 
 SCHEMA = "seq long, id string, timestamp long, temperature double"
@@ -91,3 +92,28 @@ def test_rolling_reduce_and_count_window_match_fold(spark, seed, block):
             else:
                 assert g == pytest.approx(want, rel=1e-12, abs=1e-12), (k, n, g, want)
         assert (k, len(vals) + 1) not in got_cw
+
+
+@pytest.mark.parametrize("seed", range(2))
+def test_outliers_match_plain_medians(spark, seed):
+    rng = random.Random(seed)
+    rows = {r[0]: r for r in _random_rows(seed)}
+    # Made-up readings close together, so that many values share the range that holds the median.
+    for seq in range(10_000, 10_400):
+        rows[seq] = (seq, rng.choice(["hot", "close"]), None, 20 + rng.choice([0.0001, 0.01, 5.0]) * rng.random())
+    rows[20_000] = (20_000, "only NaN", 1, float("nan"))
+    finite = {}
+    for _, k, _, t in rows.values():
+        if t is not None and math.isfinite(t):
+            finite.setdefault(k, []).append(t)
+    usual = {k: median(ts) for k, ts in finite.items()}
+    spread = {k: median(abs(t - usual[k]) for t in ts) for k, ts in finite.items()}
+    want = {
+        (seq, k, ts, str(t), usual.get(k))
+        for seq, k, ts, t in rows.values()
+        if t is not None and (not math.isfinite(t) or round(abs(t - usual[k]), 6) > round(5 * spread[k], 6))
+    }
+    df = spark.createDataFrame([*rows.values(), *_random_rows(seed)], SCHEMA)
+    got = medians.outliers(df, "seq", "id", "temperature", 5).select("seq", "id", "timestamp", "temperature", "usual").collect()
+    assert len(got) == len(want) > 100
+    assert {(r["seq"], r["id"], r["timestamp"], str(r["temperature"]), r["usual"]) for r in got} == want
