session_average_job: find sessions in one pass over the readings

Symptom: each batch shuffled, sorted and windowed its readings twice to find sessions, then joined the results to two summaries of the same pieces.
Evidence: the profiler, 1 million lines: 37.9 CPU seconds, 56.1 MB shuffled, 108 MB in the largest task; the plans hold 16 sort-merge joins, 88 exchanges, 100 windows.
Fix: sessions() joins only the pieces at the edges of time blocks, with a window instead of a self-join; the batch's sessions and their ends come from one aggregate.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1019 -> 757 s, shuffle 0.57 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 5.90 -> 2.73 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 282 -> 174 MB; at 6 GB of input CPU 2726 -> 2050 s, shuffle 3.25 -> 2.58 GB, spill 1.20 -> 0.67 GB, read 36.40 -> 16.54 GB, longest task 49 -> 35 s, peak JVM execution memory of a task 830 -> 604 MB; with hot keys, at 1 GB of input CPU 1057 -> 714 s, shuffle 0.57 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 6.05 -> 2.73 GB, longest task 27 -> 12 s, peak JVM execution memory of a task 282 -> 174 MB.

@@ -124,47 +124,33 @@ def sessions(
     Each key's times are split into blocks of ``block_width``, which odd
     times far from the others leave as they are.  Sessions are
     found inside each block; only a block's first session can continue one
-    from an earlier block, and its start is then the latest session start
-    before the block, an exclusive running maximum over the per-block summary.
+    from an earlier block, and only a block's last one can go on.  Those at the
+    edges of blocks are joined in order, at most two rows per key and block.
     """
     t = "_kf_t"
-    timed = df.select(F.col(key), time.alias(t)).where(F.col(t).isNotNull())
+    timed = df.select(F.col(key), time.alias(t)).where(F.col(key).isNotNull() & F.col(t).isNotNull())
     timed = timed.withColumn("_kf_b", F.floor(F.col(t) / block_width))
 
     w_in = Window.partitionBy(key, "_kf_b").orderBy(t)
     prev = F.lag(t).over(w_in)
     local = timed.withColumn(
         "_kf_brk", F.when(prev.isNull() | (F.col(t) - prev > gap), 1).otherwise(0)
-    ).withColumn("_kf_sid", F.sum("_kf_brk").over(w_in.rowsBetween(Window.unboundedPreceding, 0)))
+    ).withColumn("_kf_is_last", F.lead(t).over(w_in).isNull()).withColumn(
+        "_kf_sid", F.sum("_kf_brk").over(w_in.rowsBetween(Window.unboundedPreceding, 0))
+    )
     pieces = local.groupBy(key, "_kf_b", "_kf_sid").agg(
-        F.min(t).alias("_kf_start"), F.max(t).alias("_kf_end"), F.count(F.lit(1)).alias("_kf_n")
+        F.min(t).alias("_kf_start"), F.max(t).alias("_kf_end"), F.count(F.lit(1)).alias("_kf_n"), F.max("_kf_is_last").alias("_kf_is_last")
     )
 
-    summary = pieces.groupBy(key, "_kf_b").agg(
-        F.max("_kf_end").alias("_kf_blk_end"),
-        F.min("_kf_start").alias("_kf_first_start"),
-        F.max(F.when(F.col("_kf_sid") > 1, F.col("_kf_start"))).alias("_kf_inner_start"),
-    )
-    w_blk = Window.partitionBy(key).orderBy("_kf_b")
-    prev_end = F.lag("_kf_blk_end").over(w_blk)
-    summary = summary.withColumn(
-        "_kf_first_breaks", prev_end.isNull() | (F.col("_kf_first_start") - prev_end > gap)
-    ).withColumn(
-        "_kf_blk_max_start",
-        F.greatest(
-            F.col("_kf_inner_start"), F.when(F.col("_kf_first_breaks"), F.col("_kf_first_start"))
-        ),
-    ).withColumn(
-        "_kf_carry_start", F.max("_kf_blk_max_start").over(w_blk.rowsBetween(Window.unboundedPreceding, -1))
-    ).select(key, "_kf_b", "_kf_first_breaks", "_kf_carry_start")
-
-    joined = pieces.join(summary, [key, "_kf_b"])
-    start = (
-        F.when((F.col("_kf_sid") > 1) | F.col("_kf_first_breaks"), F.col("_kf_start"))
-        .otherwise(F.col("_kf_carry_start"))
+    # A session that touches no edge of its block is whole and stands alone; null brings a key's others together.
+    alone = F.when((F.col("_kf_sid") > 1) & ~F.col("_kf_is_last"), F.col("_kf_start"))
+    w_edges = Window.partitionBy(key, "_kf_alone").orderBy("_kf_start")
+    prev_end = F.lag("_kf_end").over(w_edges)
+    joined = pieces.withColumn("_kf_alone", alone).withColumn(
+        "_kf_opens", F.when(prev_end.isNull() | (F.col("_kf_start") - prev_end > gap), F.col("_kf_start"))
     )
     return (
-        joined.withColumn("session_start", start)
+        joined.withColumn("session_start", F.max("_kf_opens").over(w_edges.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy(key, "session_start")
         .agg(F.max("_kf_end").alias("_kf_last"), F.sum("_kf_n").alias("count"))
         .select(key, "session_start", (F.col("_kf_last") + gap).alias("session_end"), "count")

@@ -70,7 +70,8 @@ def session_results(
         try:
             pieces = spans.withColumn("acc", F.lit(None).cast("binary")).unionByName(stored)
             joined = joined_sessions(pieces, key, first, last, gap).persist()
-            whole = joined.groupBy(key, "_kf_first").agg(F.max(last).alias(last))
+            # Sessions that this batch changes, and where they end now.
+            whole = joined.groupBy(key, "_kf_first").agg(F.max(last).alias(last), F.max(F.col("acc").isNull()).alias("_kf_touched"))
             # Each value belongs to the latest session that starts at or before it.
             starts = joined.where("acc is null").select(key, first, F.lit(True).alias("_kf_is_start"), F.col("_kf_first").alias("_kf_at"))
             values = timed.drop(last).withColumn("_kf_is_start", F.lit(False)).unionByName(starts, allowMissingColumns=True)
@@ -79,8 +80,7 @@ def session_results(
             values = values.where(~F.col("_kf_is_start")).select(key, "_kf_first", value, F.lit(None).cast("binary").alias("acc"))
             merged = joined.where("acc is not null").select(key, "_kf_first", F.lit(None).cast(df.schema[value].dataType).alias(value), "acc")
             results = custom.accumulate(values.unionByName(merged), [key, "_kf_first"], value, acc, result_name, result_type)
-            touched = joined.where("acc is null").select(key, "_kf_first").distinct()
-            live = results.join(touched, [key, "_kf_first"]).join(whole, [key, "_kf_first"])
+            live = results.join(whole.where("_kf_touched"), [key, "_kf_first"])
             live = live.withColumn(first, F.col("_kf_first")).withColumn("deleted", F.lit(False)).select(*schema.names)
             gone = joined.where(F.col("acc").isNotNull() & (F.col(first) != F.col("_kf_first")))
             gone = gone.withColumn(result_name, F.lit(None).cast(result_type)).withColumn("deleted", F.lit(True)).select(*schema.names)

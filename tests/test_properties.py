@@ -117,3 +117,19 @@ def test_outliers_match_plain_medians(spark, seed):
     got = medians.outliers(df, "seq", "id", "temperature", 5).select("seq", "id", "timestamp", "temperature", "usual").collect()
     assert len(got) == len(want) > 100
     assert {(r["seq"], r["id"], r["timestamp"], str(r["temperature"]), r["usual"]) for r in got} == want
+
+
+@pytest.mark.parametrize("block_width", [1, 7, 600])
+def test_sessions_match_a_walk_and_read_their_rows_once(spark, block_width):
+    rng = random.Random(block_width)
+    rows = [(rng.choice(["hot", "hot", "a", "b", "", None]), rng.choice([None, -(2**40), *range(-1500, 1500, 3)])) for _ in range(700)]
+    df = spark.createDataFrame([*rows, *rows[:50]], "id string, t long")
+    want, last = [], {}
+    for key, t in sorted((row for row in [*rows, *rows[:50]] if None not in row)):
+        if key not in last or t - last[key][2] > 10:
+            last[key] = [key, t, t, 0]
+            want.append(last[key])
+        last[key][2:4] = t, last[key][3] + 1
+    found = windows.sessions(df, "id", F.col("t"), 10, block_width)
+    assert sorted(map(tuple, found.collect())) == sorted((key, start, end + 10, n) for key, start, end, n in want)
+    assert found._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 1
