session_average_job: fill the batch's cache before several scans use it

Symptom: executors read and parsed the same lines more than once, as two scans started together on a cache that was still empty.
Evidence: the profiler, 1 million lines: 1,663,148 rows read for 162,469 sessions; two stages scan the feed's Parquet files.
Fix: the feed jobs write bad lines first. That is a single scan, so it fills the cache that the other steps then read.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1019 -> 757 s, shuffle 0.57 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 5.90 -> 2.73 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 282 -> 174 MB; at 6 GB of input CPU 2726 -> 2050 s, shuffle 3.25 -> 2.58 GB, spill 1.20 -> 0.67 GB, read 36.40 -> 16.54 GB, longest task 49 -> 35 s, peak JVM execution memory of a task 830 -> 604 MB; with hot keys, at 1 GB of input CPU 1057 -> 714 s, shuffle 0.57 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 6.05 -> 2.73 GB, longest task 27 -> 12 s, peak JVM execution memory of a task 282 -> 174 MB.

@@ -311,9 +311,14 @@ def _appended(df: DataFrame, path: str) -> Branch:
 
 
 def _run_feed(parsed: DataFrame, branches: list[Branch], base: str, every: str | None) -> None:
-    """Parse each line once: readings go to ``branches``, bad lines to the quarantine table."""
+    """Parse each line once: readings go to ``branches``, bad lines to the quarantine table.
+
+    The bad lines go first.  That is one scan, which fills the cache of the
+    batch; several scans at once of a cache that isn't filled would each read
+    and parse the lines.
+    """
     quarantine = _appended(bad_rows(parsed), f"{base}/quarantine").of(bad_rows)
-    run_branches(parsed, [*(branch.of(good_rows) for branch in branches), quarantine], f"{base}/checkpoint", every)
+    run_branches(parsed, [quarantine, *(branch.of(good_rows) for branch in branches)], f"{base}/checkpoint", every)
 
 
 def _feed_result(parsed: DataFrame, branch: Branch, base: str, every: str | None) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from keyedflow.operators.scan import order_blocks
 from keyedflow.plans import feed, readings, streams
-from keyedflow.streaming.sinks import UpsertTable
+from keyedflow.streaming.sinks import Branch, UpsertTable
 from tests.compare import assert_same_rows, spark_rows
 from tests.streamdata import split_table
 
@@ -57,6 +57,14 @@ def test_accumulators_of_sessions(spark, odd_dir, parsed, tmp_path):
     assert_same_rows(run_in_parts(spark, streams.session_average_job, odd_dir, tmp_path), want)
 
 
+def test_readings_come_from_a_full_cache_so_that_lines_are_read_once(spark, odd_dir, tmp_path):
+    stored = lambda: {rdd.id(): (rdd.numCachedPartitions(), rdd.numPartitions()) for rdd in spark.sparkContext._jsc.sc().getRDDStorageInfo()}
+    before, found = stored(), []
+    branch = Branch(lambda batch, batch_id: found.extend(parts for rdd, parts in stored().items() if rdd not in before), lambda spark: None)
+    streams._run_feed(streams._parsed_feed(spark, odd_dir, None), [branch], str(tmp_path), None)
+    assert len(found) == 1 and found[0][0] == found[0][1]
+
+
 def test_silences_across_batches_and_a_restart(spark, odd_dir, parsed, tmp_path):
     arrived_at = spark.read.parquet(f"{odd_dir}/sensor_feed.parquet").agg(F.max("arrived_at")).first()[0]
     end, by_sensor, want = int(arrived_at.timestamp() * 1000), {}, []
