@@ -100,6 +100,7 @@ def closing_windows(
     size: int,
     collected: Callable[[DataFrame], DataFrame],
     finished: Callable[[DataFrame], DataFrame],
+    cached: bool = True,
 ) -> Branch:
     """Windows ``[start, start + size)`` of a time that rises as rows arrive, each emitted once, after it closes.
 
@@ -111,6 +112,10 @@ def closing_windows(
 
     A row that comes when its window was already emitted isn't lost: it is
     finished by itself and marked ``late``.  Null times are left out.
+
+    What ``collected`` returns is read twice, for closed and for open windows.
+    Without ``cached`` it is worked out each time, which costs less than a
+    copy where it only chooses columns.
     """
     start = (F.col(time) - F.pmod(F.col(time), F.lit(size))).alias(_START)
     held = collected(df.select("*", start))
@@ -129,7 +134,9 @@ def closing_windows(
         late = F.lit(False) if before is None else F.col(_START) + size <= before
         closed = F.lit(False) if now is None else F.col(_START) + size <= now
         stored = open_ones.read(spark, batch_id)
-        rows = collected(timed.where(~late).unionByName(stored, allowMissingColumns=True)).persist()
+        rows = collected(timed.where(~late).unionByName(stored, allowMissingColumns=True))
+        if cached:
+            rows.persist()
         try:
             done = finished(rows.where(closed)).withColumn("late", F.lit(False))
             if before is not None:
@@ -138,7 +145,8 @@ def closing_windows(
             open_ones.write_batch(rows.where(~closed), batch_id)
             latest.write_batch(spark.createDataFrame([(now,)], latest.schema), batch_id)
         finally:
-            rows.unpersist()
+            if cached:
+                rows.unpersist()
 
     def read(spark: SparkSession) -> DataFrame:
         return out.read(spark).unionByName(finished(open_ones.read(spark)).withColumn("late", F.lit(False)))
@@ -170,4 +178,4 @@ def window_records(
     """Hold each window's records until it closes, then call ``fn(key, start, end, records)`` once."""
     columns = list(dict.fromkeys([key, time, *inputs, _START]))
     finished = lambda rows: custom.apply_time_window(rows, key, F.col(time), size, fn, out_schema, inputs)
-    return closing_windows(df, base, time, size, lambda rows: rows.select(*columns), finished)
+    return closing_windows(df, base, time, size, lambda rows: rows.select(*columns), finished, cached=False)

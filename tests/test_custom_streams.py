@@ -93,6 +93,17 @@ def test_two_branches_of_one_stream(spark, odd_dir, parsed, tmp_path):
     assert_same_rows(found, window_counts(parsed, 2) + window_counts(parsed, 10))
 
 
+def test_windows_are_only_added_up_if_lines_came_late(spark, odd_dir, parsed, tmp_path):
+    first, last = split_table(odd_dir, "sensor_feed", "line_id", 2, str(tmp_path))
+    for name, paths, adds_up in (("in_order", (first, last), False), ("reversed", (last, first), True)):
+        (tmp_path / name).mkdir()
+        for path in paths:
+            shutil.copy(path, tmp_path / name)
+            found = streams.window_branches_job(spark, str(tmp_path / name), out_dir=f"{tmp_path}/{name}_out")
+        assert ("Aggregate" in found._jdf.queryExecution().optimizedPlan().toString()) == adds_up
+        assert_same_rows(spark_rows(found), window_counts(parsed, 2) + window_counts(parsed, 10))
+
+
 def test_no_line_is_lost_when_files_come_out_of_order(spark, odd_dir, parsed, tmp_path):
     first, last = split_table(odd_dir, "sensor_feed", "line_id", 2, str(tmp_path))
     (tmp_path / "landing").mkdir()
