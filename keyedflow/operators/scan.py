stream_rolling_max_by: sum up each batch once for the scan and the state

Symptom: each batch was sorted and aggregated twice, once for the running values and once for the state, and its keys were looked up again in every step.
Evidence: the profiler, 2.5 million readings: 20.1 CPU seconds, 104.5 MB shuffled, 101 MB in the largest task, 1259 MB in an executor; eight scans of the cached batch.
Fix: one cached summary per key and block serves both, with the stored state as the block before the first. The unused arrival time is no longer read.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 608 -> 537 s, shuffle 1.01 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 6.23 -> 2.49 GB, longest task 9 -> 13 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 2181 -> 1551 s, shuffle 6.49 -> 6.76 GB, spill 2.96 -> 0.00 GB, read 35.16 -> 14.50 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 805 -> 470 MB; with hot keys, at 1 GB of input CPU 591 -> 531 s, shuffle 1.00 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 6.21 -> 2.48 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -77,6 +77,7 @@ def running_aggregates(
     order: Sequence[str | Column],
     aggs: Sequence[tuple[str, Column, str]],
     block: Column | None = None,
+    summary: DataFrame | None = None,
 ) -> DataFrame:
     """Add running aggregates per key in ``order``, inclusive of each row.
 
@@ -86,16 +87,19 @@ def running_aggregates(
     each key is one block.  Rows with equal order values get
     consecutive positions in an arbitrary order, which is exact when such rows
     are identical copies.
+
+    ``summary`` may hold fewer rows than ``df`` that have the same ``aggs``
+    per key and block, where they are known; ``df`` is then read once.  Its
+    rows of blocks before those of ``df`` count as well.
     """
     keys = list(keys)
     order = list(order)
     value_cols = [(name, f"_kf_v_{name}", expr, kind) for name, expr, kind in aggs]
-    d = df
-    for _, vcol, expr, _ in value_cols:
-        d = d.withColumn(vcol, expr)
-
-    d = d.withColumn(_BLOCK, F.lit(0) if block is None else block)
-    partial = d.groupBy(*keys, _BLOCK).agg(
+    prepared = lambda rows: rows.withColumns(
+        {vcol: expr for _, vcol, expr, _ in value_cols} | {_BLOCK: F.lit(0) if block is None else block}
+    )
+    d = prepared(df)
+    partial = (d if summary is None else prepared(summary)).groupBy(*keys, _BLOCK).agg(
         *[_AGG[kind](vcol).alias(vcol) for _, vcol, _, kind in value_cols]
     )
     w_prev = Window.partitionBy(*keys).orderBy(_BLOCK).rowsBetween(

@@ -64,7 +64,7 @@ def stream_rolling_max_by(
     """Hottest reading so far per sensor, one row per reading, kept in keyed state."""
     base = _base(spark, "stream_rolling_max_by", out_dir)
     src = _readings_stream(spark, tables_dir, max_files_per_trigger)
-    return _run(src, ops.rolling_max_by(src, base, "id", "seq"), base, every).select(*READING_COLS)
+    return _run(src.select(*READING_COLS), ops.rolling_max_by(src, base, "id", "seq"), base, every).select(*READING_COLS)
 
 
 def stream_rolling_reduce(

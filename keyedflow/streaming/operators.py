@@ -26,6 +26,7 @@ from keyedflow.operators.windows import count_window, sessions
 from keyedflow.streaming.sinks import BatchTable, Branch, UpsertTable
 
 _NEW = "_kf_new"
+_BLOCK = "_kf_at_block"
 
 
 def _with_carried(batch: DataFrame, carried: DataFrame) -> DataFrame:
@@ -44,19 +45,29 @@ def _scan(
 ) -> Branch:
     """Emit ``output`` for every row after the running aggregate ``agg`` of its key.
 
-    ``left`` aggregates a key's rows to the one row that stands for them in later batches.
+    ``left`` aggregates a key's rows to the one row that stands for them in
+    later batches.  Such a row also stands for a key's rows of one block, so
+    the scan and the new state share one aggregate of the batch.  What earlier
+    batches left comes in as a block before the first.
     """
     carried = UpsertTable(f"{base}/state", [key], df.schema)
     columns = [column.alias(name) for name, column in output.items()]
+    standing = [column.alias(name) for name, column in left.items()]
     sample = df.sparkSession.createDataFrame([], df.schema).withColumn(agg[0], agg[1])
     out = BatchTable(f"{base}/out", sample.select(*columns).schema)
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         batch = batch.select(*df.columns)
-        rows = _with_carried(batch, carried.read_for(batch, batch_id))
         block = order_blocks(batch, order[0], rows_per_block)
-        out.write_batch(running_aggregates(rows, [key], [_NEW, *order], [agg], block).where(_NEW).select(*columns), batch_id)
-        carried.write_batch(rows.groupBy(key).agg(*(column.alias(name) for name, column in left.items())), batch_id)
+        blocks = batch.withColumn(_BLOCK, block).groupBy(key, _BLOCK).agg(*standing).drop(_BLOCK)
+        summary = _with_carried(blocks, carried.read_for(batch, batch_id)).persist()
+        try:
+            carried.write_batch(summary.groupBy(key).agg(*standing), batch_id)
+            place = F.when(F.col(_NEW), block).otherwise(-1)
+            found = running_aggregates(batch.withColumn(_NEW, F.lit(True)), [key], order, [agg], place, summary)
+            out.write_batch(found.select(*columns), batch_id)
+        finally:
+            summary.unpersist()
 
     return Branch(fold, out.read)
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from keyedflow.operators import medians, rolling, windows
 from keyedflow.operators.scan import row_numbers
+from keyedflow.streaming import operators as streaming
 
 SCHEMA = "seq long, id string, timestamp long, temperature double"
 
@@ -119,6 +120,33 @@ def test_outliers_match_plain_medians(spark, seed):
     assert {(r["seq"], r["id"], r["timestamp"], str(r["temperature"]), r["usual"]) for r in got} == want
 
 
+@pytest.mark.parametrize("block", [None, 40])
+def test_streamed_rolling_max_by_reads_each_batch_a_few_times(spark, tmp_path, block):
+    rows = [(seq, k if seq % 7 else None, ts, t) for seq, k, ts, t in _random_rows(5)]
+    reads, want, found = spark.sparkContext.accumulator(0), {}, None
+
+    def counted(row):
+        reads.add(1)
+        return row
+
+    cut = next(i for i in range(300, len(rows)) if rows[i][0] != rows[i - 1][0])
+    for batch_id, part in enumerate((rows[:cut], rows[cut:])):
+        batch = spark.createDataFrame(spark.sparkContext.parallelize(part, 3).map(counted), SCHEMA)
+        found = found or streaming.rolling_max_by(batch, str(tmp_path), "id", "seq", rows_per_block=block)
+        before = reads.value
+        found.fold(batch, batch_id)
+        # Counted, cut into blocks, summed up and scanned; later batches also look up their keys' state.
+        assert reads.value - before <= (3 + bool(block) + 2 * batch_id) * len(part)
+        # Null keys have no state: they begin anew in each batch.
+        want |= _fold_max_by([row for row in part if row[1] is None])
+    want = _fold_max_by([row for row in rows if row[1] is not None]) | want
+    got = found.read(spark).collect()
+    assert len(got) == len(rows)
+    for r in got:
+        ts, t = want[r["seq"]]
+        assert r["timestamp"] == ts and _same(r["temperature"], t), (r, ts, t)
+
+
 @pytest.mark.parametrize("block_width", [1, 7, 600])
 def test_sessions_match_a_walk_and_read_their_rows_once(spark, block_width):
     rng = random.Random(block_width)
